@@ -22,6 +22,9 @@ SOURCE_COLUMNS = [
 # The raw sales table: the source columns as text plus the load time.
 RAW_COLUMNS = SOURCE_COLUMNS + ["ingested_at"]
 
+# A landed file's records: the source columns as text.
+SOURCE_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in SOURCE_COLUMNS])
+
 RAW_SALES_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType(), True) for c in SOURCE_COLUMNS]
     + [T.StructField("ingested_at", T.TimestampType(), True)]

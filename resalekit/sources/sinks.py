@@ -1,27 +1,116 @@
-"""Writers: overwrite a table, append to the raw table, write CSV snapshots.
+"""Writers: tables, the partitioned raw table and CSV snapshots.
 
-Tables are Parquet folders under a warehouse folder. A job that overwrites a table
-returns the table read back from storage, which cuts the lineage: a lost executor
-later recomputes from the written files, not from the whole plan.
+Tables are Parquet folders under a warehouse folder. A job that writes a table
+returns it read back from storage, which cuts the lineage: a lost executor later
+recomputes from the written files, not from the whole plan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+import logging
 
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from resalekit.schemas import RAW_COLUMNS
 from resalekit.session import new_run_dir
 
+log = logging.getLogger(__name__)
+
+# Options that make Spark's CSV writer keep every value's text: no trimming, NULL
+# as an empty field, the empty string as a quoted empty field ("").
+CSV_WRITE_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+# Reading back: an unquoted empty field is NULL and a quoted one the empty string.
+# The reader's NULL marker must differ from the empty string for that, so it is
+# the NUL character, which never occurs in the text.
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "nullValue": "\u0000", "enforceSchema": "false"}
+
 
 def warehouse_or_new(spark: SparkSession, warehouse: str | None, name: str = "warehouse") -> str:
     return warehouse.rstrip("/") if warehouse else new_run_dir(spark, name)
 
 
+def table_location(warehouse: str, name: str) -> str:
+    return f"{warehouse.rstrip('/')}/{name}"
+
+
 def overwrite_table(spark: SparkSession, df: DataFrame, name: str, warehouse: str | None = None) -> DataFrame:
     """Replace the table ``name`` under ``warehouse`` with ``df`` and return it read back.
 
-    ``df`` must not read the table it replaces; callers that merge into a table
-    checkpoint first.
+    ``df`` must not read the table it replaces; ``merge_table`` handles that case.
     """
-    path = f"{warehouse_or_new(spark, warehouse)}/{name}"
+    path = table_location(warehouse_or_new(spark, warehouse), name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def append_table(spark: SparkSession, df: DataFrame, path: str) -> None:
+    df.write.mode("append").parquet(path)
+
+
+def merge_table(spark: SparkSession, merged: DataFrame, path: str) -> DataFrame:
+    """Overwrite a table with a DataFrame computed from that same table.
+
+    The merged rows are first checkpointed to the shared checkpoint folder, so the
+    overwrite no longer reads the files it deletes and a lost executor recovers
+    from the checkpoint.
+    """
+    from resalekit.session import shared_dir
+
+    shared_dir(spark)  # makes sure a checkpoint folder is set
+    stable = merged.checkpoint(eager=True)
+    stable.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def utc_date(ts_col) -> F.Column:
+    """UTC calendar date of a timestamp, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts_col) / F.lit(86_400_000_000)).cast("int"))
+
+
+def with_ingest_date(batch: DataFrame) -> DataFrame:
+    return batch.withColumn("ingest_date", utc_date(F.col("ingested_at")))
+
+
+def write_raw(batch: DataFrame, raw_path: str, mode: str) -> int:
+    """Write a stamped batch to the raw table partitioned by ingest date; returns rows written.
+
+    ``mode='append'`` adds the batch (no deduplication); ``mode='overwrite'``
+    replaces every partition of the table (static partition overwrite).
+    """
+    obs = Observation("raw_load")
+    observed = with_ingest_date(batch.select(*RAW_COLUMNS)).observe(obs, F.count(F.lit(1)).alias("rows"))
+    (
+        observed.write.mode(mode)
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("ingest_date")
+        .parquet(raw_path)
+    )
+    rows = int(obs.get.get("rows", 0))
+    log.info("raw table %s: %d rows written (%s)", raw_path, rows, mode)
+    return rows
+
+
+def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
+    return spark.read.parquet(raw_path).select(*RAW_COLUMNS)
+
+
+def snapshot_path(root: str, name: str, day: dt.date) -> str:
+    """Dated snapshot folder: ``<root>/<name>/<yyyy-mm-dd>``."""
+    return f"{root.rstrip('/')}/{name}/{day.isoformat()}"
+
+
+def write_csv_snapshot(df: DataFrame, path: str) -> None:
+    """Write ``df`` as header CSV files at ``path``, replacing an earlier snapshot there."""
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+
+
+def read_csv_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a snapshot written by ``write_csv_snapshot`` with its schema."""
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
