@@ -85,43 +85,56 @@ def _final_expr(i: int, m: Measure, total) -> Column:
     raise ValueError(m.kind)
 
 
-def summarize(
-    df: DataFrame,
-    keys: Sequence[str],
-    measures: Sequence[Measure] = (),
-    median_of: Column | None = None,
-    median_name: str = "median",
-    count_name: str = "transaction_count",
+def partial_groups(
+    df: DataFrame, keys: Sequence[str], measures: Sequence[Measure] = (), median_of: Column | None = None
 ) -> DataFrame:
-    """One row per group of ``keys``: row count, optional lower median, measures.
+    """Stage 1: one row per (keys, median value) with every measure's partial columns.
 
-    Columns: keys, ``count_name`` (rows, NULL measures included), ``median_name``
-    (unrounded lower median of the non-NULL values of ``median_of``; NULL when
-    there are none), then each measure unrounded.
+    Partial rows are mergeable: ``merge_partials`` combines partials computed on
+    different batches of rows into the partials of their union.
     """
-    keys = list(keys)
     partials = [F.count(F.lit(1)).alias(_ROWS)]
     for i, m in enumerate(measures):
         partials.extend(_partial_exprs(i, m))
+    value = median_of if median_of is not None else F.lit(None).cast("double")
+    return df.groupBy(*keys, value.alias(_VALUE)).agg(*partials)
 
-    if median_of is None:
-        grouped = df.groupBy(*keys).agg(*partials)
 
-        def direct(col: str, how: str) -> Column:
-            return F.col(col)
+def merge_partials(partials: DataFrame, keys: Sequence[str], measures: Sequence[Measure] = ()) -> DataFrame:
+    """Combine partial rows with equal (keys, value) by summing counts and sums."""
+    combine = [F.sum(_ROWS).alias(_ROWS)]
+    for i, m in enumerate(measures):
+        for col in _partial_names(i, m):
+            fn = F.min if (m.kind == "min") else F.max if (m.kind == "max") else F.sum
+            combine.append(fn(col).alias(col))
+    return partials.groupBy(*keys, _VALUE).agg(*combine)
 
-        return grouped.select(
-            *keys,
-            F.col(_ROWS).alias(count_name),
-            *[_final_expr(i, m, direct) for i, m in enumerate(measures)],
-        )
 
-    # Stage 1: (keys, value) pre-aggregation; spreads a hot group by value.
-    by_value = df.groupBy(*keys, median_of.alias(_VALUE)).agg(*partials)
-    by_value = by_value.withColumn("_n", F.when(F.col(_VALUE).isNotNull(), F.col(_ROWS)).otherwise(F.lit(0)))
+def _partial_names(i: int, m: Measure) -> list[str]:
+    if m.kind in ("mean", "exact_mean"):
+        return [f"_s{i}", f"_c{i}"]
+    if m.kind == "count":
+        return [f"_c{i}"]
+    if m.kind == "sum":
+        return [f"_s{i}"]
+    return [f"_m{i}"]
 
-    # Stage 2: per group, running count over distinct values plus group totals,
-    # both frames in one window operator (same partitioning and order).
+
+def finish_groups(
+    partials: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[Measure] = (),
+    with_median: bool = True,
+    median_name: str = "median",
+    count_name: str = "transaction_count",
+) -> DataFrame:
+    """Stage 2: per group, the lower median over the distinct values and the measure totals."""
+    keys = list(keys)
+    by_value = partials.withColumn(
+        "_n", F.when(F.col(_VALUE).isNotNull(), F.col(_ROWS)).otherwise(F.lit(0).cast("bigint"))
+    )
+    # Running count over distinct values plus group totals, both frames in one
+    # window operator (same partitioning and order).
     ordered = Window.partitionBy(*keys).orderBy(F.col(_VALUE).asc_nulls_last())
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -136,18 +149,52 @@ def summarize(
         F.col("_n"),
         F.sum("_n").over(running).alias("_cum"),
         F.sum("_n").over(whole).alias("_total_n"),
+        F.row_number().over(ordered).alias("_pos"),
         total(_ROWS, "sum").alias(count_name),
         *[_final_expr(i, m, total) for i, m in enumerate(measures)],
     )
-    target = (F.col("_total_n") + 1).cast("bigint") / 2
-    target = F.floor(target)
+    # The row where the running count first reaches ceil(n/2); a group without
+    # values keeps its first row, whose value is NULL.
+    target = F.floor((F.col("_total_n") + 1) / 2)
     picked = with_totals.where(
-        (F.col("_total_n") == 0)
-        | ((F.col("_cum") >= target) & ((F.col("_cum") - F.col("_n")) < target))
+        ((F.col("_total_n") == 0) & (F.col("_pos") == 1))
+        | ((F.col("_total_n") > 0) & (F.col("_cum") >= target) & ((F.col("_cum") - F.col("_n")) < target))
     )
-    return picked.select(
-        *keys,
-        F.col(count_name),
-        F.col(_VALUE).cast("double").alias(median_name),
-        *[F.col(m.name) for m in measures],
+    cols = [*keys, F.col(count_name)]
+    if with_median:
+        cols.append(F.col(_VALUE).cast("double").alias(median_name))
+    return picked.select(*cols, *[F.col(m.name) for m in measures])
+
+
+def summarize(
+    df: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[Measure] = (),
+    median_of: Column | None = None,
+    median_name: str = "median",
+    count_name: str = "transaction_count",
+) -> DataFrame:
+    """One row per group of ``keys``: row count, optional lower median, measures.
+
+    Columns: keys, ``count_name`` (rows, NULL measures included), ``median_name``
+    (unrounded lower median of the non-NULL values of ``median_of``; NULL when
+    there are none), then each measure unrounded.
+    """
+    keys = list(keys)
+    if median_of is None:
+        partials = [F.count(F.lit(1)).alias(_ROWS)]
+        for i, m in enumerate(measures):
+            partials.extend(_partial_exprs(i, m))
+        grouped = df.groupBy(*keys).agg(*partials)
+
+        def direct(col: str, how: str) -> Column:
+            return F.col(col)
+
+        return grouped.select(
+            *keys,
+            F.col(_ROWS).alias(count_name),
+            *[_final_expr(i, m, direct) for i, m in enumerate(measures)],
+        )
+    return finish_groups(
+        partial_groups(df, keys, measures, median_of), keys, measures, True, median_name, count_name
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from resalekit.functions import percent_change, round_exact_mean, round_half_away
 from resalekit.operators.joins import join_lookup
 from resalekit.operators.staging import stage_locations, stage_transactions
-from resalekit.operators.summaries import Measure, summarize
+from resalekit.operators.summaries import Measure, finish_groups, partial_groups, summarize
 from resalekit.sources import tables
 from resalekit.sources.sinks import overwrite_table
 
@@ -59,35 +59,41 @@ def price_per_sqm(sales: DataFrame):
     return F.try_divide(sales["resale_price"], sales["floor_area_sqm"])
 
 
-def monthly_summary_frame(staged: DataFrame, staged_locations: DataFrame) -> DataFrame:
-    """Monthly price summary per town and flat type with sale-weighted coordinates.
+MONTHLY_KEYS = ["month", "town", "flat_type"]
+MONTHLY_MEASURES = [
+    Measure("_avg_price", "exact_mean", F.col("resale_price")),
+    Measure("_avg_ppsqm", "mean", F.try_divide(F.col("resale_price"), F.col("floor_area_sqm"))),
+    Measure("_avg_area", "exact_mean", F.col("floor_area_sqm")),
+    Measure("latitude", "mean", F.col("latitude")),
+    Measure("longitude", "mean", F.col("longitude")),
+]
+
 
-    Sales are matched to staged locations on the normalised street; a street with
-    several location rows yields one joined row per location, as the summary counts
-    joined rows. NULL streets match nothing.
+def monthly_joined(staged: DataFrame, staged_locations: DataFrame) -> DataFrame:
+    """Staged sales matched to staged locations on the normalised street.
+
+    A street with several location rows yields one joined row per location, as
+    the monthly summary counts joined rows; NULL streets match nothing.
     """
     locations = staged_locations.select(
         F.col("street_name").alias("_loc_street"), "latitude", "longitude"
     ).where(F.col("_loc_street").isNotNull())
-    joined = join_lookup(
+    return join_lookup(
         staged.select("month", "town", "flat_type", "street_name", "floor_area_sqm", "resale_price"),
         locations,
         F.col("street_name") == F.col("_loc_street"),
         "left",
     )
-    s = summarize(
-        joined,
-        ["month", "town", "flat_type"],
-        measures=[
-            Measure("_avg_price", "exact_mean", F.col("resale_price")),
-            Measure("_avg_ppsqm", "mean", F.try_divide(F.col("resale_price"), F.col("floor_area_sqm"))),
-            Measure("_avg_area", "exact_mean", F.col("floor_area_sqm")),
-            Measure("latitude", "mean", F.col("latitude")),
-            Measure("longitude", "mean", F.col("longitude")),
-        ],
-        median_of=F.col("resale_price"),
-        median_name="_median",
-    )
+
+
+def monthly_partials(joined: DataFrame) -> DataFrame:
+    """Mergeable per-(month, town, flat type, price) partials of the monthly summary."""
+    return partial_groups(joined, MONTHLY_KEYS, MONTHLY_MEASURES, F.col("resale_price"))
+
+
+def monthly_from_partials(partials: DataFrame) -> DataFrame:
+    """The monthly summary from its partials: lower median, means, rounding."""
+    s = finish_groups(partials, MONTHLY_KEYS, MONTHLY_MEASURES, True, "_median")
     return s.select(
         "month",
         "town",
@@ -102,6 +108,11 @@ def monthly_summary_frame(staged: DataFrame, staged_locations: DataFrame) -> Dat
     )
 
 
+def monthly_summary_frame(staged: DataFrame, staged_locations: DataFrame) -> DataFrame:
+    """Monthly price summary per town and flat type with sale-weighted coordinates."""
+    return monthly_from_partials(monthly_partials(monthly_joined(staged, staged_locations)))
+
+
 def _price_area_summary(sales: DataFrame, keys: list[str]) -> DataFrame:
     """Count, mean and lower-median price, mean area and mean price per m2, rounded."""
     s = summarize(
