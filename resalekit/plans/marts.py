@@ -60,13 +60,17 @@ def price_per_sqm(sales: DataFrame):
 
 
 MONTHLY_KEYS = ["month", "town", "flat_type"]
-MONTHLY_MEASURES = [
-    Measure("_avg_price", "exact_mean", F.col("resale_price")),
-    Measure("_avg_ppsqm", "mean", F.try_divide(F.col("resale_price"), F.col("floor_area_sqm"))),
-    Measure("_avg_area", "exact_mean", F.col("floor_area_sqm")),
-    Measure("latitude", "mean", F.col("latitude")),
-    Measure("longitude", "mean", F.col("longitude")),
-]
+
+
+def monthly_measures() -> list[Measure]:
+    """The monthly summary's additive measures (built when a session is active)."""
+    return [
+        Measure("_avg_price", "exact_mean", F.col("resale_price")),
+        Measure("_avg_ppsqm", "mean", F.try_divide(F.col("resale_price"), F.col("floor_area_sqm"))),
+        Measure("_avg_area", "exact_mean", F.col("floor_area_sqm")),
+        Measure("latitude", "mean", F.col("latitude")),
+        Measure("longitude", "mean", F.col("longitude")),
+    ]
 
 
 def monthly_joined(staged: DataFrame, staged_locations: DataFrame) -> DataFrame:
@@ -88,12 +92,12 @@ def monthly_joined(staged: DataFrame, staged_locations: DataFrame) -> DataFrame:
 
 def monthly_partials(joined: DataFrame) -> DataFrame:
     """Mergeable per-(month, town, flat type, price) partials of the monthly summary."""
-    return partial_groups(joined, MONTHLY_KEYS, MONTHLY_MEASURES, F.col("resale_price"))
+    return partial_groups(joined, MONTHLY_KEYS, monthly_measures(), F.col("resale_price"))
 
 
 def monthly_from_partials(partials: DataFrame) -> DataFrame:
     """The monthly summary from its partials: lower median, means, rounding."""
-    s = finish_groups(partials, MONTHLY_KEYS, MONTHLY_MEASURES, True, "_median")
+    s = finish_groups(partials, MONTHLY_KEYS, monthly_measures(), True, "_median")
     return s.select(
         "month",
         "town",
