@@ -30,6 +30,31 @@ def guarded_ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator, denominator)
 
 
+def _scaled(col: Column, decimals: int) -> Column:
+    """A value with at most ``decimals`` places as an exact whole number of units."""
+    return F.round(col * float(10**decimals)).cast("long")
+
+
+def round_ratio(
+    numerator: Column, denominator: Column, digits: int, factor: int = 1, decimals: int = 4
+) -> Column:
+    """``numerator / denominator * factor`` rounded half away from zero, exactly.
+
+    Both inputs are turned into whole numbers of 10^-decimals units and the
+    rounding is done in integer arithmetic, so a true tie such as 107/40 = 2.675
+    rounds to 2.68 whatever its nearest double is. NULL when either input is NULL
+    or the denominator is 0. Exact for inputs with at most ``decimals`` places.
+    """
+    a = _scaled(numerator, decimals) * F.lit(factor * 10**digits)
+    b = _scaled(denominator, decimals)
+    # floor((2|a| + |b|) / 2|b|) in exact long arithmetic: subtract the remainder,
+    # then divide an exact multiple.
+    n = F.abs(a) * 2 + F.abs(b)
+    m = F.abs(b) * 2
+    units = (n - F.pmod(n, m)) / m
+    return F.when(b != 0, F.signum(a) * F.signum(b) * units / float(10**digits) + F.lit(0.0))
+
+
 def percent_change(current: Column, previous: Column, digits: int = 2) -> Column:
-    """``(current - previous) / previous * 100`` rounded; NULL when previous is NULL or 0."""
-    return round_half_away(F.try_divide(current - previous, previous) * 100.0, digits)
+    """``(current - previous) / previous * 100`` rounded exactly; NULL when previous is NULL or 0."""
+    return round_ratio(current - previous, previous, digits, factor=100)

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from resalekit.functions import percent_change, round_exact_mean, round_half_away
+from resalekit.functions import percent_change, round_exact_mean, round_half_away, round_ratio
 from resalekit.operators.joins import join_lookup
 from resalekit.operators.summaries import Measure, summarize
 from resalekit.plans.marts import (
@@ -148,7 +148,7 @@ def price_band_segments(
         "band_low",
         "band_high",
         "transaction_count",
-        round_half_away(F.col("transaction_count") / total * 100.0, 2).alias("share_pct"),
+        round_ratio(F.col("transaction_count"), total, 2, factor=100, decimals=0).alias("share_pct"),
     )
 
 
@@ -162,7 +162,7 @@ def flat_type_mix_by_town(spark: SparkSession, tables_dir: str) -> DataFrame:
         "town",
         "flat_type",
         "transaction_count",
-        round_half_away(F.col("transaction_count") / total * 100.0, 2).alias("share_pct"),
+        round_ratio(F.col("transaction_count"), total, 2, factor=100, decimals=0).alias("share_pct"),
     )
 
 
@@ -243,7 +243,7 @@ def price_index_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
         "flat_type",
         "median_resale_price",
         base.alias("base_median"),
-        round_half_away(F.try_divide(F.col("median_resale_price"), base) * 100.0, 2).alias("price_index"),
+        round_ratio(F.col("median_resale_price"), base, 2, factor=100).alias("price_index"),
     )
 
 

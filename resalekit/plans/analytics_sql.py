@@ -11,6 +11,7 @@ from resalekit.plans.staging_sql import (
     exact_mean_sql,
     lower_median_sql,
     round_half_away_sql,
+    round_ratio_sql,
 )
 
 
@@ -25,7 +26,7 @@ m AS (
   GROUP BY town, flat_type),
 g AS (
   SELECT flat_type, town, median_base, median_final,
-         {round_half_away_sql('(median_final - median_base) / median_base * 100', 2)} AS growth_pct
+         {round_ratio_sql('median_final - median_base', 'median_base', 2, 100)} AS growth_pct
   FROM m WHERE median_base IS NOT NULL AND median_final IS NOT NULL AND median_base <> 0)
 SELECT *, CAST(rank() OVER (PARTITION BY flat_type ORDER BY growth_pct DESC) AS INTEGER) AS growth_rank FROM g
 """
@@ -69,14 +70,14 @@ b AS (
               ELSE 300000.0 END AS band_high
   FROM s WHERE flat_type IS NOT NULL AND resale_price IS NOT NULL AND resale_price >= 0),
 c AS (SELECT year, flat_type, band_low, band_high, count(*) AS transaction_count FROM b GROUP BY ALL)
-SELECT *, {round_half_away_sql('transaction_count / sum(transaction_count) OVER (PARTITION BY year, flat_type) * 100', 2)} AS share_pct
+SELECT *, {round_ratio_sql('transaction_count', 'sum(transaction_count) OVER (PARTITION BY year, flat_type)', 2, 100, 0)} AS share_pct
 FROM c
 """
 
 FLAT_TYPE_MIX_BY_TOWN_SQL = f"""
 WITH s AS ({STAGED_SALES_SQL}),
 c AS (SELECT town, flat_type, count(*) AS transaction_count FROM s GROUP BY ALL)
-SELECT *, {round_half_away_sql('transaction_count / sum(transaction_count) OVER (PARTITION BY town) * 100', 2)} AS share_pct
+SELECT *, {round_ratio_sql('transaction_count', 'sum(transaction_count) OVER (PARTITION BY town)', 2, 100, 0)} AS share_pct
 FROM c
 """
 
@@ -103,7 +104,7 @@ FROM s GROUP BY 1, 2, 3
 YOY_MONTHLY_CHANGE_SQL = f"""
 WITH m AS ({MONTHLY_SUMMARY_SQL})
 SELECT a.month, a.town, a.flat_type, a.median_resale_price, b.median_resale_price AS prev_year_median,
-       {round_half_away_sql('CASE WHEN b.median_resale_price <> 0 THEN (a.median_resale_price - b.median_resale_price) / b.median_resale_price * 100 END', 2)} AS yoy_change_pct
+       {round_ratio_sql('a.median_resale_price - b.median_resale_price', 'b.median_resale_price', 2, 100)} AS yoy_change_pct
 FROM m a LEFT JOIN m b
   ON a.town IS NOT DISTINCT FROM b.town AND a.flat_type IS NOT DISTINCT FROM b.flat_type
  AND b.month = a.month - INTERVAL 12 MONTH
@@ -117,7 +118,7 @@ b AS (
               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS base_median
   FROM q)
 SELECT quarter, town, flat_type, median_resale_price, base_median,
-       {round_half_away_sql('CASE WHEN base_median <> 0 THEN median_resale_price / base_median * 100 END', 2)} AS price_index
+       {round_ratio_sql('median_resale_price', 'base_median', 2, 100)} AS price_index
 FROM b
 """
 

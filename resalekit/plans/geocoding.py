@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from resalekit.functions import round_half_away
+from resalekit.functions import round_ratio
 from resalekit.operators.geocode import classify_responses, distinct_street_keys, resolve_keys, status_counts
 from resalekit.operators.joins import join_lookup
 from resalekit.plans.loading import as_run_ts
@@ -171,7 +171,7 @@ def lookup_coverage_by_town(spark: SparkSession, tables_dir: str) -> DataFrame:
         "town",
         "transaction_count",
         "located_count",
-        round_half_away(F.col("located_count") / F.col("transaction_count") * 100.0, 2).alias("located_pct"),
+        round_ratio(F.col("located_count"), F.col("transaction_count"), 2, factor=100, decimals=0).alias("located_pct"),
     )
 
 

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the geocoding queries."""
 
-from resalekit.plans.staging_sql import STAGED_LOCATIONS_SQL, STAGED_SALES_SQL, WHITESPACE_SQL, round_half_away_sql
+from resalekit.plans.staging_sql import STAGED_LOCATIONS_SQL, STAGED_SALES_SQL, WHITESPACE_SQL, round_ratio_sql
 
 
 def _decimal_text(expr: str) -> str:
@@ -114,7 +114,7 @@ WITH s AS ({STAGED_SALES_SQL}), l AS ({STAGED_LOCATIONS_SQL}),
 c AS (SELECT town, count(*) AS transaction_count,
              count(*) FILTER (WHERE street_name IN (SELECT street_name FROM l WHERE street_name IS NOT NULL)) AS located_count
       FROM s GROUP BY town)
-SELECT *, {round_half_away_sql('located_count / transaction_count * 100', 2)} AS located_pct FROM c
+SELECT *, {round_ratio_sql('located_count', 'transaction_count', 2, 100, 0)} AS located_pct FROM c
 """
 
 GEOCODE_RETRY_PROFILE_SQL = """

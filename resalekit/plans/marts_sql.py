@@ -6,6 +6,7 @@ from resalekit.plans.staging_sql import (
     exact_mean_sql,
     lower_median_sql,
     round_half_away_sql,
+    round_ratio_sql,
 )
 
 PPSQM = "CASE WHEN floor_area_sqm <> 0 THEN resale_price / floor_area_sqm END"
@@ -55,7 +56,7 @@ g AS (
 p AS (
   SELECT *, lag(median_resale_price) OVER (PARTITION BY town, flat_type ORDER BY quarter) AS prev_quarter_median
   FROM g)
-SELECT *, {round_half_away_sql('CASE WHEN prev_quarter_median <> 0 THEN (median_resale_price - prev_quarter_median) / prev_quarter_median * 100 END', 2)}
+SELECT *, {round_ratio_sql('median_resale_price - prev_quarter_median', 'prev_quarter_median', 2, 100)}
           AS qoq_change_pct
 FROM p
 """

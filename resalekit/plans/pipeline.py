@@ -15,13 +15,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resalekit.functions import is_valid_month
 from resalekit.operators.geocode import distinct_street_keys, resolve_keys
 from resalekit.operators.staging import stage_locations as stage_locations_frame
 from resalekit.operators.staging import stage_transactions as stage_transactions_frame
-from resalekit.plans.loading import RAW_TABLE, as_run_ts, load_raw_backfill
+from resalekit.plans.loading import as_run_ts, load_raw_backfill
 from resalekit.plans.marts import affordability_index_frame, monthly_summary_frame, quarterly_trends_frame
-from resalekit.plans.quality import fail_if_any, relations_frames, report_frame
+from resalekit.plans.quality import fail_if_any, report_frame
 from resalekit.schemas import LOOKUP_COLUMNS, RAW_COLUMNS
 from resalekit.sources import tables
 from resalekit.sources.sinks import overwrite_table, table_location, warehouse_or_new
@@ -33,10 +32,6 @@ STAGED_LOCATIONS_VIEW = "stage_locations"
 LOOKUP_TABLE = "street_lookup"
 
 
-class StagingError(RuntimeError):
-    """Raised when the raw sales cannot be staged (a month that is not a real month)."""
-
-
 def stage_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage the raw sales and publish them as the ``stage_transactions`` view."""
     staged = stage_transactions_frame(tables.raw_sales(spark, tables_dir))
@@ -51,26 +46,31 @@ def stage_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staged
 
 
-def validate_months(raw: DataFrame) -> None:
-    """Fail before anything is written if a kept raw row has a month that is not real.
+def materialize_staging(
+    spark: SparkSession, raw: DataFrame, lookup: DataFrame, warehouse: str
+) -> tuple[DataFrame, DataFrame]:
+    """Stage both inputs once, write them under the warehouse and publish the views.
 
-    Only the month and price columns are read, and the scan stops at the first hit.
+    Every mart and check of the run then reads typed Parquet instead of parsing
+    the raw text again. A bad month stops the job during this first write, before
+    any published table is replaced.
     """
-    kept = raw.where(F.col("month").isNotNull() & F.col("resale_price").isNotNull())
-    bad = kept.where(~is_valid_month("month")).select("month").limit(1).collect()
-    if bad:
-        raise StagingError(f"invalid sale month {bad[0]['month']!r}; no table was replaced")
+    staged_path = table_location(warehouse, "_staging/stage_transactions")
+    locations_path = table_location(warehouse, "_staging/stage_locations")
+    stage_transactions_frame(raw).write.mode("overwrite").parquet(staged_path)
+    stage_locations_frame(lookup).write.mode("overwrite").parquet(locations_path)
+    staged = spark.read.parquet(staged_path)
+    locations = spark.read.parquet(locations_path)
+    staged.createOrReplaceTempView(STAGED_SALES_VIEW)
+    locations.createOrReplaceTempView(STAGED_LOCATIONS_VIEW)
+    return staged, locations
 
 
 def build_marts_from(
     spark: SparkSession, raw: DataFrame, lookup: DataFrame, warehouse: str, as_of: dt.date | str | None
 ) -> dict[str, int]:
     """Publish the staging views and overwrite the three marts; returns row counts per relation."""
-    validate_months(raw)
-    staged = stage_transactions_frame(raw)
-    locations = stage_locations_frame(lookup)
-    staged.createOrReplaceTempView(STAGED_SALES_VIEW)
-    locations.createOrReplaceTempView(STAGED_LOCATIONS_VIEW)
+    staged, locations = materialize_staging(spark, raw, lookup, warehouse)
     built = {
         "monthly_summary": overwrite_table(spark, monthly_summary_frame(staged, locations), "monthly_summary", warehouse),
         "affordability_index": overwrite_table(

@@ -20,7 +20,7 @@ from resalekit.plans.marts import (
 )
 from resalekit.schemas import ACCEPTED_FLAT_TYPES, RAW_COLUMNS
 from resalekit.sources import tables
-from resalekit.sources.sinks import overwrite_table
+from resalekit.sources.sinks import overwrite_table, warehouse_or_new
 
 log = logging.getLogger(__name__)
 
@@ -104,9 +104,18 @@ def quality_report(
     warehouse: str | None = None,
     raise_on_failure: bool = False,
 ) -> DataFrame:
-    """Run the 24 checks on the staged views and marts, write the report and return it."""
-    rel = relations_frames(staged_sales(spark, tables_dir), staged_locations(spark, tables_dir), as_of)
-    report = overwrite_table(spark, report_frame(rel), "quality_report", warehouse)
+    """Run the 24 checks on the staged views and marts, write the report and return it.
+
+    The staged sales are written once to the run's warehouse and every relation
+    is computed from that copy.
+    """
+    from resalekit.plans.pipeline import materialize_staging
+
+    wh = warehouse_or_new(spark, warehouse)
+    staged, locations = materialize_staging(
+        spark, tables.raw_sales(spark, tables_dir), tables.street_lookup(spark, tables_dir), wh
+    )
+    report = overwrite_table(spark, report_frame(relations_frames(staged, locations, as_of)), "quality_report", wh)
     failed = report.where(~F.col("passed")).count()
     log.info("quality report: %d of %d checks failed", failed, report.count())
     if raise_on_failure:

@@ -57,6 +57,16 @@ def round_half_away_sql(expr: str, digits: int) -> str:
     return f"(sign({expr}) * floor(abs({expr}) * {scale} + 0.5) / {scale} + 0.0)"
 
 
+def round_ratio_sql(num: str, den: str, digits: int, factor: int = 1, decimals: int = 4) -> str:
+    """num / den * factor rounded half away from zero in exact integer arithmetic."""
+    a = f"(CAST(round(({num}) * {10**decimals}) AS HUGEINT) * {factor * 10**digits})"
+    b = f"CAST(round(({den}) * {10**decimals}) AS HUGEINT)"
+    return (
+        f"(CASE WHEN {b} <> 0 THEN sign({a}) * sign({b}) * CAST((2 * abs({a}) + abs({b})) // (2 * abs({b})) AS DOUBLE) "
+        f"/ {10**digits} + 0.0 END)"
+    )
+
+
 def exact_mean_sql(col: str, digits: int) -> str:
     """Mean of a double column rounded half away from zero on the exact decimal sum."""
     s = f"CAST(sum(CAST({col} AS DECIMAL(24,6))) * 1000000 AS HUGEINT)"

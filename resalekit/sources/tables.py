@@ -29,9 +29,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[st
     return df.select(*columns) if columns else df
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    A large table is read in many splits and is returned unchanged. A table stored
+    as a few unsplittable files would otherwise run all per-row work (parsing,
+    cleaning, the map side of every aggregation) in a few tasks; a round-robin
+    repartition to the default parallelism lets every core share it.
+    """
+    target = spark.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def raw_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales as appended to the raw table: 11 text columns and the load time."""
-    return read_table(spark, tables_dir, RAW_SALES, RAW_COLUMNS)
+    return spread(spark, read_table(spark, tables_dir, RAW_SALES, RAW_COLUMNS))
 
 
 def street_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,4 +58,4 @@ def geocode_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed CSV files, one row per physical line."""
-    return read_table(spark, tables_dir, CSV_LINES, CSV_LINE_COLUMNS)
+    return spread(spark, read_table(spark, tables_dir, CSV_LINES, CSV_LINE_COLUMNS))
