@@ -28,7 +28,6 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     ``results`` array: OK when the first result's LATITUDE and LONGITUDE are
     decimal numbers, else ERROR. No usable ``results`` array: NOT_FOUND.
     """
-    distinct = responses.distinct()
     c = first_candidate(F.col("body"))
     located = c["latitude"].isNotNull() & c["longitude"].isNotNull()
     status = (
@@ -37,11 +36,14 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         .when(F.coalesce(c["result_count"], F.lit(0)) > 0, F.when(located, F.lit(STATUS_OK)).otherwise(F.lit(STATUS_ERROR)))
         .otherwise(F.lit(STATUS_NOT_FOUND))
     )
-    classified = distinct.select(
+    # Copies of a logged row are identical, so classifying first and removing
+    # copies afterwards gives the same rows while the shuffle moves only the small
+    # classified columns, not the response bodies.
+    classified = responses.select(
         "street_name", "attempt", "requested_at", "status_code", status.alias("geocode_status"), c["latitude"].alias("_lat"), c["longitude"].alias("_lon")
     )
     ok = F.col("geocode_status") == STATUS_OK
-    return classified.select(
+    return classified.distinct().select(
         "street_name",
         "attempt",
         "requested_at",

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from resalekit.functions import percent_change, round_exact_mean, round_half_away, round_ratio
 from resalekit.operators.joins import join_lookup
-from resalekit.operators.summaries import Measure, summarize
+from resalekit.operators.summaries import _ROWS, _VALUE, Measure, finish_groups, merge_partials, partial_groups, summarize
 from resalekit.plans.marts import (
     _price_area_summary,
+    price_area_columns,
+    price_area_measures,
     affordability_index_expr,
     affordability_index_frame,
     monthly_summary_frame,
@@ -172,30 +174,27 @@ def flat_type_mix_by_town(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rolling_12m_median(spark: SparkSession, tables_dir: str, months: int = 12) -> DataFrame:
     """Trailing twelve-month count and lower median per town and flat type, for months with sales.
 
-    Each sale is copied to the ``months`` target months whose window contains it;
-    the copies feed the summary's map-side pre-aggregation directly, so the
-    shuffle carries distinct (group, month, price) rows only. A target month is
-    kept when it has sales of its own (a copy with offset 0).
+    Sales are first reduced to mergeable partials per (town, flat type, month,
+    price). Each partial row is then copied to the ``months`` target months whose
+    window contains it and the copies are merged per target month, so the copying
+    works on distinct prices per month rather than on sales. A target month is kept
+    when it has sales of its own (a copy with offset 0).
     """
+    keys = ["town", "flat_type"]
     staged = staged_sales(spark, tables_dir)
-    offsets = F.sequence(F.lit(0), F.lit(months - 1))
-    spread = staged.select(
-        "town", "flat_type", "month", "resale_price", F.explode(offsets).alias("_offset")
+    own = [Measure("_has_own", "max", F.lit(0))]
+    partials = partial_groups(staged, keys + ["month"], (), F.col("resale_price"))
+    spread = partials.select(
+        *keys, "month", _VALUE, _ROWS, F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("_offset")
     ).select(
-        "town",
-        "flat_type",
+        *keys,
         F.add_months("month", F.col("_offset")).alias("target_month"),
-        "resale_price",
-        (F.col("_offset") == 0).cast("int").alias("_own"),
-    )
-    s = summarize(
-        spread,
-        ["target_month", "town", "flat_type"],
-        measures=[Measure("_has_own", "max", F.col("_own"))],
-        median_of=F.col("resale_price"),
-        median_name="_median",
-        count_name="window_count",
+        _VALUE,
+        _ROWS,
+        (F.col("_offset") == 0).cast("int").alias("_m0"),
     )
+    merged = merge_partials(spread, ["target_month", *keys], own)
+    s = finish_groups(merged, ["target_month", *keys], own, True, "_median", "window_count")
     return s.where(F.col("_has_own") == 1).select(
         F.col("target_month").alias("month"),
         "town",
@@ -268,18 +267,23 @@ def affordability_index_history(
 ) -> DataFrame:
     """The affordability index evaluated at each date on the sales known by that date.
 
-    Each sale is copied to the dates whose window (``months`` before the date's
-    month through the date's month) contains it, then summarised per date.
+    Sales are reduced to mergeable partials per (town, flat type, month, price);
+    each partial row is copied to the dates whose window (``months`` before the
+    date's month through the date's month) contains its month, and the copies are
+    merged and finished per date. The dates are a short parameter list.
     """
     dates = default_history_dates() if dates is None else dates
     date_array = F.array(*[F.lit(str(d)).cast("date") for d in dates])
-    staged = staged_sales(spark, tables_dir)
+    keys = ["town", "flat_type"]
+    measures = price_area_measures()
+    partials = partial_groups(staged_sales(spark, tables_dir), keys + ["month"], measures, F.col("resale_price"))
     in_window = F.filter(
         date_array,
         lambda d: (F.col("month") >= F.add_months(F.trunc(d, "month"), -months)) & (F.col("month") <= F.trunc(d, "month")),
     )
-    spread = staged.select(F.explode(in_window).alias("as_of"), "town", "flat_type", "floor_area_sqm", "resale_price")
-    s = _price_area_summary(spread, ["as_of", "town", "flat_type"])
+    spread = partials.select(F.explode(in_window).alias("as_of"), *[c for c in partials.columns if c != "month"])
+    merged = merge_partials(spread, ["as_of", *keys], measures)
+    s = price_area_columns(finish_groups(merged, ["as_of", *keys], measures, True, "_median"), ["as_of", *keys])
     return s.select(
         "as_of",
         "town",

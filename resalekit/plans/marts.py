@@ -117,19 +117,17 @@ def monthly_summary_frame(staged: DataFrame, staged_locations: DataFrame) -> Dat
     return monthly_from_partials(monthly_partials(monthly_joined(staged, staged_locations)))
 
 
-def _price_area_summary(sales: DataFrame, keys: list[str]) -> DataFrame:
-    """Count, mean and lower-median price, mean area and mean price per m2, rounded."""
-    s = summarize(
-        sales,
-        keys,
-        measures=[
-            Measure("_avg_price", "exact_mean", F.col("resale_price")),
-            Measure("_avg_area", "exact_mean", F.col("floor_area_sqm")),
-            Measure("_avg_ppsqm", "mean", F.try_divide(F.col("resale_price"), F.col("floor_area_sqm"))),
-        ],
-        median_of=F.col("resale_price"),
-        median_name="_median",
-    )
+def price_area_measures() -> list[Measure]:
+    """Mean price, mean area (both exact) and mean price per m2."""
+    return [
+        Measure("_avg_price", "exact_mean", F.col("resale_price")),
+        Measure("_avg_area", "exact_mean", F.col("floor_area_sqm")),
+        Measure("_avg_ppsqm", "mean", F.try_divide(F.col("resale_price"), F.col("floor_area_sqm"))),
+    ]
+
+
+def price_area_columns(s: DataFrame, keys: list[str]) -> DataFrame:
+    """Rounded output columns of a price-and-area summary."""
     return s.select(
         *keys,
         "transaction_count",
@@ -140,6 +138,12 @@ def _price_area_summary(sales: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def _price_area_summary(sales: DataFrame, keys: list[str]) -> DataFrame:
+    """Count, mean and lower-median price, mean area and mean price per m2, rounded."""
+    s = summarize(sales, keys, price_area_measures(), median_of=F.col("resale_price"), median_name="_median")
+    return price_area_columns(s, keys)
+
+
 def affordability_index_expr():
     """Rounded median over rounded mean area, 0 places; NULL for a NULL or zero area."""
     return round_half_away(F.try_divide(F.col("median_resale_price"), F.col("avg_floor_area_sqm")), 0)

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -128,7 +129,9 @@ def resale_price_model(
     """Train on sales before ``test_from``, predict the later ones, save the model, report errors."""
     sales = features(usable_sales(staged_sales(spark, tables_dir)))
     cutoff = F.lit(str(test_from)).cast("date")
-    train = sales.where(F.col("month") < cutoff)
+    # The fit makes several passes (levels, statistics, the normal equations), so
+    # the training rows are kept on the executors, spilling to disk, until it ends.
+    train = sales.where(F.col("month") < cutoff).persist(StorageLevel.MEMORY_AND_DISK)
     test = sales.where(F.col("month") >= cutoff)
     model = build_pipeline().fit(train)
     wh = warehouse_or_new(spark, warehouse)
@@ -138,6 +141,7 @@ def resale_price_model(
     written = spark.read.parquet(_write(out, table_location(wh, "resale_price_predictions")))
     model_err = _median_relative_error(written, "predicted_price")
     base_err = _median_relative_error(written.where(F.col("_baseline").isNotNull()), "_baseline")
+    train.unpersist()
     log.info("median relative error: model %.4f, baseline %.4f", model_err or float("nan"), base_err or float("nan"))
     return written.select(*OUTPUT_COLUMNS, "predicted_price")
 
