@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from resalekit.functions import round_ratio
 from resalekit.operators.geocode import classify_responses, distinct_street_keys, resolve_keys, status_counts
 from resalekit.operators.joins import join_lookup
+from resalekit.operators.resolver import call_resolver
 from resalekit.plans.loading import as_run_ts
 from resalekit.plans.marts import staged_locations, staged_sales
 from resalekit.schemas import LOOKUP_COLUMNS, RAW_COLUMNS
@@ -64,6 +65,31 @@ def geocode_streets(
     return lookup
 
 
+def geocode_with_resolver(
+    spark: SparkSession,
+    tables_dir: str,
+    make_resolver,
+    run_ts: dt.datetime | str | None = None,
+    warehouse: str | None = None,
+    partitions: int = 4,
+    **resolver_options,
+) -> DataFrame:
+    """Resolve every distinct raw street by calling a live geocoder, then build the lookup.
+
+    The answers are written as a response table first, so the service is called
+    once per attempt even if a later step is recomputed; the lookup is then built
+    from that table exactly as from stored answers, and overwrites the lookup table.
+    """
+    wh = warehouse_or_new(spark, warehouse)
+    keys = distinct_street_keys(tables.raw_sales(spark, tables_dir))
+    answers = overwrite_table(
+        spark, call_resolver(keys, make_resolver, partitions, **resolver_options), "geocode_responses", wh
+    )
+    lookup = overwrite_table(spark, resolve_keys(keys, answers, as_run_ts(run_ts)), LOOKUP_TABLE, wh)
+    _report_counts(lookup)
+    return lookup
+
+
 def geocode_dry_run(
     spark: SparkSession, tables_dir: str, run_ts: dt.datetime | str | None = None, n: int = 10
 ) -> DataFrame:

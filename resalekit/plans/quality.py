@@ -161,14 +161,20 @@ def cast_failure_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.selectExpr(f"stack({len(parsers)}, {stack}) as (column_name, present, failed)")
 
 
-def mart_reconciliation(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+def mart_reconciliation(
+    spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """Summed mart counts against the staged rows feeding each mart.
 
-    Each side is a one-row aggregate tagged with the mart's name; their union is
-    grouped by name, so no join is needed.
+    The staged sales are written once and every side reads that copy. Each side is
+    a one-row aggregate tagged with the mart's name; their union is grouped by
+    name, so no join is needed.
     """
-    staged = staged_sales(spark, tables_dir)
-    locations = staged_locations(spark, tables_dir)
+    from resalekit.plans.pipeline import materialize_staging
+
+    staged, locations = materialize_staging(
+        spark, tables.raw_sales(spark, tables_dir), tables.street_lookup(spark, tables_dir), warehouse_or_new(spark, warehouse)
+    )
     window = F.col("month") >= window_start(as_of)
     sides = [
         staged.agg(F.count(F.lit(1)).alias("s")).select(F.lit("monthly_summary").alias("summary"), "s", F.lit(0).cast("bigint").alias("m")),

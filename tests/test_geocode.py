@@ -95,3 +95,41 @@ def test_enrichment_keeps_every_sale_and_matches_exact_text(spark, scratch):
     assert sorted(located) == ["A ST", "A ST"]
     counts = geocoding.unmatched_count(spark, folder).first()
     assert (counts.total_rows, counts.unmatched_rows) == (5, 3)
+
+
+class FakeGeocoder:
+    """An in-process stand-in for the geocoding service; its answers are made up for the test."""
+
+    def __init__(self):
+        self.calls = {}
+
+    def __call__(self, street):
+        n = self.calls.get(street, 0) + 1
+        self.calls[street] = n
+        if street == "BUSY ST" and n == 1:
+            return 429, '{"error":"Too many requests"}'
+        if street == "DOWN ST":
+            raise OSError("connection refused")
+        if street == "GONE ST":
+            return 200, '{"found":0,"results":[]}'
+        return 200, '{"found":1,"results":[{"LATITUDE":"1.3","LONGITUDE":"103.8"}]}'
+
+
+def test_live_resolver_retries_and_feeds_the_same_classification(spark, scratch):
+    folder = tables(spark, scratch, ["A ST", "BUSY ST", "DOWN ST", "GONE ST", "A ST"], [("A ST", 1.0, 1.0, "OK", T0)])
+    pauses = []
+    lookup = geocoding.geocode_with_resolver(
+        spark,
+        folder,
+        FakeGeocoder,
+        T0,
+        warehouse=os.path.join(scratch, "wh"),
+        partitions=2,
+        clock=lambda: T0,
+        sleep=pauses.append,
+    )
+    got = {r.street_name: (r.geocode_status, r.latitude) for r in lookup.collect()}
+    assert got == {"A ST": ("OK", 1.3), "BUSY ST": ("OK", 1.3), "DOWN ST": ("ERROR", None), "GONE ST": ("NOT_FOUND", None)}
+    answers = spark.read.parquet(os.path.join(scratch, "wh", "geocode_responses"))
+    attempts = {r.street_name: r["count"] for r in answers.groupBy("street_name").count().collect()}
+    assert attempts == {"A ST": 1, "BUSY ST": 2, "DOWN ST": 3, "GONE ST": 1}
