@@ -32,8 +32,11 @@ from pyspark.sql import functions as F
 # any value with up to six decimal places.
 EXACT_DECIMAL = "decimal(24,6)"
 
-_VALUE = "_median_value"
-_ROWS = "_rows"
+# Column names of partial rows: the median value and the row count.
+VALUE = "_median_value"
+ROWS = "_rows"
+_VALUE = VALUE
+_ROWS = ROWS
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from resalekit.functions import percent_change, round_exact_mean, round_half_away, round_ratio
 from resalekit.operators.joins import join_lookup
-from resalekit.operators.summaries import _ROWS, _VALUE, Measure, finish_groups, merge_partials, partial_groups, summarize
+from resalekit.operators.summaries import ROWS, VALUE, Measure, finish_groups, merge_partials, partial_groups, summarize
 from resalekit.plans.marts import (
     _price_area_summary,
     price_area_columns,
@@ -185,12 +185,12 @@ def rolling_12m_median(spark: SparkSession, tables_dir: str, months: int = 12) -
     own = [Measure("_has_own", "max", F.lit(0))]
     partials = partial_groups(staged, keys + ["month"], (), F.col("resale_price"))
     spread = partials.select(
-        *keys, "month", _VALUE, _ROWS, F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("_offset")
+        *keys, "month", VALUE, ROWS, F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("_offset")
     ).select(
         *keys,
         F.add_months("month", F.col("_offset")).alias("target_month"),
-        _VALUE,
-        _ROWS,
+        VALUE,
+        ROWS,
         (F.col("_offset") == 0).cast("int").alias("_m0"),
     )
     merged = merge_partials(spread, ["target_month", *keys], own)

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from resalekit.functions import normalize_key
-from resalekit.operators.joins import join_lookup
 from resalekit.operators.rows import duplicate_groups, multiset_excess
 from resalekit.schemas import RAW_COLUMNS, RAW_SALES_SCHEMA, SOURCE_COLUMNS, SOURCE_SCHEMA
 from resalekit.sources import csv_lines, tables
@@ -67,12 +66,10 @@ def landed_batch(lines: DataFrame, run_ts: dt.datetime) -> DataFrame:
     Rejected files are reported by path and missing columns and load nothing; the
     other files still load.
     """
-    check = csv_lines.header_check(lines)
-    rejected = check.where(~F.col("accepted"))
-    for row in rejected.select("file_path", "missing_columns").take(100):
+    headers = csv_lines.file_headers(lines)
+    for row in headers.where(~F.col("accepted")).select("file_path", "missing_columns").take(100):
         log.warning("rejected landed file %s: missing %s", row.file_path, ", ".join(row.missing_columns))
-    accepted = check.where(F.col("accepted")).select(F.col("file_path").alias("_accepted_path"))
-    recs = join_lookup(csv_lines.records(lines), accepted, F.col("file_path") == F.col("_accepted_path"), "left_semi")
+    recs = csv_lines.records(lines, headers, accepted_only=True)
     return recs.select(*SOURCE_COLUMNS, F.lit(run_ts).cast("timestamp").alias("ingested_at"))
 
 

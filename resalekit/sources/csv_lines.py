@@ -36,37 +36,42 @@ def unquote(field: Column) -> Column:
     return F.when(text != F.lit(""), text)
 
 
-def headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its path and header names (line 1 split on commas)."""
-    return lines.where(F.col("line_no") == 1).select(
-        F.col("file_path").alias("_header_path"), F.split(F.col("line"), ",", -1).alias("header")
-    )
-
-
-def header_check(lines: DataFrame, required: list[str] = SOURCE_COLUMNS) -> DataFrame:
-    """Per file: required names missing from the header, extra names, and acceptance."""
+def file_headers(lines: DataFrame, required: list[str] = SOURCE_COLUMNS) -> DataFrame:
+    """One row per file: header names (line 1 split on commas), missing and extra names, acceptance."""
     req = F.array(*[F.lit(c) for c in required])
-    h = headers(lines)
+    h = lines.where(F.col("line_no") == 1).select("file_path", F.split(F.col("line"), ",", -1).alias("header"))
     missing = F.array_sort(F.array_except(req, F.col("header")))
     extra = F.array_sort(F.array_except(F.col("header"), req))
     return h.select(
-        F.col("_header_path").alias("file_path"),
+        "file_path",
+        "header",
         missing.alias("missing_columns"),
         extra.alias("extra_columns"),
         (F.size(missing) == 0).alias("accepted"),
     )
 
 
-def records(lines: DataFrame) -> DataFrame:
+def header_check(lines: DataFrame, required: list[str] = SOURCE_COLUMNS) -> DataFrame:
+    """Per file: required names missing from the header, extra names, and acceptance."""
+    return file_headers(lines, required).drop("header")
+
+
+def records(lines: DataFrame, headers: DataFrame | None = None, accepted_only: bool = False) -> DataFrame:
     """One row per non-empty data line: file_path, line_no and the 11 source columns as text.
 
     A column absent from the file's header, a field missing from a short line or
-    an empty field (quoted or not) gives NULL; extra fields are ignored.
+    an empty field (quoted or not) gives NULL; extra fields are ignored. The
+    per-file headers (one small row per file) are joined with a size-checked
+    broadcast; with ``accepted_only`` lines of rejected files are dropped there.
     """
+    headers = file_headers(lines) if headers is None else headers
+    if accepted_only:
+        headers = headers.where(F.col("accepted"))
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != F.lit(""))).select(
         "file_path", "line_no", split_fields(F.col("line")).alias("_fields")
     )
-    with_header = join_lookup(data, headers(lines), F.col("file_path") == F.col("_header_path"), "inner")
+    per_file = headers.select(F.col("file_path").alias("_header_path"), "header")
+    with_header = join_lookup(data, per_file, F.col("file_path") == F.col("_header_path"), "inner")
     out = [F.col("file_path"), F.col("line_no")]
     for c in SOURCE_COLUMNS:
         pos = F.array_position(F.col("header"), F.lit(c))

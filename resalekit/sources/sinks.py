@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from resalekit.schemas import RAW_COLUMNS
-from resalekit.session import new_run_dir
+from resalekit.session import new_run_dir, shared_dir
 
 log = logging.getLogger(__name__)
 
@@ -50,10 +50,6 @@ def overwrite_table(spark: SparkSession, df: DataFrame, name: str, warehouse: st
     return spark.read.parquet(path)
 
 
-def append_table(spark: SparkSession, df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
-
-
 def merge_table(spark: SparkSession, merged: DataFrame, path: str) -> DataFrame:
     """Overwrite a table with a DataFrame computed from that same table.
 
@@ -61,9 +57,7 @@ def merge_table(spark: SparkSession, merged: DataFrame, path: str) -> DataFrame:
     overwrite no longer reads the files it deletes and a lost executor recovers
     from the checkpoint.
     """
-    from resalekit.session import shared_dir
-
-    shared_dir(spark)  # makes sure a checkpoint folder is set
+    shared_dir(spark)
     stable = merged.checkpoint(eager=True)
     stable.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
