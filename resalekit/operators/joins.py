@@ -12,13 +12,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from resalekit.session import shared_dir
+
 # Largest lookup, in rows, that is broadcast to every executor. At about 100 bytes
 # per street row this keeps a broadcast near 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def checked_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(lookup)`` if it has at most ``max_rows`` rows, else the lookup as is."""
+def checked_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, materialize: bool = False) -> DataFrame:
+    """``broadcast(lookup)`` if it has at most ``max_rows`` rows, else the lookup as is.
+
+    With ``materialize`` the lookup is first checkpointed to the shared checkpoint
+    folder: a lookup derived from a large table (per-group winners, per-file
+    headers) is then computed once, counted from the checkpoint and broadcast from
+    it, instead of being computed again for the count and for the join.
+    """
+    if materialize:
+        shared_dir(lookup.sparkSession)
+        lookup = lookup.checkpoint(eager=True)
     n = lookup.count()
     return F.broadcast(lookup) if n <= max_rows else lookup
 
@@ -29,6 +40,7 @@ def join_lookup(
     on: str | list[str] | Column,
     how: str = "left",
     max_rows: int = MAX_BROADCAST_ROWS,
+    materialize: bool = False,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup``, broadcasting the lookup when its size allows."""
-    return facts.join(checked_broadcast(lookup, max_rows), on, how)
+    return facts.join(checked_broadcast(lookup, max_rows, materialize), on, how)

@@ -318,7 +318,7 @@ def top_priced_sales(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFr
     top = counts.select(*keys, "resale_price", (F.coalesce(higher, F.lit(0)) + 1).cast("int").alias("price_rank")).where(
         F.col("price_rank") <= k
     )
-    return join_lookup(sales, top, keys + ["resale_price"], "inner").select(
+    return join_lookup(sales, top, keys + ["resale_price"], "inner", materialize=True).select(
         "year",
         "town",
         "flat_type",

@@ -109,7 +109,9 @@ def baseline_prediction(train: DataFrame, test: DataFrame) -> DataFrame:
     ppsqm = F.col("resale_price") / F.col("floor_area_sqm")
     pair = summarize(train, ["town", "flat_type"], median_of=ppsqm, median_name="_pair_ppsqm").drop("transaction_count")
     by_type = summarize(train, ["flat_type"], median_of=ppsqm, median_name="_type_ppsqm").drop("transaction_count")
-    joined = join_lookup(join_lookup(test, pair, ["town", "flat_type"], "left"), by_type, ["flat_type"], "left")
+    joined = join_lookup(
+        join_lookup(test, pair, ["town", "flat_type"], "left", materialize=True), by_type, ["flat_type"], "left", materialize=True
+    )
     return joined.withColumn(
         "_baseline", F.col("floor_area_sqm") * F.coalesce(F.col("_pair_ppsqm"), F.col("_type_ppsqm"))
     )

@@ -23,6 +23,11 @@ from resalekit.schemas import SOURCE_COLUMNS
 FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 
+# Largest number of files whose headers are broadcast (a header row is a few
+# hundred bytes).
+HEADER_BROADCAST_ROWS = 200_000
+
+
 def split_fields(line: Column) -> Column:
     """The raw fields of a CSV line, quotes still on; empty fields kept."""
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
@@ -71,7 +76,9 @@ def records(lines: DataFrame, headers: DataFrame | None = None, accepted_only: b
         "file_path", "line_no", split_fields(F.col("line")).alias("_fields")
     )
     per_file = headers.select(F.col("file_path").alias("_header_path"), "header")
-    with_header = join_lookup(data, per_file, F.col("file_path") == F.col("_header_path"), "inner")
+    with_header = join_lookup(
+        data, per_file, F.col("file_path") == F.col("_header_path"), "inner", max_rows=HEADER_BROADCAST_ROWS, materialize=True
+    )
     out = [F.col("file_path"), F.col("line_no")]
     for c in SOURCE_COLUMNS:
         pos = F.array_position(F.col("header"), F.lit(c))

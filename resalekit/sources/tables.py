@@ -37,8 +37,13 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     cleaning, the map side of every aggregation) in a few tasks; a round-robin
     repartition to the default parallelism lets every core share it.
     """
-    target = spark.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the table as it is.
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def raw_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
