@@ -418,6 +418,44 @@ def lease_cohort_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def remaining_lease_years(col: Column) -> Column:
+    """Years left on the lease from text such as ``65 years 06 months`` or ``65 years``; NULL otherwise."""
+    years = F.regexp_extract(col, r"^([0-9]+) years?( ([0-9]+) months?)?$", 1).try_cast("int")
+    months = F.regexp_extract(col, r"^([0-9]+) years?( ([0-9]+) months?)?$", 3).try_cast("int")
+    return years + F.coalesce(months, F.lit(0)) / 12.0
+
+
+def lease_decay_summary(spark: SparkSession, tables_dir: str, band_years: int = 10) -> DataFrame:
+    """Price per m2 by remaining-lease band and flat type, to show how lease run-down relates to price.
+
+    The band is the remaining lease in whole ``band_years`` (60 means 60 up to 70
+    years left). Sales whose remaining lease text cannot be read (it is NULL for
+    older sales) are left out. Median is the lower median, 0 decimals.
+    """
+    staged = staged_sales(spark, tables_dir)
+    left = remaining_lease_years(F.col("remaining_lease"))
+    banded = staged.select(
+        "flat_type",
+        (F.floor(left / band_years) * band_years).cast("int").alias("remaining_lease_band"),
+        "floor_area_sqm",
+        "resale_price",
+    ).where(F.col("remaining_lease_band").isNotNull())
+    s = summarize(
+        banded,
+        ["flat_type", "remaining_lease_band"],
+        measures=[Measure("_area", "exact_mean", F.col("floor_area_sqm"))],
+        median_of=_ppsqm(),
+        median_name="_m",
+    )
+    return s.select(
+        "flat_type",
+        "remaining_lease_band",
+        "transaction_count",
+        round_half_away(F.col("_m"), 0).alias("median_price_per_sqm"),
+        round_exact_mean(F.col("_area"), 1).alias("avg_floor_area_sqm"),
+    )
+
+
 def flat_model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales, lower-median price and mean area per flat model and flat type."""
     s = summarize(

@@ -239,3 +239,19 @@ SELECT * FROM ({QUARTERLY_TRENDS_SQL})
 WHERE town IN ('KELVARA', 'MOSSANE') AND flat_type IN ('4 ROOM', '5 ROOM')
   AND quarter BETWEEN DATE '2020-01-01' AND DATE '2024-12-31'
 """
+
+_LEASE_PATTERN = "'^([0-9]+) years?( ([0-9]+) months?)?$'"
+_LEASE_LEFT = (
+    f"(TRY_CAST(regexp_extract(remaining_lease, {_LEASE_PATTERN}, 1) AS INTEGER) "
+    f"+ coalesce(TRY_CAST(regexp_extract(remaining_lease, {_LEASE_PATTERN}, 3) AS INTEGER), 0) / 12.0)"
+)
+
+LEASE_DECAY_SUMMARY_SQL = f"""
+WITH s AS ({STAGED_SALES_SQL}),
+b AS (SELECT flat_type, CAST(floor({_LEASE_LEFT} / 10) * 10 AS INTEGER) AS remaining_lease_band,
+             floor_area_sqm, resale_price FROM s)
+SELECT flat_type, remaining_lease_band, count(*) AS transaction_count,
+       {round_half_away_sql(lower_median_sql(PPSQM), 0)} AS median_price_per_sqm,
+       {exact_mean_sql('floor_area_sqm', 1)} AS avg_floor_area_sqm
+FROM b WHERE remaining_lease_band IS NOT NULL GROUP BY ALL
+"""

@@ -48,6 +48,7 @@ CASES = {
     "lease_cohort_summary": (analytics.lease_cohort_summary, analytics_sql.LEASE_COHORT_SUMMARY_SQL),
     "flat_model_summary": (analytics.flat_model_summary, analytics_sql.FLAT_MODEL_SUMMARY_SQL),
     "storey_range_summary": (analytics.storey_range_summary, analytics_sql.STOREY_RANGE_SUMMARY_SQL),
+    "lease_decay_summary": (analytics.lease_decay_summary, analytics_sql.LEASE_DECAY_SUMMARY_SQL),
     "street_summary": (analytics.street_summary, analytics_sql.STREET_SUMMARY_SQL),
     "price_heatmap_grid": (analytics.price_heatmap_grid, analytics_sql.PRICE_HEATMAP_GRID_SQL),
     "price_series": (dashboards.price_series, analytics_sql.PRICE_SERIES_SQL),
