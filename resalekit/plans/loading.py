@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from resalekit.functions import normalize_key
 from resalekit.operators.rows import duplicate_groups, multiset_excess
 from resalekit.schemas import RAW_COLUMNS, RAW_SALES_SCHEMA, SOURCE_COLUMNS, SOURCE_SCHEMA
-from resalekit.sources import csv_lines, tables
+from resalekit.sources import csv_files, csv_lines, tables
 from resalekit.sources.sinks import (
     overwrite_table,
     read_csv_snapshot,
@@ -74,11 +74,12 @@ def landed_batch(lines: DataFrame, run_ts: dt.datetime) -> DataFrame:
 
 
 def _load(
-    spark: SparkSession, tables_dir: str, run_ts, warehouse: str | None, mode: str
+    spark: SparkSession, tables_dir: str, run_ts, warehouse: str | None, mode: str, lines: DataFrame | None = None
 ) -> tuple[str, dt.datetime]:
     run_ts = as_run_ts(run_ts)
     wh = warehouse_or_new(spark, warehouse)
-    batch = landed_batch(tables.csv_lines(spark, tables_dir), run_ts)
+    lines = tables.csv_lines(spark, tables_dir) if lines is None else lines
+    batch = landed_batch(lines, run_ts)
     # The snapshot is written first and the table is loaded from it, so the raw
     # table holds exactly the text that was snapshotted.
     snap = snapshot_path(f"{wh}/snapshots", "resale", run_ts.date())
@@ -114,6 +115,27 @@ def load_raw_backfill(
     return read_raw(spark, table_location(wh, RAW_TABLE))
 
 
+def load_csv_files(
+    spark: SparkSession,
+    csv_path: str,
+    run_ts: dt.datetime | str | None = None,
+    warehouse: str | None = None,
+    mode: str = "append",
+) -> DataFrame:
+    """Load landed CSV files from any Hadoop path into the raw table.
+
+    ``mode='append'`` is the default load, ``mode='overwrite'`` the full reload;
+    header checks, snapshot and stamping are those of the other loads. Returns the
+    raw table as read back.
+    """
+    spread_lines = tables.spread(spark, csv_files.landed_lines(spark, csv_path))
+    wh, ts = _load(spark, csv_path, run_ts, warehouse, mode, lines=spread_lines)
+    raw = spark.read.parquet(table_location(wh, RAW_TABLE))
+    if mode == "append":
+        raw = raw.where(F.col("ingested_at") == F.lit(ts).cast("timestamp"))
+    return raw.select(*RAW_COLUMNS)
+
+
 def load_dry_run(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | str | None = None, n: int = 5) -> DataFrame:
     """The batch's first ``n`` rows sorted by the 11 source columns (NULL first); writes nothing."""
     batch = landed_batch(tables.csv_lines(spark, tables_dir), as_run_ts(run_ts))

@@ -139,3 +139,15 @@ def test_profiles_and_duplicates(spark, scratch):
     )
     dups = loading.exact_duplicate_rows(spark, folder).collect()
     assert len(dups) == 1 and dups[0].copies == 2
+
+
+def test_landed_csv_files_load_like_their_lines(spark, scratch):
+    csv_dir = os.path.join(scratch, "landed")
+    os.makedirs(os.path.join(csv_dir, "2024"), exist_ok=True)
+    for path, lines in FILES.items():
+        with open(os.path.join(csv_dir, "2024", os.path.basename(path)), "w", newline="") as fh:
+            fh.write("\r\n".join(lines) + ("\n" if lines[-1] else ""))
+    got = loading.load_csv_files(spark, csv_dir, RUN, warehouse=os.path.join(scratch, "wh"))
+    folder = write_lines(spark, os.path.join(scratch, "tables"), FILES)
+    expected = loading.load_raw_append(spark, folder, RUN, warehouse=os.path.join(scratch, "wh2"))
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect()))
