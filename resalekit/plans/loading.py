@@ -19,7 +19,6 @@ from resalekit.operators.rows import duplicate_groups, multiset_excess
 from resalekit.schemas import RAW_COLUMNS, RAW_SALES_SCHEMA, SOURCE_COLUMNS, SOURCE_SCHEMA
 from resalekit.sources import csv_files, csv_lines, tables
 from resalekit.sources.sinks import (
-    overwrite_table,
     read_csv_snapshot,
     read_raw,
     snapshot_path,

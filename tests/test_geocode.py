@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from resalekit.operators.geocode import classify_responses, resolve_keys
 from resalekit.plans import geocoding
