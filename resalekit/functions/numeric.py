@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 def round_half_away(col: Column, digits: int) -> Column:
     """Round a double half away from zero to ``digits`` places; never negative zero.
 
-    ``F.round`` rounds the shortest decimal text of a double, so 1.005 (stored as
-    1.00499...) becomes 1.01. This form rounds the stored value itself.
+    For values that are not exact decimal ratios: means of doubles and observed
+    values such as medians. ``F.round`` rounds a double's shortest decimal text, so
+    1.005 (stored as 1.00499...) would become 1.01; this form scales, adds one half
+    and floors the stored value. Ratios of decimal inputs use ``round_ratio``, which
+    is exact.
     """
     scale = float(10**digits)
     return F.signum(col) * F.floor(F.abs(col) * scale + 0.5) / scale + F.lit(0.0)
@@ -25,11 +28,6 @@ def round_exact_mean(decimal_mean: Column, digits: int) -> Column:
     return F.round(decimal_mean, digits).cast("double") + F.lit(0.0)
 
 
-def guarded_ratio(numerator: Column, denominator: Column) -> Column:
-    """``numerator / denominator``, NULL when either is NULL or the divisor is 0."""
-    return F.try_divide(numerator, denominator)
-
-
 def _scaled(col: Column, decimals: int) -> Column:
     """A value with at most ``decimals`` places as an exact whole number of units."""
     return F.round(col * float(10**decimals)).cast("long")
