@@ -93,22 +93,8 @@ CASES = {
     "lookup_changes": (partial(geocoding.lookup_changes, run_ts=RUN_TS), geocoding_sql.lookup_changes_sql(RUN_TS)),
 }
 
-# Queries run again on the odd tables (NULLs, repeated rows and repeated keys).
-ODD = [
-    "monthly_summary",
-    "affordability_index",
-    "quarterly_trends",
-    "rolling_12m_median",
-    "top_priced_sales",
-    "street_summary",
-    "quality_report",
-    "quarantine_bad_rows",
-    "csv_scan",
-    "geocode_streets",
-    "incremental_new_rows",
-    "ingest_batch_profile",
-    "lookup_coverage_by_town",
-]
+# Every query runs again on the odd tables (NULLs, repeated rows and repeated keys).
+ODD = sorted(CASES)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
