@@ -95,3 +95,14 @@ def test_round_ratio_is_exact_on_true_ties(spark):
     # 107 / 40 = 2.675 exactly, a tie that rounds away from zero.
     assert got == [2.68, -2.68, 0.33, None, None, 0.0]
     assert str(got[-1]) == "0.0"
+
+
+def test_bad_month_fails_with_ansi_mode_off(spark):
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="invalid sale month"):
+            one_column(spark, ["2024-13"], parse_month_strict)
+        assert one_column(spark, ["nan", "12"], safe_double) == [None, 12.0]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
