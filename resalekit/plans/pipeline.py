@@ -21,14 +21,13 @@ from resalekit.operators.staging import stage_transactions as stage_transactions
 from resalekit.plans.loading import as_run_ts, load_raw_backfill
 from resalekit.plans.marts import affordability_index_frame, monthly_summary_frame, quarterly_trends_frame
 from resalekit.plans.quality import fail_if_any, report_frame
+from resalekit.plans.staging import STAGED_LOCATIONS_VIEW, STAGED_SALES_VIEW, materialize_staging
 from resalekit.schemas import LOOKUP_COLUMNS, RAW_COLUMNS
 from resalekit.sources import tables
 from resalekit.sources.sinks import overwrite_table, table_location, warehouse_or_new
 
 log = logging.getLogger(__name__)
 
-STAGED_SALES_VIEW = "stage_transactions"
-STAGED_LOCATIONS_VIEW = "stage_locations"
 LOOKUP_TABLE = "street_lookup"
 
 
@@ -46,26 +45,6 @@ def stage_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staged
 
 
-def materialize_staging(
-    spark: SparkSession, raw: DataFrame, lookup: DataFrame, warehouse: str
-) -> tuple[DataFrame, DataFrame]:
-    """Stage both inputs once, write them under the warehouse and publish the views.
-
-    Every mart and check of the run then reads typed Parquet instead of parsing
-    the raw text again. A bad month stops the job during this first write, before
-    any published table is replaced.
-    """
-    staged_path = table_location(warehouse, "_staging/stage_transactions")
-    locations_path = table_location(warehouse, "_staging/stage_locations")
-    stage_transactions_frame(raw).write.mode("overwrite").parquet(staged_path)
-    stage_locations_frame(lookup).write.mode("overwrite").parquet(locations_path)
-    staged = spark.read.parquet(staged_path)
-    locations = spark.read.parquet(locations_path)
-    staged.createOrReplaceTempView(STAGED_SALES_VIEW)
-    locations.createOrReplaceTempView(STAGED_LOCATIONS_VIEW)
-    return staged, locations
-
-
 def build_marts_from(
     spark: SparkSession, raw: DataFrame, lookup: DataFrame, warehouse: str, as_of: dt.date | str | None
 ) -> dict[str, int]:

@@ -19,6 +19,7 @@ from resalekit.plans.marts import (
     window_start,
 )
 from resalekit.schemas import ACCEPTED_FLAT_TYPES, RAW_COLUMNS
+from resalekit.plans.staging import materialize_staging
 from resalekit.sources import tables
 from resalekit.sources.sinks import overwrite_table, warehouse_or_new
 
@@ -109,8 +110,6 @@ def quality_report(
     The staged sales are written once to the run's warehouse and every relation
     is computed from that copy.
     """
-    from resalekit.plans.pipeline import materialize_staging
-
     wh = warehouse_or_new(spark, warehouse)
     staged, locations = materialize_staging(
         spark, tables.raw_sales(spark, tables_dir), tables.street_lookup(spark, tables_dir), wh
@@ -170,8 +169,6 @@ def mart_reconciliation(
     a one-row aggregate tagged with the mart's name; their union is grouped by
     name, so no join is needed.
     """
-    from resalekit.plans.pipeline import materialize_staging
-
     staged, locations = materialize_staging(
         spark, tables.raw_sales(spark, tables_dir), tables.street_lookup(spark, tables_dir), warehouse_or_new(spark, warehouse)
     )
