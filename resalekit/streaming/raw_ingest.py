@@ -45,6 +45,24 @@ def landed_lines_stream(spark: SparkSession, landing_dir: str, files_per_batch:
     )
 
 
+def landed_csv_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Lines of plain CSV files landing in ``landing_dir``: each file is read whole and numbered."""
+    files = (
+        spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", "true")
+        .text(landing_dir, wholetext=True)
+        .select(
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_modification_time").alias("_arrived_at"),
+            "value",
+        )
+    )
+    numbered = files.select(
+        "file_path", "_arrived_at", F.posexplode(F.split(F.col("value"), "\r?\n", -1)).alias("_pos", "line")
+    )
+    return numbered.select("file_path", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line", "_arrived_at")
+
+
 def _write_partitioned(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
@@ -60,9 +78,12 @@ def ingest_landed_files(
     raw_path: str,
     checkpoint_dir: str,
     files_per_batch: int = 1,
+    landed_as: str = "parquet",
 ) -> None:
     """Load every file landed so far into the raw table, exactly once each, then return.
 
+    ``landed_as='parquet'`` reads files of (file_path, line_no, line) rows, one per
+    landed file; ``landed_as='csv'`` reads the landed CSV files themselves.
     Restarting with the same ``checkpoint_dir`` resumes after the last committed
     batch; files landed since are loaded, files already loaded are not.
     """
@@ -90,8 +111,9 @@ def ingest_landed_files(
         )
         lines.unpersist()
 
+    source = landed_csv_stream if landed_as == "csv" else landed_lines_stream
     query = (
-        landed_lines_stream(spark, landing_dir, files_per_batch)
+        source(spark, landing_dir, files_per_batch)
         .writeStream.foreachBatch(load)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
