@@ -37,17 +37,23 @@ def shared_dir(spark: SparkSession) -> str:
     folder is created and registered as the checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
     if configured:
         # A folder named only in the session settings is also made the context's
         # checkpoint folder, so DataFrame.checkpoint() writes there.
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(configured)
+        if context is not None and not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    if context is None:
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    current = context.getCheckpointDir()
     if current:
         return current.rstrip("/")
     local = tempfile.mkdtemp(prefix="resalekit-checkpoints-")
-    spark.sparkContext.setCheckpointDir(local)
+    context.setCheckpointDir(local)
     return local
 
 
