@@ -127,8 +127,7 @@ def load_csv_files(
     header checks, snapshot and stamping are those of the other loads. Returns the
     raw table as read back.
     """
-    spread_lines = tables.spread(spark, csv_files.landed_lines(spark, csv_path))
-    wh, ts = _load(spark, csv_path, run_ts, warehouse, mode, lines=spread_lines)
+    wh, ts = _load(spark, csv_path, run_ts, warehouse, mode, lines=csv_files.landed_lines(spark, csv_path))
     raw = spark.read.parquet(table_location(wh, RAW_TABLE))
     if mode == "append":
         raw = raw.where(F.col("ingested_at") == F.lit(ts).cast("timestamp"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from resalekit.operators.joins import join_lookup
+from resalekit.sources.tables import spread
 from resalekit.schemas import SOURCE_COLUMNS
 
 # One field per match of a line with a comma put in front: a comma, then either a
@@ -72,7 +73,8 @@ def records(lines: DataFrame, headers: DataFrame | None = None, accepted_only: b
     headers = file_headers(lines) if headers is None else headers
     if accepted_only:
         headers = headers.where(F.col("accepted"))
-    data = lines.where((F.col("line_no") > 1) & (F.col("line") != F.lit(""))).select(
+    data_lines = lines.where((F.col("line_no") > 1) & (F.col("line") != F.lit("")))
+    data = spread(data_lines.sparkSession, data_lines).select(
         "file_path", "line_no", split_fields(F.col("line")).alias("_fields")
     )
     per_file = headers.select(F.col("file_path").alias("_header_path"), "header")

@@ -62,5 +62,9 @@ def geocode_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed CSV files, one row per physical line."""
-    return spread(spark, read_table(spark, tables_dir, CSV_LINES, CSV_LINE_COLUMNS))
+    """Landed CSV files, one row per physical line.
+
+    Not spread here: the header lines are a tiny filtered read, and the parser
+    spreads only the data lines.
+    """
+    return read_table(spark, tables_dir, CSV_LINES, CSV_LINE_COLUMNS)
