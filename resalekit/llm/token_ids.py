@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from resalekit.llm.words import take_runs
 from resalekit.session import new_run_dir
 from resalekit.sources.tables import read_table
 
@@ -101,9 +102,7 @@ class WordCache:
             self._learn(new)
         codes = np.fromiter(map(self.codes.__getitem__, known), np.int64, len(known))[words.indices.to_numpy()]
         starts, sizes = self.starts[codes], self.starts[codes + 1] - self.starts[codes]
-        ends = np.cumsum(sizes)
-        at = np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
-        return self.ids[at], np.append(0, ends)[parts.offsets.to_numpy()[1:]]
+        return take_runs(self.ids, starts, sizes), np.append(0, np.cumsum(sizes))[parts.offsets.to_numpy()[1:]]
 
 
 def text_slices(texts: list[str], max_chars: int = 1 << 22) -> Iterator[list[str]]:

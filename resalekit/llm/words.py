@@ -131,3 +131,9 @@ def shingles(words: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     new = np.ones(len(out), bool)
     new[1:] = (out[1:] != out[:-1]) | (text[1:] != text[:-1])
     return out[new], np.concatenate([[0], np.cumsum(new)])[first]
+
+
+def take_runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The joined runs ``values[starts[i]:starts[i] + sizes[i]]``."""
+    ends = np.cumsum(sizes)
+    return values[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
