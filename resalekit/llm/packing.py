@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resalekit.llm.token_ids import tokenizer_json, with_token_counts
+from resalekit.llm.token_ids import count_tokens, tokenizer_json
 from resalekit.sources.tables import read_table
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
@@ -132,7 +132,7 @@ def pack_documents(docs: DataFrame, lengths: Sequence[int] = LENGTHS, window: in
 
 def pack_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack the documents' tokens, each with one end token; a null text has just that."""
-    counted = with_token_counts(docs.select(F.col("doc_id").cast("long"), "text"), tokenizer_json(tokenizer_dir))
+    counted = count_tokens(docs, tokenizer_json(tokenizer_dir))
     return pack_documents(counted.select("doc_id", (F.col("n_tokens") + 1).alias("n_tokens")))
 
 

@@ -24,8 +24,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resalekit.llm.token_ids import text_slices
-from resalekit.llm.words import mix64, take_runs
+from resalekit.llm.words import mix64, slices, take_runs
 from resalekit.sources.tables import read_table
 
 SPACE = "▁"
@@ -240,7 +239,7 @@ def _first_key(word: str) -> np.ndarray:
 class PieceEncoder:
     """Encodes texts with ``Pieces``, each different word once."""
 
-    def __init__(self, pieces: Pieces, max_words: int = 1_000_000):
+    def __init__(self, pieces: Pieces, max_words: int = 300_000):
         self.pieces, self.max_words = pieces, max_words
         self._reset()
 
@@ -273,9 +272,10 @@ class PieceEncoder:
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes, dtype=np.int64))])
         self.codes.update(zip(order, range(len(self.codes), len(self.codes) + len(order))))
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids end."""
-        whole = pa.array([SPACE + t.replace(" ", SPACE) if t else "" for t in texts], pa.large_string())
+        texts = texts.cast(pa.large_string()).fill_null("")
+        whole = pc.replace_substring_regex(pc.replace_substring(texts, " ", SPACE), r"\A((?s:.))", f"{SPACE}\\1")
         mark = next(c for c in map(chr, range(0xD800)) if not pc.any(pc.match_substring(whole, c)).as_py())
         parts = pc.split_pattern(pc.replace_substring_regex(whole, f"([^{SPACE}]){SPACE}", f"\\1{mark}{SPACE}"), mark)
         words = parts.flatten().dictionary_encode()
@@ -310,15 +310,15 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(shared.value)
         for batch in batches:
-            low = 0
-            for texts in text_slices([t or "" for t in batch["text"].to_pylist()]):
+            for low, high in slices(batch["text"]):
+                texts = batch["text"][low:high].fill_null("")
                 ids, ends = encoder.encode(texts)
-                same = [a == b for a, b in zip(texts, encoder.decode(ids, ends))]
+                same = pc.equal(texts, pa.array(encoder.decode(ids, ends), texts.type))
                 lists = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), pa.array(ids))
-                names = batch["doc_id"].slice(low, len(texts))
-                low += len(texts)
                 sizes = pa.array(np.diff(ends, prepend=0).astype(np.int64))
-                yield pa.RecordBatch.from_arrays([names, sizes, lists, pa.array(same)], ["doc_id", "n_pieces", "pieces", "restored"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"][low:high], sizes, lists, same], ["doc_id", "n_pieces", "pieces", "restored"]
+                )
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     return rows.mapInArrow(run, "doc_id long, n_pieces long, pieces array<int>, restored boolean")

@@ -16,7 +16,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from resalekit.llm.words import take_runs
+from resalekit.llm.words import slices, take_runs
 from resalekit.session import new_run_dir
 from resalekit.sources.tables import read_table
 
@@ -51,7 +50,7 @@ class WordCache:
     _WHITE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
     _UNSAFE = rf"{_WHITE} (?:{_WHITE}|\z)"
 
-    def __init__(self, tokenizer_json: str, max_words: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 400_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         # The text of a special token is ordinary text in a document.
         self.tokenizer.encode_special_tokens = True
@@ -85,9 +84,9 @@ class WordCache:
         self.starts = np.concatenate([self.starts, used + cuts])
         self.codes.update(zip(order, range(len(self.codes), len(self.codes) + len(order))))
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids end."""
-        whole = pa.array(texts, pa.large_string())
+        whole = texts.cast(pa.large_string()).fill_null("")
         # A character that no text has marks the cuts.
         mark = next(c for c in map(chr, range(0xD800)) if not pc.any(pc.match_substring(whole, c)).as_py())
         marked = pc.replace_substring(whole, " ", f"{mark} ")
@@ -105,18 +104,6 @@ class WordCache:
         return take_runs(self.ids, starts, sizes), np.append(0, np.cumsum(sizes))[parts.offsets.to_numpy()[1:]]
 
 
-def text_slices(texts: list[str], max_chars: int = 1 << 22) -> Iterator[list[str]]:
-    part, size = [], 0
-    for text in texts:
-        part.append(text)
-        size += len(text)
-        if size >= max_chars:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
-
-
 def to_planes(ids: np.ndarray, bits: bool = False, level: int = 3) -> tuple[bytes, list[int]]:
     """Compress ``ids`` block by block; returns the bytes and where each plane ends."""
     pack = zstandard.ZstdCompressor(level=level).compress
@@ -189,8 +176,8 @@ def write_token_ids(
             if batch.num_rows:
                 state["shard"] = batch["shard"][0].as_py()
             names = iter(batch["doc_id"].to_pylist())
-            for texts in text_slices(["" if t is None else t for t in batch["text"].to_pylist()]):
-                found, ends = cache.encode(texts)
+            for first, after in slices(batch["text"]):
+                found, ends = cache.encode(batch["text"][first:after])
                 for low, high in zip([0, *ends[:-1]], ends):
                     doc_ids.append(next(names))
                     ids.append(np.append(found[low:high], np.uint32(end_id)))
@@ -258,18 +245,18 @@ def tokenizer_json(folder: str | None = None, name: str = WORD_PIECES) -> str:
         return file.read()
 
 
-def with_token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``docs`` with ``n_tokens``, the ids of its ``text`` without an end id."""
+def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``doc_id`` and ``n_tokens``, the number of ids of its ``text`` without an end id."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    @F.pandas_udf("long")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = WordCache(shared.value)
         for batch in batches:
-            sizes = [np.diff(cache.encode(part)[1], prepend=0) for part in text_slices(batch.fillna("").tolist())]
-            yield pd.Series(np.concatenate(sizes) if sizes else [], dtype="int64")
+            for low, high in slices(batch["text"]):
+                sizes = np.diff(cache.encode(batch["text"][low:high])[1], prepend=0)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"][low:high], pa.array(sizes)], ["doc_id", "n_tokens"])
 
-    return docs.withColumn("n_tokens", count("text"))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(count, "doc_id long, n_tokens long")
 
 
 def token_id_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
