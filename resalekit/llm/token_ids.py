@@ -50,7 +50,9 @@ class WordCache:
     _WHITE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
     _UNSAFE = rf"{_WHITE} (?:{_WHITE}|\z)"
 
-    def __init__(self, tokenizer_json: str, max_words: int = 400_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 200_000):
+        # Spark runs a task on every core already; more threads only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         # The text of a special token is ordinary text in a document.
         self.tokenizer.encode_special_tokens = True
