@@ -77,6 +77,7 @@ class Pieces:
     numbers: np.ndarray  # ... and the pieces they stand for
     left: np.ndarray  # the two pieces that each piece was merged from,
     right: np.ndarray  # or the piece itself for a single character
+    maybe_pair: np.ndarray  # whether any pair has these low bits
     pairs: np.ndarray  # sorted ``left * len(ids) + right`` ...
     merged: np.ndarray  # ... and what they merge to
     longest: int
@@ -115,6 +116,8 @@ class Pieces:
         joint = np.array([k for _, k in found if left[k] != k], np.int64)
         pair_keys = left[joint] * len(left) + right[joint]
         by_pair = np.argsort(pair_keys)
+        maybe_pair = np.zeros(_LOW + 1, bool)
+        maybe_pair[pair_keys & _LOW] = True
         spelled = [bytes([int(names[i][3:5], 16)]) if model.is_byte(i) else b"" if model.is_control(i) else names[i].replace(SPACE, " ").encode() for i in range(n)]
         return cls(
             ids=np.array([model.unk_id(), *order], np.int32),
@@ -123,6 +126,7 @@ class Pieces:
             numbers=np.array([k for _, k in found])[by_key],
             left=left,
             right=right,
+            maybe_pair=maybe_pair,
             pairs=pair_keys[by_pair],
             merged=joint[by_pair],
             longest=int(lengths.max()),
@@ -153,8 +157,10 @@ class Pieces:
         limit = np.full(len(a), len(self.left) + 1)
         while len(live):
             pair = a * len(self.left) + b
-            at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-            joins = (self.pairs[at] == pair) & (self.merged[at] < limit)
+            joins = self.maybe_pair[pair & _LOW]
+            likely = np.flatnonzero(joins)
+            at = np.minimum(np.searchsorted(self.pairs, pair[likely]), len(self.pairs) - 1)
+            joins[likely] = (self.pairs[at] == pair[likely]) & (self.merged[at] < limit[likely])
             apart[live[joins]] = False
             # Undo the later of the two merges; a tie between equal pieces goes to the right one,
             # as the left one was merged first.
@@ -239,7 +245,7 @@ def _first_key(word: str) -> np.ndarray:
 class PieceEncoder:
     """Encodes texts with ``Pieces``, each different word once."""
 
-    def __init__(self, pieces: Pieces, max_words: int = 300_000):
+    def __init__(self, pieces: Pieces, max_words: int = 1_000_000):
         self.pieces, self.max_words = pieces, max_words
         self._reset()
 
@@ -310,7 +316,8 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(shared.value)
         for batch in batches:
-            for low, high in slices(batch["text"]):
+            # Large slices, so that many new words of a length advance together.
+            for low, high in slices(batch["text"], 1 << 23):
                 texts = batch["text"][low:high].fill_null("")
                 ids, ends = encoder.encode(texts)
                 same = pc.equal(texts, pa.array(encoder.decode(ids, ends), texts.type))
