@@ -20,11 +20,14 @@ def first_candidate(body: Column) -> dict[str, Column]:
     first result's ``LATITUDE``/``LONGITUDE``, text or number; NULL when missing or
     not a decimal number).
     """
-    v = F.try_parse_json(body)
-    is_object = F.coalesce(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.lit(False))
-    results = F.try_variant_get(v, "$.results", "array<variant>")
-    lat_text = F.try_variant_get(v, "$.results[0].LATITUDE", "string")
-    lon_text = F.try_variant_get(v, "$.results[0].LONGITUDE", "string")
+    # The parser stops after the first value; as the only element of an array, a body
+    # with anything after its object is not accepted.
+    v = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    alone = F.array_size(F.try_variant_get(v, "$", "array<variant>")) == 1
+    is_object = F.coalesce(alone & F.try_variant_get(v, "$[0]", "map<string,variant>").isNotNull(), F.lit(False))
+    results = F.try_variant_get(v, "$[0].results", "array<variant>")
+    lat_text = F.try_variant_get(v, "$[0].results[0].LATITUDE", "string")
+    lon_text = F.try_variant_get(v, "$[0].results[0].LONGITUDE", "string")
     return {
         "is_object": is_object,
         "result_count": F.array_size(results),

@@ -29,8 +29,11 @@ def round_exact_mean(decimal_mean: Column, digits: int) -> Column:
 
 
 def _scaled(col: Column, decimals: int) -> Column:
-    """A value with at most ``decimals`` places as an exact whole number of units."""
-    return F.round(col * float(10**decimals)).cast("long")
+    """A value with at most ``decimals`` places as an exact whole number of units.
+
+    NULL for a value too large for exact arithmetic.
+    """
+    return F.round(col * float(10**decimals)).try_cast("decimal(24,0)")
 
 
 def round_ratio(
@@ -39,18 +42,21 @@ def round_ratio(
     """``numerator / denominator * factor`` rounded half away from zero, exactly.
 
     Both inputs are turned into whole numbers of 10^-decimals units and the
-    rounding is done in integer arithmetic, so a true tie such as 107/40 = 2.675
+    rounding is done in whole decimals, so a true tie such as 107/40 = 2.675
     rounds to 2.68 whatever its nearest double is. NULL when either input is NULL
-    or the denominator is 0. Exact for inputs with at most ``decimals`` places.
+    or the denominator is 0. Exact for inputs with at most ``decimals`` places and up to
+    24 digits; larger ones are rounded as doubles.
     """
     a = _scaled(numerator, decimals) * F.lit(factor * 10**digits)
     b = _scaled(denominator, decimals)
-    # floor((2|a| + |b|) / 2|b|) in exact long arithmetic: subtract the remainder,
-    # then divide an exact multiple.
+    # floor((2|a| + |b|) / 2|b|) in exact arithmetic: subtract the remainder, then
+    # divide an exact multiple.
     n = F.abs(a) * 2 + F.abs(b)
     m = F.abs(b) * 2
-    units = (n - F.pmod(n, m)) / m
-    return F.when(b != 0, F.signum(a) * F.signum(b) * units / float(10**digits) + F.lit(0.0))
+    units = F.try_divide(n - F.when(m != 0, n % m), m).cast("double")
+    exact = F.signum(a) * F.signum(b) * units / float(10**digits) + F.lit(0.0)
+    rough = round_half_away(F.try_divide(numerator, denominator) * factor, digits)
+    return F.when(denominator != 0, F.when(a.isNull() | b.isNull() | (b == 0), rough).otherwise(exact))
 
 
 def percent_change(current: Column, previous: Column, digits: int = 2) -> Column:

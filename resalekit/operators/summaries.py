@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,7 +58,12 @@ def _partial_exprs(i: int, m: Measure) -> list[Column]:
         return [F.sum(m.expr.cast("double")).alias(f"_s{i}"), F.count(m.expr).alias(f"_c{i}")]
     if m.kind == "exact_mean":
         dec = m.expr.try_cast(EXACT_DECIMAL)
-        return [F.sum(dec).alias(f"_s{i}"), F.count(dec).alias(f"_c{i}")]
+        return [
+            F.sum(dec).alias(f"_s{i}"),
+            F.count(dec).alias(f"_c{i}"),
+            F.sum(m.expr.cast("double")).alias(f"_d{i}"),
+            F.count(m.expr).alias(f"_n{i}"),
+        ]
     if m.kind == "count":
         return [F.count(m.expr).alias(f"_c{i}")]
     if m.kind == "sum":
@@ -69,6 +75,20 @@ def _partial_exprs(i: int, m: Measure) -> list[Column]:
     raise ValueError(f"unknown measure kind {m.kind!r}")
 
 
+def _exact_quotient(total: Column, count: Column) -> Column:
+    """``total / count`` cut after six places, with a seventh that marks a remainder.
+
+    Rounding that to up to five places gives what rounding the exact quotient gives: a
+    value just under a tie stays under it.
+    """
+    units = (total * 1_000_000).cast("decimal(38,0)")
+    by = count.cast("decimal(19,0)")
+    rest = units % by
+    whole = ((units - rest) / by).cast("decimal(28,0)")
+    marked = (whole * 10 + F.signum(rest).cast("int")).cast("decimal(29,0)")
+    return marked * F.lit(Decimal("0.0000001"))
+
+
 def _final_expr(i: int, m: Measure, total) -> Column:
     """Combine partial columns into the measure; ``total`` maps a column to its group total."""
     if m.kind == "mean":
@@ -76,7 +96,9 @@ def _final_expr(i: int, m: Measure, total) -> Column:
     if m.kind == "exact_mean":
         s = total(f"_s{i}", "sum")
         c = total(f"_c{i}", "sum")
-        return F.when(c > 0, s / c.cast("decimal(20,0)")).alias(m.name)
+        rough = F.try_divide(total(f"_d{i}", "sum"), total(f"_n{i}", "sum")).try_cast("decimal(38,7)")
+        # A value outside the decimal range has no exact sum: that group gets its double mean.
+        return F.when(total(f"_n{i}", "sum") > c, rough).when(c > 0, _exact_quotient(s, c)).alias(m.name)
     if m.kind == "count":
         return total(f"_c{i}", "sum").alias(m.name)
     if m.kind == "sum":
@@ -114,7 +136,9 @@ def merge_partials(partials: DataFrame, keys: Sequence[str], measures: Sequence[
 
 
 def _partial_names(i: int, m: Measure) -> list[str]:
-    if m.kind in ("mean", "exact_mean"):
+    if m.kind == "exact_mean":
+        return [f"_s{i}", f"_c{i}", f"_d{i}", f"_n{i}"]
+    if m.kind == "mean":
         return [f"_s{i}", f"_c{i}"]
     if m.kind == "count":
         return [f"_c{i}"]

@@ -303,22 +303,14 @@ def affordability_index_history(
 def top_priced_sales(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """The k highest-priced sales per year, town and flat type, ties included.
 
-    Ranks are computed on distinct prices with their counts (rank = 1 + sales with
-    a strictly higher price), so a group's window holds its distinct prices, not
-    its sales. The few top prices are then joined back to the sales.
+    The filter on the rank lets Spark drop all but the top sales of each task before the
+    shuffle, so the sales are read once and a large group sends few rows.
     """
     sales = staged_sales(spark, tables_dir).where(
         F.col("town").isNotNull() & F.col("flat_type").isNotNull() & F.col("resale_price").isNotNull()
     ).withColumn("year", F.year("month"))
-    keys = ["year", "town", "flat_type"]
-    counts = sales.groupBy(*keys, "resale_price").agg(F.count(F.lit(1)).alias("_n"))
-    higher = F.sum("_n").over(
-        Window.partitionBy(*keys).orderBy(F.col("resale_price").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    top = counts.select(*keys, "resale_price", (F.coalesce(higher, F.lit(0)) + 1).cast("int").alias("price_rank")).where(
-        F.col("price_rank") <= k
-    )
-    return join_lookup(sales, top, keys + ["resale_price"], "inner", materialize=True).select(
+    by_price = Window.partitionBy("year", "town", "flat_type").orderBy(F.col("resale_price").desc())
+    return sales.withColumn("price_rank", F.rank().over(by_price)).where(F.col("price_rank") <= k).select(
         "year",
         "town",
         "flat_type",

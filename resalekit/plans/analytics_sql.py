@@ -142,7 +142,7 @@ g AS (
          {round_half_away_sql(f'avg({PPSQM})', 0)} AS avg_price_per_sqm
   FROM d JOIN s ON s.month >= date_trunc('month', d.as_of) - INTERVAL 24 MONTH AND s.month <= date_trunc('month', d.as_of)
   GROUP BY 1, 2, 3)
-SELECT *, {round_half_away_sql('CASE WHEN avg_floor_area_sqm <> 0 THEN median_resale_price / avg_floor_area_sqm END', 0)} AS affordability_index
+SELECT *, {round_ratio_sql('median_resale_price', 'avg_floor_area_sqm', 0)} AS affordability_index
 FROM g
 """
 

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from resalekit.functions import normalize_key
+from resalekit.operators.joins import checked_broadcast
 from resalekit.operators.rows import duplicate_groups, multiset_excess
-from resalekit.schemas import RAW_COLUMNS, RAW_SALES_SCHEMA, SOURCE_COLUMNS, SOURCE_SCHEMA
+from resalekit.schemas import RAW_COLUMNS, RAW_SALES_SCHEMA, SOURCE_COLUMNS
 from resalekit.sources import csv_files, csv_lines, tables
 from resalekit.sources.sinks import (
     read_csv_snapshot,
@@ -59,22 +60,30 @@ def required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_lines.header_check(tables.csv_lines(spark, tables_dir))
 
 
-def landed_batch(lines: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def landed_batch(lines: DataFrame, run_ts: dt.datetime, materialize: bool = True) -> DataFrame:
     """Records of the accepted files as raw rows stamped with ``run_ts``.
 
-    Rejected files are reported by path and missing columns and load nothing; the
-    other files still load.
+    Rejected files load nothing; the other files still load. Without ``materialize``
+    nothing is written, not even a checkpoint.
     """
     headers = csv_lines.file_headers(lines)
-    for row in headers.where(~F.col("accepted")).select("file_path", "missing_columns").take(100):
-        log.warning("rejected landed file %s: missing %s", row.file_path, ", ".join(row.missing_columns))
-    recs = csv_lines.records(lines, headers, accepted_only=True)
+    recs = csv_lines.records(lines, headers, accepted_only=True, materialize=materialize)
     return recs.select(*SOURCE_COLUMNS, F.lit(run_ts).cast("timestamp").alias("ingested_at"))
 
 
+def report_rejected(lines: DataFrame, path: str) -> int:
+    """Write every rejected file with its missing columns to ``path``; returns their number."""
+    csv_lines.header_check(lines).where(~F.col("accepted")).write.mode("overwrite").parquet(path)
+    rejected = lines.sparkSession.read.parquet(path).count()
+    if rejected:
+        log.warning("%d landed files miss required columns and were not loaded; see %s", rejected, path)
+    return rejected
+
+
 def _load(
     spark: SparkSession, tables_dir: str, run_ts, warehouse: str | None, mode: str, lines: DataFrame | None = None
-) -> tuple[str, dt.datetime]:
+) -> tuple[str, DataFrame]:
+    """Snapshot the batch and write it to the raw table; returns the warehouse and the batch."""
     run_ts = as_run_ts(run_ts)
     wh = warehouse_or_new(spark, warehouse)
     lines = tables.csv_lines(spark, tables_dir) if lines is None else lines
@@ -82,12 +91,12 @@ def _load(
     # The snapshot is written first and the table is loaded from it, so the raw
     # table holds exactly the text that was snapshotted.
     snap = snapshot_path(f"{wh}/snapshots", "resale", run_ts.date())
-    write_csv_snapshot(batch.select(*SOURCE_COLUMNS), snap)
-    from_snapshot = read_csv_snapshot(spark, snap, SOURCE_SCHEMA)
-    stamped = from_snapshot.select(*SOURCE_COLUMNS, F.lit(run_ts).cast("timestamp").alias("ingested_at"))
+    report_rejected(lines, snapshot_path(f"{wh}/rejected_files", "resale", run_ts.date()))
+    write_csv_snapshot(batch.select(*RAW_COLUMNS), snap)
+    stamped = read_csv_snapshot(spark, snap, RAW_SALES_SCHEMA)
     rows = write_raw(stamped, table_location(wh, RAW_TABLE), mode)
     log.info("loaded %d rows into %s", rows, table_location(wh, RAW_TABLE))
-    return wh, run_ts
+    return wh, stamped
 
 
 def load_raw_append(
@@ -96,14 +105,9 @@ def load_raw_append(
     """Default load: append the stamped batch of accepted files to the raw table.
 
     There is no deduplication: appending the same batch again doubles every count.
-    Returns the appended batch as read back from the raw table.
+    Returns the appended batch, and only that, as read back from its snapshot.
     """
-    wh, ts = _load(spark, tables_dir, run_ts, warehouse, "append")
-    raw = spark.read.parquet(table_location(wh, RAW_TABLE))
-    day = ts.date().isoformat()
-    return raw.where((F.col("ingest_date") == F.lit(day).cast("date")) & (F.col("ingested_at") == F.lit(ts).cast("timestamp"))).select(
-        *RAW_COLUMNS
-    )
+    return _load(spark, tables_dir, run_ts, warehouse, "append")[1]
 
 
 def load_raw_backfill(
@@ -125,18 +129,14 @@ def load_csv_files(
 
     ``mode='append'`` is the default load, ``mode='overwrite'`` the full reload;
     header checks, snapshot and stamping are those of the other loads. Returns the
-    raw table as read back.
+    loaded batch.
     """
-    wh, ts = _load(spark, csv_path, run_ts, warehouse, mode, lines=csv_files.landed_lines(spark, csv_path))
-    raw = spark.read.parquet(table_location(wh, RAW_TABLE))
-    if mode == "append":
-        raw = raw.where(F.col("ingested_at") == F.lit(ts).cast("timestamp"))
-    return raw.select(*RAW_COLUMNS)
+    return _load(spark, csv_path, run_ts, warehouse, mode, lines=csv_files.landed_lines(spark, csv_path))[1]
 
 
 def load_dry_run(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | str | None = None, n: int = 5) -> DataFrame:
     """The batch's first ``n`` rows sorted by the 11 source columns (NULL first); writes nothing."""
-    batch = landed_batch(tables.csv_lines(spark, tables_dir), as_run_ts(run_ts))
+    batch = landed_batch(tables.csv_lines(spark, tables_dir), as_run_ts(run_ts), materialize=False)
     log.info("batch columns: %s", ", ".join(f"{name} {kind}" for name, kind in batch.dtypes))
     return batch.orderBy(*[F.col(c).asc_nulls_first() for c in SOURCE_COLUMNS]).limit(n)
 
@@ -179,21 +179,34 @@ def exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_new_rows(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """The latest load's records not present in earlier loads, counting repeats as a multiset.
 
-    The new records are appended to the deduplicated sales table and returned as
-    read back from it.
+    Only earlier records whose hash occurs in the latest load are grouped with it, so the
+    history isn't shuffled. The new records become the load's own partition of the
+    deduplicated sales table, which a rerun replaces, and are returned as read back.
     """
     raw = tables.raw_sales(spark, tables_dir)
     latest = raw.agg(F.max("ingested_at").alias("latest")).first()["latest"]
     if latest is None:
         return spark.createDataFrame([], RAW_SALES_SCHEMA)
     stamp = F.lit(latest).cast("timestamp")
-    new_rows = multiset_excess(raw, SOURCE_COLUMNS, F.col("ingested_at") == stamp, stamp, "ingested_at")
+    is_new = F.col("ingested_at") == stamp
+    hashed = raw.withColumn("_key", F.xxhash64(*SOURCE_COLUMNS))
+    keys = checked_broadcast(hashed.where(is_new).select("_key").distinct())
+    relevant = raw.where(is_new).unionByName(hashed.where(~is_new).join(keys, "_key", "left_semi").drop("_key"))
+    new_rows = multiset_excess(relevant, SOURCE_COLUMNS, is_new, stamp, "ingested_at")
     path = table_location(warehouse_or_new(spark, warehouse), "sales_dedup")
-    with_ingest_date(new_rows).write.mode("append").partitionBy("ingest_date").parquet(path)
+    load_us = F.unix_micros("ingested_at").alias("load_us")
+    (
+        with_ingest_date(new_rows)
+        .select("*", load_us)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("ingest_date", "load_us")
+        .parquet(path)
+    )
     back = spark.read.parquet(path)
-    return back.where(
-        (F.col("ingest_date") == utc_date(stamp)) & (F.col("ingested_at") == stamp)
-    ).select(*RAW_COLUMNS)
+    return back.where((F.col("ingest_date") == utc_date(stamp)) & (F.col("load_us") == F.unix_micros(stamp))).select(
+        *RAW_COLUMNS
+    )
 
 
 def raw_value_variants(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from resalekit.functions import percent_change, round_exact_mean, round_half_away
+from resalekit.functions import percent_change, round_exact_mean, round_half_away, round_ratio
 from resalekit.operators.joins import join_lookup
 from resalekit.operators.staging import stage_locations, stage_transactions
 from resalekit.operators.summaries import Measure, finish_groups, partial_groups, summarize
@@ -146,7 +146,7 @@ def _price_area_summary(sales: DataFrame, keys: list[str]) -> DataFrame:
 
 def affordability_index_expr():
     """Rounded median over rounded mean area, 0 places; NULL for a NULL or zero area."""
-    return round_half_away(F.try_divide(F.col("median_resale_price"), F.col("avg_floor_area_sqm")), 0)
+    return round_ratio(F.col("median_resale_price"), F.col("avg_floor_area_sqm"), 0)
 
 
 def window_start(as_of: dt.date | str | None, months: int = TRAILING_MONTHS):

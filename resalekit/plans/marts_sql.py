@@ -39,7 +39,7 @@ g AS (
   FROM s
   WHERE month >= date_trunc('month', DATE '{as_of}') - INTERVAL 24 MONTH
   GROUP BY town, flat_type)
-SELECT *, {round_half_away_sql('CASE WHEN avg_floor_area_sqm <> 0 THEN median_resale_price / avg_floor_area_sqm END', 0)}
+SELECT *, {round_ratio_sql('median_resale_price', 'avg_floor_area_sqm', 0)}
           AS affordability_index
 FROM g
 """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from resalekit.operators.staging import stage_locations as stage_locations_frame
@@ -18,13 +20,14 @@ def materialize_staging(
     """Stage both inputs once, write them under the warehouse and publish the views.
 
     Every mart and check of the run then reads typed Parquet instead of parsing
-    the raw text again. A bad month stops the job during this first write, before
-    any published table is replaced.
+    the raw text again. Each run writes to a folder of its own and the views move there
+    at the end, so a bad month stops the job while the views and tables published before
+    can still be read.
     """
-    staged_path = table_location(warehouse, "_staging/stage_transactions")
-    locations_path = table_location(warehouse, "_staging/stage_locations")
-    stage_transactions_frame(raw).write.mode("overwrite").parquet(staged_path)
-    stage_locations_frame(lookup).write.mode("overwrite").parquet(locations_path)
+    version = table_location(warehouse, f"_staging/{uuid.uuid4().hex[:12]}")
+    staged_path, locations_path = f"{version}/stage_transactions", f"{version}/stage_locations"
+    stage_transactions_frame(raw).write.parquet(staged_path)
+    stage_locations_frame(lookup).write.parquet(locations_path)
     staged = spark.read.parquet(staged_path)
     locations = spark.read.parquet(locations_path)
     staged.createOrReplaceTempView(STAGED_SALES_VIEW)

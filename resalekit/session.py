@@ -33,8 +33,9 @@ def local_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    When the session names none (a local test session), a private temporary
-    folder is created and registered as the checkpoint folder.
+    When a local session names none, a private temporary folder is created and
+    registered as the checkpoint folder. On a cluster that folder would be another one
+    on every machine, so there the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     try:
@@ -52,6 +53,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = context.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="resalekit-checkpoints-")
     context.setCheckpointDir(local)
     return local

@@ -21,7 +21,8 @@ from resalekit.schemas import SOURCE_COLUMNS
 # quoted field (doubled quotes inside, commas allowed) or unquoted text up to the
 # next comma. Every match starts with a comma, so empty fields are kept and the
 # scan is linear in the line's length.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# Possessive quantifiers keep the matcher from recursing, whatever a field's length.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 # Largest number of files whose headers are broadcast (a header row is a few
@@ -62,13 +63,16 @@ def header_check(lines: DataFrame, required: list[str] = SOURCE_COLUMNS) -> Data
     return file_headers(lines, required).drop("header")
 
 
-def records(lines: DataFrame, headers: DataFrame | None = None, accepted_only: bool = False) -> DataFrame:
+def records(
+    lines: DataFrame, headers: DataFrame | None = None, accepted_only: bool = False, materialize: bool = True
+) -> DataFrame:
     """One row per non-empty data line: file_path, line_no and the 11 source columns as text.
 
     A column absent from the file's header, a field missing from a short line or
     an empty field (quoted or not) gives NULL; extra fields are ignored. The
     per-file headers (one small row per file) are joined with a size-checked
-    broadcast; with ``accepted_only`` lines of rejected files are dropped there.
+    broadcast; with ``accepted_only`` lines of rejected files are dropped there. Unless
+    ``materialize`` is off, the headers are checkpointed first, so they are read once.
     """
     headers = file_headers(lines) if headers is None else headers
     if accepted_only:
@@ -79,7 +83,7 @@ def records(lines: DataFrame, headers: DataFrame | None = None, accepted_only: b
     )
     per_file = headers.select(F.col("file_path").alias("_header_path"), "header")
     with_header = join_lookup(
-        data, per_file, F.col("file_path") == F.col("_header_path"), "inner", max_rows=HEADER_BROADCAST_ROWS, materialize=True
+        data, per_file, F.col("file_path") == F.col("_header_path"), "inner", max_rows=HEADER_BROADCAST_ROWS, materialize=materialize
     )
     out = [F.col("file_path"), F.col("line_no")]
     for c in SOURCE_COLUMNS:

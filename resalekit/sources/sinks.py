@@ -25,11 +25,13 @@ CSV_WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 # Reading back: an unquoted empty field is NULL and a quoted one the empty string.
 # The reader's NULL marker must differ from the empty string for that, so it is
 # the NUL character, which never occurs in the text.
-CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "nullValue": "\u0000", "enforceSchema": "false"}
+# A quoted field may hold line breaks.
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "nullValue": "\u0000", "enforceSchema": "false"}
 
 
 def warehouse_or_new(spark: SparkSession, warehouse: str | None, name: str = "warehouse") -> str:

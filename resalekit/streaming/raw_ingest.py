@@ -91,12 +91,12 @@ def ingest_landed_files(
     rejected_path = f"{raw_path.rstrip('/')}_rejected_files"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.select("file_path", "line_no", "line", "_arrived_at").persist()
-        arrived = lines.agg(F.max("_arrived_at").alias("t")).first()["t"]
+        landed = batch.select("file_path", "line_no", "line", "_arrived_at").persist()
+        arrived = landed.agg(F.max("_arrived_at").alias("t")).first()["t"]
         if arrived is None:
-            lines.unpersist()
+            landed.unpersist()
             return
-        lines = lines.drop("_arrived_at")
+        lines = landed.drop("_arrived_at")
         batch_name = f"{tag}-{batch_id:010d}"
         records = landed_batch(lines, arrived)
         stamped = records.select(*RAW_COLUMNS).withColumn("ingest_date", utc_date(F.col("ingested_at")))
@@ -109,7 +109,7 @@ def ingest_landed_files(
             .partitionBy("load_batch")
             .parquet(rejected_path)
         )
-        lines.unpersist()
+        landed.unpersist()
 
     source = landed_csv_stream if landed_as == "csv" else landed_lines_stream
     query = (
