@@ -170,7 +170,7 @@ def score_documents(docs: DataFrame, max_training: int = MAX_TRAINING, trainers:
 
     drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, max_training / max(total, 1)))
     sample = docs.where(drawn).select("text").repartition(trainers)
-    fitted = [np.array(r["weights"]) for r in sample.mapInArrow(train, "weights array<double>").toLocalIterator()]
+    fitted = [np.array(r["weights"]) for r in sample.mapInArrow(train, "weights array<double>").collect()]
     shared = docs.sparkSession.sparkContext.broadcast((good, np.mean(fitted, axis=0) if fitted else np.zeros(BUCKETS)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
