@@ -148,7 +148,7 @@ def write_token_ids(
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WordCache(shared.value)
+        cache = WordCache(shared.value, max_words=500_000)
         doc_ids: list[int | None] = []
         sizes: list[int] = []
         ids: list[np.ndarray] = []
@@ -178,7 +178,7 @@ def write_token_ids(
             if batch.num_rows:
                 state["shard"] = batch["shard"][0].as_py()
             names = iter(batch["doc_id"].to_pylist())
-            for first, after in slices(batch["text"]):
+            for first, after in slices(batch["text"], 1 << 22):
                 found, ends = cache.encode(batch["text"][first:after])
                 for low, high in zip([0, *ends[:-1]], ends):
                     doc_ids.append(next(names))
