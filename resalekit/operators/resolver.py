@@ -20,11 +20,13 @@ between its calls. A 429 answer or a failed connection is retried after
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RESPONSE_SCHEMA = T.StructType(
@@ -43,6 +45,10 @@ Resolver = Callable[[str], tuple[int | None, str | None]]
 RETRY_STATUS = 429
 
 
+def _utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
+
+
 def _attempts(
     street: str,
     resolver: Resolver,
@@ -52,9 +58,12 @@ def _attempts(
     clock: Callable[[], dt.datetime],
     sleep: Callable[[float], None],
 ) -> list[tuple]:
-    rows = []
+    rows: list[tuple] = []
     for attempt in range(1, max_attempts + 1):
         requested_at = clock()
+        if rows:
+            # A clock may stand still between two quick calls; a later attempt has a later time.
+            requested_at = max(requested_at, rows[-1][2] + dt.timedelta(microseconds=1))
         try:
             status, body = resolver(street)
         except OSError:
@@ -88,7 +97,7 @@ def call_resolver(
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         resolver = make_resolver()
-        now = clock or (lambda: dt.datetime.now(dt.timezone.utc))
+        now = clock or _utc_now
         pause = sleep or time.sleep
         for batch in batches:
             rows = []
@@ -97,3 +106,34 @@ def call_resolver(
             yield pd.DataFrame(rows, columns=[f.name for f in RESPONSE_SCHEMA.fields])
 
     return keys.select("street_name").repartition(partitions, "street_name").mapInPandas(run, RESPONSE_SCHEMA)
+
+
+def replay_resolver(keys: DataFrame, recording: DataFrame, max_attempts: int = 3) -> DataFrame:
+    """Response rows for ``keys`` from recorded answers instead of a live service.
+
+    The n-th call with a street gets the recorded row with that ``street_name`` and
+    ``call_no`` n; without one no connection is made. Each key travels with its few
+    answers, so the recording is never held whole by a worker. Nothing waits.
+    """
+    answers = (
+        recording.where(F.col("call_no").between(1, max_attempts))
+        .groupBy("street_name")
+        .agg(F.collect_set(F.struct("call_no", "status_code", "body")).alias("answers"))
+    )
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for street, recorded in zip(batch["street_name"], batch["answers"]):
+                by_call = {a["call_no"]: (a["status_code"], a["body"]) for a in (recorded if recorded is not None else ())}
+                calls = itertools.count(1)
+
+                def resolver(_: str) -> tuple[int | None, str | None]:
+                    status, body = by_call.get(next(calls), (None, None))
+                    return (None, None) if status is None else (status, body)
+
+                rows.extend(_attempts(street, resolver, max_attempts, 0.0, 0.0, _utc_now, lambda _: None))
+            out = pd.DataFrame(rows, columns=RESPONSE_SCHEMA.names)
+            yield out.astype({"attempt": "int32", "status_code": "Int32"})
+
+    return keys.select("street_name").join(answers, "street_name", "left").mapInPandas(run, RESPONSE_SCHEMA)

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from resalekit.functions import round_ratio
 from resalekit.operators.geocode import classify_responses, distinct_street_keys, resolve_keys, status_counts
 from resalekit.operators.joins import join_lookup
-from resalekit.operators.resolver import call_resolver
+from resalekit.operators.resolver import call_resolver, replay_resolver
 from resalekit.plans.loading import as_run_ts
 from resalekit.plans.marts import staged_locations, staged_sales
-from resalekit.schemas import LOOKUP_COLUMNS, RAW_COLUMNS
-from resalekit.sources import tables
+from resalekit.schemas import LOOKUP_COLUMNS, RAW_COLUMNS, SOURCE_COLUMNS
+from resalekit.session import new_run_dir
+from resalekit.sources import csv_lines, tables
 from resalekit.sources.sinks import (
     merge_table,
     overwrite_table,
@@ -90,6 +91,26 @@ def geocode_with_resolver(
     return lookup
 
 
+def geocode_resolver_run(
+    spark: SparkSession, tables_dir: str, make_resolver=None, warehouse: str | None = None, **resolver_options
+) -> DataFrame:
+    """Ask the geocoder for every distinct raw street and append its answers to the response table.
+
+    Without ``make_resolver`` the recorded answers in ``geocoder_answers`` stand in for the
+    service. The answers are written once, so no later step calls again. Returns this
+    run's rows, one per attempt.
+    """
+    wh = warehouse_or_new(spark, warehouse)
+    keys = distinct_street_keys(tables.raw_sales(spark, tables_dir))
+    if make_resolver is None:
+        asked = replay_resolver(keys, tables.read_table(spark, tables_dir, "geocoder_answers"))
+    else:
+        asked = call_resolver(keys, make_resolver, **resolver_options)
+    answers = overwrite_table(spark, asked, "answers", new_run_dir(spark, "geocoder-run"))
+    answers.write.mode("append").parquet(table_location(wh, "geocode_responses"))
+    return answers
+
+
 def geocode_dry_run(
     spark: SparkSession, tables_dir: str, run_ts: dt.datetime | str | None = None, n: int = 10
 ) -> DataFrame:
@@ -226,6 +247,58 @@ def enrich_sales_csv(
     return read_csv_snapshot(spark, path, enriched.schema)
 
 
+def enrich_landed_files(
+    spark: SparkSession,
+    tables_dir: str,
+    files: list[str] | None = None,
+    output: str | None = None,
+    run_ts: dt.datetime | str | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Attach coordinates to the records of landed CSV files and write the files enriched.
+
+    ``files`` are the paths to take, all by default. Each gets a folder below ``output``
+    (a dated one by default) with its own columns in their order, then the coordinates; the
+    parts of a large file follow each other by name. Only the column ``street_name`` is
+    needed; files without it give no rows and are listed in the table
+    ``files_without_street``. The lookup table is overwritten, failures included.
+    """
+    ts = as_run_ts(run_ts)
+    wh = warehouse_or_new(spark, warehouse)
+    lines = tables.csv_lines(spark, tables_dir)
+    if files is not None:
+        lines = lines.where(F.col("file_path").isin(files))
+    headers = csv_lines.file_headers(lines, ["street_name"])
+    skipped = overwrite_table(spark, headers.where(~F.col("accepted")).select("file_path"), "files_without_street", wh)
+    records = csv_lines.records(lines, headers, accepted_only=True, own_fields=True)
+    streets = resolve_keys(distinct_street_keys(records), tables.geocode_responses(spark, tables_dir), ts)
+    lookup = overwrite_table(spark, streets, LOOKUP_TABLE, wh)
+    points = lookup.select(F.col("street_name").alias("_key"), "latitude", "longitude")
+    joined = join_lookup(records, points, F.col("street_name") == F.col("_key"), "left").drop("_key")
+    enriched = overwrite_table(spark, joined, "enriched_records", wh)
+
+    place = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("latitude", "longitude")]
+    body = enriched.select("file_path", "line_no", F.concat_ws(",", "own_fields", *place).alias("line"))
+    first = lines.where("line_no = 1").join(headers.where("accepted").select("file_path"), "file_path", "left_semi")
+    first = first.select("file_path", F.col("line_no"), F.concat("line", F.lit(",latitude,longitude")).alias("line"))
+    (
+        first.unionByName(body)
+        .repartitionByRange("file_path", "line_no")
+        .sortWithinPartitions("file_path", "line_no")
+        .select(F.col("file_path").alias("file"), "line")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("file")
+        .text(output or snapshot_path(f"{wh}/snapshots", "enriched_files", ts.date()))
+    )
+    log.info(
+        "%d files without street_name; %d rows without coordinates",
+        skipped.count(),
+        enriched.where("latitude is null").count(),
+    )
+    return enriched.select("file_path", "line_no", *SOURCE_COLUMNS, "latitude", "longitude")
+
+
 def geocode_retry_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct responses and streets per attempt number and HTTP status."""
     return (

@@ -20,6 +20,7 @@ from resalekit.operators.rows import duplicate_groups, multiset_excess
 from resalekit.schemas import RAW_COLUMNS, RAW_SALES_SCHEMA, SOURCE_COLUMNS
 from resalekit.sources import csv_files, csv_lines, tables
 from resalekit.sources.sinks import (
+    CSV_WRITE_OPTIONS,
     read_csv_snapshot,
     read_raw,
     snapshot_path,
@@ -141,6 +142,31 @@ def load_dry_run(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | str
     return batch.orderBy(*[F.col(c).asc_nulls_first() for c in SOURCE_COLUMNS]).limit(n)
 
 
+def snapshot_and_restore(
+    spark: SparkSession, tables_dir: str, archive: str | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Archive every load as a CSV snapshot below ``archive`` and rebuild the raw table from there.
+
+    A load's folder is named by its time, to the microsecond, so two loads of a day both
+    stay, and a rerun replaces the same folders and no others.
+    """
+    wh = warehouse_or_new(spark, warehouse)
+    archive = archive or table_location(wh, "archive")
+    load = F.date_format(F.col("ingested_at").cast("timestamp_ntz"), "yyyy-MM-dd'T'HHmmss.SSSSSS")
+    (
+        tables.raw_sales(spark, tables_dir)
+        .withColumn("load", load)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .options(**CSV_WRITE_OPTIONS)
+        .partitionBy("load")
+        .csv(archive)
+    )
+    rows = read_csv_snapshot(spark, archive, RAW_SALES_SCHEMA)
+    write_raw(rows, table_location(wh, RAW_TABLE), "overwrite")
+    return read_raw(spark, table_location(wh, RAW_TABLE))
+
+
 # Profiling the raw table ---------------------------------------------------------------
 
 

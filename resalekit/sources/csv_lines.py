@@ -64,7 +64,11 @@ def header_check(lines: DataFrame, required: list[str] = SOURCE_COLUMNS) -> Data
 
 
 def records(
-    lines: DataFrame, headers: DataFrame | None = None, accepted_only: bool = False, materialize: bool = True
+    lines: DataFrame,
+    headers: DataFrame | None = None,
+    accepted_only: bool = False,
+    materialize: bool = True,
+    own_fields: bool = False,
 ) -> DataFrame:
     """One row per non-empty data line: file_path, line_no and the 11 source columns as text.
 
@@ -73,6 +77,7 @@ def records(
     per-file headers (one small row per file) are joined with a size-checked
     broadcast; with ``accepted_only`` lines of rejected files are dropped there. Unless
     ``materialize`` is off, the headers are checkpointed first, so they are read once.
+    With ``own_fields`` a last column has the fields of the file's own columns, as written.
     """
     headers = file_headers(lines) if headers is None else headers
     if accepted_only:
@@ -90,4 +95,9 @@ def records(
         pos = F.array_position(F.col("header"), F.lit(c))
         field = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos.cast("int")))
         out.append(unquote(field).alias(c))
+    if own_fields:
+        field = F.transform(
+            F.sequence(F.lit(1), F.size("header")), lambda i: F.coalesce(F.try_element_at(F.col("_fields"), i), F.lit(""))
+        )
+        out.append(field.alias("own_fields"))
     return with_header.select(*out)
