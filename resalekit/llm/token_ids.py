@@ -252,9 +252,9 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WordCache(shared.value)
+        cache = WordCache(shared.value, max_words=500_000)
         for batch in batches:
-            for low, high in slices(batch["text"]):
+            for low, high in slices(batch["text"], 1 << 22):
                 sizes = np.diff(cache.encode(batch["text"][low:high])[1], prepend=0)
                 yield pa.RecordBatch.from_arrays([batch["doc_id"][low:high], pa.array(sizes)], ["doc_id", "n_tokens"])
 
