@@ -96,11 +96,12 @@ def measure(texts: pa.Array) -> pd.DataFrame:
 def text_measures(text: Column) -> Column:
     """A struct of ``MEASURES`` for a text column."""
 
-    @F.pandas_udf(MEASURES)
-    def run(batch: pd.Series) -> pd.DataFrame:
-        texts = pa.array(batch, type=pa.large_string(), from_pandas=True)
-        parts = [measure(texts[low:high]) for low, high in slices(texts)]
-        return pd.concat(parts, ignore_index=True) if parts else measure(texts)
+    @F.arrow_udf(MEASURES)
+    def run(texts: pa.Array) -> pa.Array:
+        # Small slices: a text's bytes need several times their size in arrays.
+        parts = [measure(texts[low:high]) for low, high in slices(texts, 1 << 18)]
+        measures = pd.concat(parts, ignore_index=True) if parts else measure(texts)
+        return pa.Table.from_pandas(measures, preserve_index=False).to_struct_array().combine_chunks()
 
     return run(text)
 

@@ -86,8 +86,8 @@ class WordCache:
         self.starts = np.concatenate([self.starts, used + cuts])
         self.codes.update(zip(order, range(len(self.codes), len(self.codes) + len(order))))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and where each text's ids end."""
+    def _split(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The words of all texts in a row, as places in the cache, and where each text's words end."""
         whole = texts.cast(pa.large_string()).fill_null("")
         # A character that no text has marks the cuts.
         mark = next(c for c in map(chr, range(0xD800)) if not pc.any(pc.match_substring(whole, c)).as_py())
@@ -102,8 +102,18 @@ class WordCache:
         if new:
             self._learn(new)
         codes = np.fromiter(map(self.codes.__getitem__, known), np.int64, len(known))[words.indices.to_numpy()]
+        return codes, parts.offsets.to_numpy()[1:]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's ids end."""
+        codes, ends = self._split(texts)
         starts, sizes = self.starts[codes], self.starts[codes + 1] - self.starts[codes]
-        return take_runs(self.ids, starts, sizes), np.append(0, np.cumsum(sizes))[parts.offsets.to_numpy()[1:]]
+        return take_runs(self.ids, starts, sizes), np.append(0, np.cumsum(sizes))[ends]
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of ids of each text."""
+        codes, ends = self._split(texts)
+        return np.diff(np.append(0, np.cumsum(np.diff(self.starts)[codes]))[ends], prepend=0)
 
 
 def to_planes(ids: np.ndarray, bits: bool = False, level: int = 3) -> tuple[bytes, list[int]]:
@@ -252,10 +262,10 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WordCache(shared.value, max_words=500_000)
+        cache = WordCache(shared.value)
         for batch in batches:
-            for low, high in slices(batch["text"], 1 << 22):
-                sizes = np.diff(cache.encode(batch["text"][low:high])[1], prepend=0)
+            for low, high in slices(batch["text"], 1 << 21):
+                sizes = cache.count(batch["text"][low:high])
                 yield pa.RecordBatch.from_arrays([batch["doc_id"][low:high], pa.array(sizes)], ["doc_id", "n_tokens"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(count, "doc_id long, n_tokens long")
