@@ -55,20 +55,27 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 
 
 def resolve_keys(keys: DataFrame, responses: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Lookup rows for distinct street keys from the classified responses.
+    """Lookup rows for distinct street keys from the geocoder's responses."""
+    return attach_answers(keys, deciding_answers(responses), run_ts)
 
-    Per key, the lowest attempt (1 to 3) answered with HTTP 200 decides the status
-    and coordinates; a key with no such attempt gets ERROR. ``geocoded_at`` is
-    ``run_ts`` on every row.
-    """
+
+def deciding_answers(responses: DataFrame) -> DataFrame:
+    """Per street, the lowest attempt (1 to 3) answered with HTTP 200: its status and coordinates."""
     classified = classify_responses(responses).where(
         F.col("attempt").between(1, MAX_ATTEMPTS) & (F.col("status_code") == HTTP_OK)
     )
-    decided = classified.groupBy("street_name").agg(
+    return classified.groupBy("street_name").agg(
         F.min_by(
             F.struct("geocode_status", "latitude", "longitude"), F.struct("attempt", "requested_at")
         ).alias("_d")
     )
+
+
+def attach_answers(keys: DataFrame, decided: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Lookup rows for distinct street keys; a key without a deciding answer gets ERROR.
+
+    ``geocoded_at`` is ``run_ts`` on every row.
+    """
     joined = join_lookup(keys.select("street_name"), decided, ["street_name"], "left")
     return joined.select(
         "street_name",

@@ -23,6 +23,7 @@ from resalekit.schemas import LOOKUP_COLUMNS, RAW_COLUMNS, SOURCE_COLUMNS
 from resalekit.session import new_run_dir
 from resalekit.sources import csv_lines, tables
 from resalekit.sources.sinks import (
+    finish_merge,
     merge_table,
     overwrite_table,
     read_csv_snapshot,
@@ -142,6 +143,7 @@ def unmatched_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _lookup_path(spark: SparkSession, tables_dir: str, lookup_path: str | None) -> str:
     """The lookup table to change; without one, a new table started from the folder's lookup."""
     if lookup_path:
+        finish_merge(spark, lookup_path)
         return lookup_path
     path = table_location(warehouse_or_new(spark, None), LOOKUP_TABLE)
     tables.street_lookup(spark, tables_dir).write.mode("overwrite").parquet(path)

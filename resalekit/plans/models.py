@@ -7,9 +7,9 @@ solver makes one pass of aggregated statistics over the training rows. The
 baseline it must beat predicts area times the training lower-median price per m2
 of the town and flat type.
 
-``median_price_forecast`` fits a least-squares trend to the log of each group's
-latest quarterly medians from sums computed by one aggregation, then projects it
-forward; no group's series leaves Spark.
+``median_price_forecast`` fits a price level for each group and one trend for all to
+the log of the latest quarterly medians, from sums computed by one aggregation, then
+projects them forward; no group's series leaves Spark.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from resalekit.functions import round_half_away
 from resalekit.operators.joins import join_lookup
 from resalekit.operators.summaries import summarize
 from resalekit.plans.marts import quarterly_trends_frame, staged_sales
+from resalekit.session import shared_dir
 from resalekit.sources.sinks import table_location, warehouse_or_new
 
 log = logging.getLogger(__name__)
@@ -163,50 +164,52 @@ def load_price_model(path: str) -> PipelineModel:
 def median_price_forecast(
     spark: SparkSession, tables_dir: str, history: int = 8, horizon: int = 4
 ) -> DataFrame:
-    """Next ``horizon`` quarterly medians per town and flat type from a log-linear trend.
+    """The medians of the ``horizon`` quarters after the latest one, per town and flat type."""
+    return forecast_medians(quarterly_trends_frame(staged_sales(spark, tables_dir)), history, horizon)
 
-    The trend is fitted to each group's last ``history`` quarters that have a
-    median; x is the quarter's index in calendar quarters. Groups with one such
-    quarter get a flat forecast. Columns: town, flat_type, quarter (forecast
-    quarter), horizon (quarters after the group's last observed quarter),
-    forecast_median (0 decimals), last_quarter, last_median, fitted_quarters.
+
+def forecast_medians(trends: DataFrame, history: int = 8, horizon: int = 4) -> DataFrame:
+    """Forecast quarterly medians from a table of quarterly trends.
+
+    Each group has its own price level, and all groups share one trend: few groups have
+    enough sales for a trend of their own. Both are fitted to the logarithms of each
+    group's last ``history`` medians, weighted by their sales. Columns: town, flat_type,
+    quarter, horizon (quarters after the latest quarter of all groups), forecast_median
+    (0 decimals), last_quarter and last_median of the group, fitted_quarters.
     """
-    q = quarterly_trends_frame(staged_sales(spark, tables_dir)).where(
-        F.col("median_resale_price").isNotNull() & (F.col("median_resale_price") > 0)
-    )
     recent_first = Window.partitionBy("town", "flat_type").orderBy(F.col("quarter").desc())
-    x = (F.year("quarter") * 4 + (F.month("quarter") - 1) / 3).cast("double")
-    recent = q.select(
-        "town",
-        "flat_type",
-        "quarter",
-        "median_resale_price",
-        x.alias("x"),
-        F.log("median_resale_price").alias("y"),
-        F.row_number().over(recent_first).alias("_age"),
-    ).where(F.col("_age") <= history)
-    fit = recent.groupBy("town", "flat_type").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("x").alias("sx"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.max_by("quarter", "x").alias("last_quarter"),
-        F.max_by("median_resale_price", "x").alias("last_median"),
-        F.max("x").alias("last_x"),
+    x = (F.year("quarter") - 2000) * 4 + F.quarter("quarter") - 1
+    recent = (
+        trends.where("median_resale_price > 0 and quarter is not null")
+        .withColumns({"x": x.cast("double"), "y": F.log("median_resale_price"), "w": F.col("transaction_count").cast("double")})
+        .withColumn("age", F.row_number().over(recent_first))
+        .where(F.col("age") <= history)
+    )
+    groups = recent.groupBy("town", "flat_type").agg(
+        F.count(F.lit(1)).alias("fitted_quarters"),
+        F.max("quarter").alias("last_quarter"),
+        F.max_by("median_resale_price", "quarter").alias("last_median"),
+        F.sum("w").alias("w"),
+        F.expr("sum(w * x) / sum(w)").alias("x"),
+        F.expr("sum(w * y) / sum(w)").alias("y"),
+        F.expr("sum(w * x * x)").alias("xx"),
+        F.expr("sum(w * x * y)").alias("xy"),
     )
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when((F.col("n") > 1) & (denom != 0), (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(0.0)
-    intercept = (F.col("sy") - slope * F.col("sx")) / F.col("n")
-    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")
-    projected = fit.select("*", slope.alias("_b"), intercept.alias("_a"), steps)
-    return projected.select(
+    # One row per town and flat type, used for the common trend and for the forecasts.
+    shared_dir(trends.sparkSession)
+    groups = groups.checkpoint()
+    common = groups.agg(
+        F.expr("try_divide(sum(xy - w * x * y), sum(xx - w * x * x))").alias("slope"), F.max("last_quarter").alias("latest")
+    ).first()
+    slope, latest = common["slope"] or 0.0, F.lit(common["latest"]).cast("date")
+    ahead = (F.year(latest) - 2000) * 4 + F.quarter(latest) - 1 + F.col("horizon") - F.col("x")
+    return groups.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).select(
         "town",
         "flat_type",
-        F.add_months("last_quarter", F.col("horizon") * 3).alias("quarter"),
-        F.col("horizon").cast("int").alias("horizon"),
-        round_half_away(F.exp(F.col("_a") + F.col("_b") * (F.col("last_x") + F.col("horizon"))), 0).alias("forecast_median"),
+        F.add_months(latest, F.col("horizon") * 3).alias("quarter"),
+        "horizon",
+        round_half_away(F.exp(F.col("y") + slope * ahead), 0).alias("forecast_median"),
         "last_quarter",
         "last_median",
-        F.col("n").alias("fitted_quarters"),
+        "fitted_quarters",
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from resalekit.schemas import RAW_COLUMNS
-from resalekit.session import new_run_dir, shared_dir
+from resalekit.session import new_run_dir
 
 log = logging.getLogger(__name__)
 
@@ -55,16 +55,36 @@ def overwrite_table(spark: SparkSession, df: DataFrame, name: str, warehouse: st
 def merge_table(spark: SparkSession, merged: DataFrame, path: str) -> DataFrame:
     """Overwrite a table with a DataFrame computed from that same table.
 
-    The merged rows are first checkpointed to the shared checkpoint folder, so the
-    overwrite no longer reads the files it deletes and a lost executor recovers
-    from the checkpoint.
+    The merged rows are written beside the table first, so the overwrite no longer reads
+    the files it deletes. If it is interrupted, ``finish_merge`` completes it from there.
     """
-    shared_dir(spark)
-    stable = merged.checkpoint(eager=True)
-    stable.write.mode("overwrite").parquet(path)
+    pending = _pending_merge(path)
+    merged.write.mode("overwrite").parquet(pending)
+    _move_rows(spark, pending, path)
     return spark.read.parquet(path)
 
 
+def finish_merge(spark: SparkSession, path: str) -> None:
+    """Complete a merge into the table at ``path`` that stopped while the table was overwritten."""
+    pending = _pending_merge(path)
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{pending}/_SUCCESS")
+    whole = marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+    if whole and not spark.read.parquet(pending).isEmpty():
+        log.warning("completing an interrupted merge into %s", path)
+        _move_rows(spark, pending, path)
+
+
+def _pending_merge(path: str) -> str:
+    return f"{path.rstrip('/')}_merge"
+
+
+def _move_rows(spark: SparkSession, source: str, target: str) -> None:
+    """Overwrite the table ``target`` with the rows of ``source``, then leave ``source`` empty."""
+    rows = spark.read.parquet(source)
+    rows.write.mode("overwrite").parquet(target)
+    spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(source)
+
+
 def utc_date(ts_col) -> F.Column:
     """UTC calendar date of a timestamp, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts_col) / F.lit(86_400_000_000)).cast("int"))

@@ -1,10 +1,9 @@
 """Geocode each new raw street string once, as sales stream in.
 
-Each micro-batch takes the batch's distinct raw streets, drops those the static
-lookup holds and those earlier batches already resolved, resolves the rest from
-the geocoder's responses and writes them under a partition named after the
-batch. A replayed batch excludes only earlier batches, rewrites its own
-partition, and so never resolves or appends a key twice.
+Each micro-batch takes the batch's distinct raw streets, drops those the lookup table
+holds, resolves the rest from the geocoder's responses and appends them to the lookup.
+A replayed batch finds what it appended before in the lookup, so no key is resolved or
+appended twice.
 """
 
 from __future__ import annotations
@@ -13,54 +12,30 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from resalekit.operators.geocode import distinct_street_keys, resolve_keys
+from resalekit.operators.geocode import attach_answers, deciding_answers, distinct_street_keys
 from resalekit.operators.joins import join_lookup
-from resalekit.schemas import LOOKUP_COLUMNS, LOOKUP_SCHEMA
 from resalekit.streaming import run_until_caught_up
 from resalekit.streaming.monthly_summary import raw_loads_stream
 
 
-ADDITIONS_SCHEMA = T.StructType(LOOKUP_SCHEMA.fields + [T.StructField("stream_batch", T.LongType(), True)])
-
-
-def _earlier_additions(spark: SparkSession, additions_path: str, batch_id: int) -> DataFrame:
-    return (
-        spark.read.schema(ADDITIONS_SCHEMA)
-        .parquet(additions_path)
-        .where(F.col("stream_batch") < batch_id)
-        .select("street_name")
-    )
-
-
 def geocode_new_streets_stream(
     spark: SparkSession,
     loads_dir: str,
-    lookup: DataFrame,
     responses: DataFrame,
-    additions_path: str,
+    lookup_path: str,
     checkpoint_dir: str,
     files_per_batch: int = 1,
 ) -> None:
-    """Resolve and append every new street key seen in the loads landed so far, then return."""
-    known_static = lookup.select("street_name").where(F.col("street_name").isNotNull())
-    # The additions table exists from the start, empty, so every batch can read it.
-    spark.createDataFrame([], ADDITIONS_SCHEMA).write.mode("append").parquet(additions_path)
+    """Append every new street key seen in the loads landed so far to the lookup table, then return."""
+    # The responses are read and classified once, not in every batch.
+    answers = deciding_answers(responses).persist()
 
     def resolve(batch: DataFrame, batch_id: int) -> None:
-        keys = distinct_street_keys(batch)
-        earlier = _earlier_additions(spark, additions_path, batch_id)
-        known = known_static.unionByName(earlier).select(F.col("street_name").alias("_known")).distinct()
-        new_keys = join_lookup(keys, known, F.col("street_name") == F.col("_known"), "left_anti")
-        resolved = resolve_keys(new_keys, responses, dt.datetime.now(dt.timezone.utc))
-        (
-            resolved.withColumn("stream_batch", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("stream_batch")
-            .parquet(additions_path)
-        )
+        known = spark.read.parquet(lookup_path).select(F.col("street_name").alias("_known"))
+        new_keys = join_lookup(distinct_street_keys(batch), known, F.col("street_name") == F.col("_known"), "left_anti")
+        resolved = attach_answers(new_keys, answers, dt.datetime.now(dt.timezone.utc))
+        resolved.write.mode("append").parquet(lookup_path)
 
     query = (
         raw_loads_stream(spark, loads_dir, files_per_batch)
@@ -69,8 +44,7 @@ def geocode_new_streets_stream(
         .trigger(availableNow=True)
         .start()
     )
-    run_until_caught_up(query)
-
-
-def read_additions(spark: SparkSession, additions_path: str) -> DataFrame:
-    return spark.read.schema(ADDITIONS_SCHEMA).parquet(additions_path).select(*LOOKUP_COLUMNS)
+    try:
+        run_until_caught_up(query)
+    finally:
+        answers.unpersist()

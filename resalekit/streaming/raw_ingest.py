@@ -5,12 +5,13 @@ line_no, line), each landed file arriving whole in one Parquet file. A micro-bat
 therefore holds whole files, so headers and records of a file are always
 processed together. Each batch is parsed by header name with the batch loader,
 rejected files are reported and recorded, and the records are written with
-``ingested_at`` set to the arrival time of the batch's newest file (stable when a
-batch is replayed).
+``ingested_at`` set to the time of the append. That time is recorded once for each
+batch, so a replayed batch replaces its own rows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,16 +33,16 @@ LINE_SCHEMA = T.StructType(
         T.StructField("line", T.StringType(), True),
     ]
 )
+APPEND_TIMES = "load_batch string, appended_at timestamp"
 
 
 def landed_lines_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Lines of the files landing in ``landing_dir``, with each file's arrival time."""
+    """Lines of the files landing in ``landing_dir``."""
     return (
         spark.readStream.schema(LINE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
-        .select("*", F.col("_metadata.file_modification_time").alias("_arrived_at"))
     )
 
 
@@ -51,25 +52,26 @@ def landed_csv_stream(spark: SparkSession, landing_dir: str, files_per_batch: in
         spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
         .text(landing_dir, wholetext=True)
-        .select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("_arrived_at"),
-            "value",
-        )
+        .select(F.col("_metadata.file_path").alias("file_path"), "value")
     )
-    numbered = files.select(
-        "file_path", "_arrived_at", F.posexplode(F.split(F.col("value"), "\r?\n", -1)).alias("_pos", "line")
-    )
-    return numbered.select("file_path", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line", "_arrived_at")
+    numbered = files.select("file_path", F.posexplode(F.split(F.col("value"), "\r?\n", -1)).alias("_pos", "line"))
+    return numbered.select("file_path", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
-def _write_partitioned(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ingest_date", "load_batch")
-        .parquet(path)
-    )
+def append_time(spark: SparkSession, path: str, batch_name: str) -> dt.datetime:
+    """The batch's append time: now when first asked, the recorded time ever after."""
+    recorded = spark.read.schema(APPEND_TIMES).parquet(path).where(F.col("load_batch") == batch_name)
+    row = recorded.agg(F.min("appended_at").alias("at")).first()
+    if row["at"] is not None:
+        return row["at"]
+    now = dt.datetime.now(dt.timezone.utc)
+    one = spark.range(1).select(F.lit(batch_name).alias("load_batch"), F.lit(now).cast("timestamp").alias("appended_at"))
+    one.write.mode("append").parquet(path)
+    return now
+
+
+def _overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
 
 
 def ingest_landed_files(
@@ -89,27 +91,20 @@ def ingest_landed_files(
     """
     tag = stream_tag(checkpoint_dir)
     rejected_path = f"{raw_path.rstrip('/')}_rejected_files"
+    times_path = f"{raw_path.rstrip('/')}_append_times"
+    # The table of append times exists from the start, so every batch can read it.
+    spark.createDataFrame([], APPEND_TIMES).write.mode("append").parquet(times_path)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        landed = batch.select("file_path", "line_no", "line", "_arrived_at").persist()
-        arrived = landed.agg(F.max("_arrived_at").alias("t")).first()["t"]
-        if arrived is None:
-            landed.unpersist()
-            return
-        lines = landed.drop("_arrived_at")
-        batch_name = f"{tag}-{batch_id:010d}"
-        records = landed_batch(lines, arrived)
-        stamped = records.select(*RAW_COLUMNS).withColumn("ingest_date", utc_date(F.col("ingested_at")))
-        _write_partitioned(stamped.withColumn("load_batch", F.lit(batch_name)), raw_path)
-        rejected = csv_lines.header_check(lines).where(~F.col("accepted"))
-        (
-            rejected.withColumn("load_batch", F.lit(batch_name))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_batch")
-            .parquet(rejected_path)
-        )
-        landed.unpersist()
+        lines = batch.select("file_path", "line_no", "line").persist()
+        if not lines.isEmpty():
+            name = f"{tag}-{batch_id:010d}"
+            records = landed_batch(lines, append_time(spark, times_path, name))
+            stamped = records.select(*RAW_COLUMNS).withColumn("ingest_date", utc_date(F.col("ingested_at")))
+            _overwrite_partitions(stamped.withColumn("load_batch", F.lit(name)), raw_path, "ingest_date", "load_batch")
+            rejected = csv_lines.header_check(lines).where(~F.col("accepted"))
+            _overwrite_partitions(rejected.withColumn("load_batch", F.lit(name)), rejected_path, "load_batch")
+        lines.unpersist()
 
     source = landed_csv_stream if landed_as == "csv" else landed_lines_stream
     query = (

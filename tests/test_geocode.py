@@ -8,10 +8,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 
 from resalekit.operators.geocode import classify_responses, resolve_keys
 from resalekit.plans import geocoding
 from resalekit.schemas import LOOKUP_SCHEMA, RAW_SALES_SCHEMA
+from resalekit.sources import sinks
 
 T0 = dt.datetime(2026, 12, 7, 3, tzinfo=dt.timezone.utc)
 RESPONSES_SCHEMA = "street_name string, attempt int, requested_at timestamp, status_code int, body string"
@@ -85,6 +87,25 @@ def test_new_streets_only_and_upsert(spark, scratch):
     assert again == merged
 
 
+def test_an_interrupted_merge_keeps_every_old_row(spark, scratch, monkeypatch):
+    old = [("A ST", 9.0, 9.0, "OK", T0), ("Q ST", 1.0, 2.0, "OK", T0)]
+    folder = tables(spark, scratch, ["A ST", "B ST"], old)
+    lookup_path = os.path.join(scratch, "lookup")
+    spark.createDataFrame(old, LOOKUP_SCHEMA).write.parquet(lookup_path)
+
+    def stop_halfway(spark, source, target):
+        spark.createDataFrame([], LOOKUP_SCHEMA).write.mode("overwrite").parquet(target)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(sinks, "_move_rows", stop_halfway)
+        with pytest.raises(RuntimeError):
+            geocoding.lookup_upsert(spark, folder, T0, lookup_path=lookup_path)
+    assert spark.read.parquet(lookup_path).count() == 0
+    merged = geocoding.lookup_upsert(spark, folder, T0, lookup_path=lookup_path)
+    assert sorted(r.street_name for r in merged.collect()) == ["A ST", "B ST", "Q ST"]
+
+
 def test_enrichment_keeps_every_sale_and_matches_exact_text(spark, scratch):
     old = [("A ST", 9.0, 9.0, "OK", T0)]
     folder = tables(spark, scratch, ["A ST", "a st", "B ST", None, "A ST"], old)

@@ -29,8 +29,14 @@ def test_model_beats_baseline_and_is_deterministic(spark, sf01, scratch):
     assert os.path.isdir(os.path.join(scratch, "wh", "resale_price_model"))
 
 
-def test_forecast_rows_follow_each_groups_last_quarter(spark, sf001):
-    rows = models.median_price_forecast(spark, sf001).collect()
-    assert rows
-    for r in rows:
-        assert 1 <= r.horizon <= 4 and r.forecast_median > 0 and r.quarter > r.last_quarter
+def test_forecast_beats_repeating_the_last_median_on_held_out_quarters(spark, sf01):
+    trends = marts.quarterly_trends_frame(marts.staged_sales(spark, sf01)).where("median_resale_price > 0").cache()
+    quarters = sorted(r.quarter for r in trends.select("quarter").distinct().collect() if r.quarter)
+    held_out = quarters[-4:]
+    rows = models.forecast_medians(trends.where(F.col("quarter") < held_out[0])).collect()
+    assert min(r.quarter for r in rows) > quarters[-5] and all(1 <= r.horizon <= 4 for r in rows)
+    true = {(r.town, r.flat_type, r.quarter): r.median_resale_price for r in trends.collect() if r.quarter in held_out}
+    pairs = [(true[k], r) for r in rows if (k := (r.town, r.flat_type, r.quarter)) in true]
+    errors = [sorted(abs(getattr(r, c) / t - 1) for t, r in pairs) for c in ("forecast_median", "last_median")]
+    (ours, last), n = errors, len(pairs)
+    assert n > 100 and ours[n // 2] < last[n // 2] and sum(ours) < sum(last), [(e[n // 2], sum(e) / n) for e in errors]
