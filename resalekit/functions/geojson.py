@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from resalekit.functions.parse import safe_double
 
+ANSWERS = "array<struct<results: array<struct<LATITUDE: string, LONGITUDE: string>>>>"
+
 
 def first_candidate(body: Column) -> dict[str, Column]:
     """Expressions over a response body: is it an object, how many results, first coordinates.
@@ -22,7 +24,9 @@ def first_candidate(body: Column) -> dict[str, Column]:
     """
     # The parser stops after the first value; as the only element of an array, a body
     # with anything after its object is not accepted.
-    v = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    text = F.concat(F.lit("["), body, F.lit("]"))
+    # It also refuses an object that repeats a key; read by its known members, the last one counts.
+    v = F.coalesce(F.try_parse_json(text), F.try_parse_json(F.to_json(F.from_json(text, ANSWERS))))
     alone = F.array_size(F.try_variant_get(v, "$", "array<variant>")) == 1
     is_object = F.coalesce(alone & F.try_variant_get(v, "$[0]", "map<string,variant>").isNotNull(), F.lit(False))
     results = F.try_variant_get(v, "$[0].results", "array<variant>")

@@ -33,6 +33,8 @@ CASES = [
     resp("G ST", 1, 429, '{"error":"Too many requests"}'),
     resp("G ST", 2, 200, '{"results":[{"LATITUDE":1.5,"LONGITUDE":103.5}]}'),
     resp("H ST", 1, 500, "oops"),
+    resp("I ST", 1, 200, '{"found":2,"found":1,"results":[{"LATITUDE":"1.25","LATITUDE":"1.4","LONGITUDE":"103.9"}]}'),
+    resp("J ST", 1, 200, '{"found":2,"found":1} x'),
 ]
 
 
@@ -49,6 +51,8 @@ def test_classification_of_each_kind_of_answer(spark):
     assert got[("G ST", 1)] == ("ERROR", None, None)
     assert got[("G ST", 2)] == ("OK", 1.5, 103.5)
     assert got[("H ST", 1)] == ("ERROR", None, None)
+    assert got[("I ST", 1)] == ("OK", 1.4, 103.9)
+    assert got[("J ST", 1)] == ("ERROR", None, None)
 
 
 def test_resolution_takes_lowest_200_attempt_and_errors_otherwise(spark):
