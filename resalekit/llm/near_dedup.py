@@ -8,15 +8,20 @@ shingles reaches a threshold. The work grows with the documents, not with their
 2. The forest sorts the classes in several orders, one per tree, each by another part
    of the signature. Neighbours that share a long enough prefix lie in one region, and
    overlapping regions of all trees join into clusters.
-3. Sets are compared inside a cluster. A cluster that is too large for one task is cut
-   by the forest again: each tree's regions get deeper, by one part of the signature
-   after another, only where they are too full. What is too full at the greatest depth
-   is compared in blocks, all of which hold the region's first member.
-4. Linked classes join into components.
+3. Sets are compared inside a cluster. A cluster that is too large for one task is first
+   searched in part, to link the bulk of large groups at little cost: each tree's regions
+   get deeper, by one part of the signature after another, only where they are too full.
+   What is too full at the greatest depth is compared in blocks, all of which hold the
+   region's first member.
+4. The rest of such a cluster follows without loss. Two sets that are alike share one of
+   their rarest shingles, so sets that share none part ways, and what still hangs together
+   is compared block by block. Only pairs that step 3 has already joined are left out.
+5. Linked classes join into components.
 
 Sets are only compared as a whole, so no false link remains. A link is missed only if
-no tree brings its two documents together: at a similarity of 0.85 and the default
-forest of 16 trees with prefixes of 4, that is a chance of about 7 in a million.
+no tree brings its two documents together in step 2, whatever the size of their cluster:
+at a similarity of 0.85 and the default forest of 16 trees with prefixes of 4, that is a
+chance of about 7 in a million.
 """
 
 from __future__ import annotations
@@ -40,6 +45,8 @@ SIGNATURE = TREES * MIN_DEPTH
 DEPTHS = (4, 6, 8, 12, 16)
 # Shingles that one task compares at a time, 8 bytes each; a longer text stands alone.
 MAX_SHINGLES = 1_000_000
+# Shingles are counted by the first bits of their hashes, to tell rare from common ones.
+COUNT_BITS = 20
 
 _FACTORS = mix64(np.arange(1, SIGNATURE + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -127,12 +134,19 @@ def _loose_links(classes: DataFrame) -> DataFrame:
     return links.where("region is null").select("a", "b").unionByName(joined).where("a <> b")
 
 
-def _regions(classes: DataFrame, max_shingles: int) -> DataFrame:
-    """``node`` and ``region``: which classes have to be compared with each other."""
+def _clusters(classes: DataFrame) -> DataFrame:
+    """``classes`` that share a region with others, with ``cluster`` and its ``weight`` in shingles."""
     clusters = connected_components(_loose_links(classes)).withColumnRenamed("component", "cluster")
     members = classes.join(clusters, "node")
     weights = members.groupBy("cluster").agg(F.sum("n_shingles").alias("weight"))
-    members = members.join(weights, "cluster")
+    return members.join(weights, "cluster")
+
+
+def _regions(members: DataFrame, max_shingles: int) -> DataFrame:
+    """``node`` and ``region``: which classes are compared with each other first.
+
+    This is all of a cluster that fits one task, and a part of the pairs of a larger one.
+    """
     small = members.where(F.col("weight") <= max_shingles).select("node", F.xxhash64("cluster").alias("region"))
 
     twice = F.concat("signature", "signature")
@@ -200,6 +214,100 @@ def link_sets(values: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarra
     return root
 
 
+def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").alias("node"), "text").join(nodes, "node").dropDuplicates(["node"])
+
+
+def _shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    for batch in batches:
+        for low, high in slices(batch["text"]):
+            sets, _ = shingles(split_words(batch["text"][low:high], lower=True))
+            counts += np.bincount((sets >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(counts))
+    slot = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(counts[slot])], ["slot", "n"])
+
+
+def rare_shingles(sets: np.ndarray, bounds: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+    """The rarest shingles of each set: the set's number, the shingle, and whether it is ``leading``.
+
+    Of two sets that are alike at ``percent``, the smaller one has a leading shingle that is
+    among the rarest of the larger one. The proof needs one order of all shingles, not
+    exact counts: the first common shingle in that order has all others after it.
+    """
+    sizes = np.diff(bounds)
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((sets, counts[(sets >> np.uint64(64 - COUNT_BITS)).astype(np.int64)], text))
+    place = np.arange(len(sets)) - bounds[text]
+    # At least so many shingles are common: 2p / (100 + p) of the smaller set, p / 100 of the larger.
+    leading = place <= (sizes - -(-2 * percent * sizes // (100 + percent)))[text]
+    rare = place <= (sizes - -(-percent * sizes // 100))[text]
+    return text[rare], sets[order][rare], leading[rare]
+
+
+def _rest_regions(docs: DataFrame, members: DataFrame, percent: int, max_shingles: int) -> DataFrame:
+    """``node`` and ``region``: all comparisons that are left in clusters too large for one task.
+
+    ``members`` has ``node``, ``n_shingles``, ``cluster`` and ``joined``, the component so far.
+    """
+    spark = docs.sparkSession
+    texts = _texts(docs, members.select("node", "cluster", "joined"))
+    found = texts.select("text").mapInArrow(_shingle_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high in slices(batch["text"]):
+                sets, bounds = shingles(split_words(batch["text"][low:high], lower=True))
+                text, shingle, leading = rare_shingles(sets, bounds, counts, percent)
+                own = [batch[c][low:high].take(pa.array(text)) for c in ("node", "cluster", "joined")]
+                yield pa.RecordBatch.from_arrays(
+                    [*own, pa.array(shingle.view(np.int64)), pa.array(leading)], ["node", "cluster", "joined", "shingle", "leading"]
+                )
+
+    path = f"{new_run_dir(spark, 'near-duplicates')}/rare"
+    kinds = "node long, cluster long, joined long, shingle long, leading boolean"
+    rare = texts.mapInArrow(entries, kinds).select("node", "joined", "leading", F.xxhash64("cluster", "shingle").alias("shared"))
+    rare.write.parquet(path)
+    rare = spark.read.parquet(path)
+    heads = (
+        rare.groupBy("shared")
+        .agg(F.min(F.when(F.col("leading"), F.col("node"))).alias("head"), F.min("joined").alias("low"), F.max("joined").alias("high"))
+        .where("head is not null and low < high")
+        .select("shared", "head")
+    )
+    groups = connected_components(rare.join(heads, "shared").select("node", "head")).withColumnRenamed("component", "group")
+    parts = members.select("node", "n_shingles", "joined").join(groups, "node")
+    # The heaviest component of a group needs no comparison with itself.
+    sums = parts.groupBy("group", "joined").agg(F.sum("n_shingles").alias("weight"))
+    sums = sums.groupBy("group").agg(F.max(F.struct("weight", "joined")).alias("core"), F.sum("weight").alias("weight"))
+    half = max(1, max_shingles // 2)
+    parts = parts.join(sums, "group").withColumn("whole", F.col("weight") <= max_shingles).checkpoint()
+    whole = parts.where("whole").select("node", F.xxhash64("group").alias("region"))
+    blocks = parts.where("not whole").select(
+        "node",
+        "group",
+        (F.col("joined") == F.col("core.joined")).alias("in_core"),
+        F.ceil(F.col("core.weight") / half).alias("cores"),
+        F.ceil((F.col("weight") - F.col("core.weight")) / half).alias("others"),
+    )
+    blocks = blocks.withColumn("block", F.pmod(F.xxhash64("node"), F.when(F.col("in_core"), F.col("cores")).otherwise(F.col("others"))))
+    zero = F.lit(0).cast("long")
+    core = blocks.where("in_core and others > 0").select(
+        "node", "group", F.col("block").alias("a"), F.explode(F.sequence(zero, F.col("others") - 1)).alias("b"), F.lit(True).alias("with_core")
+    )
+    other = blocks.where("not in_core")
+    to_core = other.select(
+        "node", "group", F.explode(F.sequence(zero, F.col("cores") - 1)).alias("a"), F.col("block").alias("b"), F.lit(True).alias("with_core")
+    )
+    to_others = other.withColumn("other", F.explode(F.sequence(zero, F.col("others") - 1))).select(
+        "node", "group", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"), F.lit(False).alias("with_core")
+    )
+    split = core.unionByName(to_core).unionByName(to_others)
+    return whole.unionByName(split.select("node", F.xxhash64("group", "a", "b", "with_core").alias("region")))
+
+
 def near_links(docs: DataFrame, regions: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all classes of a region whose sets are alike."""
 
@@ -215,9 +323,7 @@ def near_links(docs: DataFrame, regions: DataFrame, percent: int) -> DataFrame:
             linked = root != np.arange(len(root))
             yield pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(nodes[root[linked]])], ["a", "b"])
 
-    wanted = regions.select("node").distinct()
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(wanted, "node").dropDuplicates(["node"])
-    sets = texts.mapInArrow(_shingle_sets, "node long, shingles array<long>")
+    sets = _texts(docs, regions.select("node").distinct()).mapInArrow(_shingle_sets, "node long, shingles array<long>")
     return (
         sets.join(regions, "node")
         .repartition("region")
@@ -244,7 +350,15 @@ def near_components(docs: DataFrame, percent: int = 85, max_shingles: int = MAX_
     firsts = able.groupBy(*same_set).agg(F.min("doc_id").alias("node"))
     classes = able.join(firsts.select("node"), F.col("doc_id") == F.col("node"), "left_semi")
     classes = classes.withColumnRenamed("doc_id", "node").dropDuplicates(["node"])
-    components = connected_components(near_links(docs, _regions(classes, max_shingles).checkpoint(), percent))
+    members = _clusters(classes).checkpoint()
+    links = near_links(docs, _regions(members, max_shingles).checkpoint(), percent)
+    components = connected_components(links)
+    large = members.where(F.col("weight") > max_shingles)
+    if not large.isEmpty():
+        joined = large.join(components, "node", "left").withColumn("joined", F.coalesce("component", "node"))
+        joined = joined.select("node", "n_shingles", "cluster", "joined").checkpoint()
+        rest = near_links(docs, _rest_regions(docs, joined, percent, max_shingles).checkpoint(), percent)
+        components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(rest))
     return (
         signed.drop("signature")
         .join(firsts.join(components, "node", "left"), same_set, "left")

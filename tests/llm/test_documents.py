@@ -82,6 +82,20 @@ def test_near_components_match_brute_force(odd_docs, max_shingles):
     assert all(r.kept and r.component_id is None for r in got if r.doc_id is None)
 
 
+def test_near_copies_are_found_in_full_clusters(spark):
+    """Made-up pages: pairs on one template, and pairs of texts that are too long for one task."""
+    rows = []
+    for pair in range(150):
+        own = [f"own{pair}x{k}" for k in range(60)]
+        page = [f"t{k}" for k in range(140)] + own
+        rows += [(2 * pair, " ".join(page)), (2 * pair + 1, " ".join([*page[:-14], *[f"new{pair}x{k}" for k in range(14)]]))]
+    for pair in range(40):
+        text = [f"long{pair}x{k}" for k in range(2600)]
+        rows += [(1000 + 2 * pair, " ".join(text)), (1001 + 2 * pair, " ".join([*text[:-200], *[f"end{pair}x{k}" for k in range(200)]]))]
+    got = near_dedup.near_components(spark.createDataFrame(rows, "doc_id long, text string"), 85, 2000).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_components_of_chains_and_cycles(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 101), (101, 102), (102, 100), (7, 7), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
