@@ -1,11 +1,16 @@
-"""Remove passages that occur again in the corpus, sentence by sentence.
+"""Remove passages that occur again in the corpus, wherever they begin and end.
 
-A sliding window runs over the sentences of each document: from every sentence on it
-takes as many as it needs for a minimum of words, and up to every sentence it does so
-backwards, so that the windows inside a repeated passage cover all of it. The hash of
-each run is looked up in all documents. A run's first occurrence (in the document with
-the smallest id, at the first place there) stays; at every other occurrence its sentences
-are removed.
+Runs of a fixed number of words are compared. They begin and end with sentences, and also
+begin at places that the words themselves choose: the word with the smallest hash in each
+stretch of a few words. Two documents that share a passage choose the same places in it,
+so a passage is found in mid-sentence and without punctuation too. The hash of each run is
+looked up in all documents. A run's first occurrence (in the document with the smallest
+id, at the first place there) stays; at every other occurrence its words are removed.
+
+Every shared passage of ``min_words + STRETCH - 1`` words holds a whole run. A run that
+reaches fewer than ``STRETCH`` words into another sentence leaves that sentence whole, as few
+words may be alike by chance. So fewer than ``2 * STRETCH`` words of a passage stay at either
+end, and none at an end that a sentence has too.
 
 Runs that repeat inside a document are found where the document is read. Across
 documents only counts and smallest ids are combined, before the shuffle, so a passage
@@ -15,6 +20,7 @@ that very many documents share needs little room.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -27,6 +33,8 @@ from resalekit.session import new_run_dir
 from resalekit.sources.tables import read_table
 
 MIN_WORDS = 30
+# A run begins at least once in so many words.
+STRETCH = 10
 
 _END = np.zeros(256, bool)
 _END[list(b".!?")] = True
@@ -34,77 +42,97 @@ _WHITE = np.zeros(256, bool)
 _WHITE[list(b" \t\n\v\f\r")] = True
 
 
-class Sentences:
-    """Sentences of a batch of texts, as ranges of its words.
+class Passages:
+    """Words of a batch of texts, and the runs of words to compare.
 
-    A sentence ends with a line, or at ``.``, ``!`` or ``?`` before white space. Sentence
-    ``i`` has the words ``words[i]:words[i + 1]`` and the text ``text[i]``; the sentences of
-    text ``t`` are ``bounds[t]:bounds[t + 1]``. Text before the first word belongs to the
-    first sentence, other white space to the sentence before it.
+    A sentence ends with a line, or at ``.``, ``!`` or ``?`` before white space. White space
+    before the first word of a text belongs to that word, other white space to the word
+    before it.
     """
 
     def __init__(self, texts: pa.Array):
         self.data, self.offsets = utf8_buffer(texts)
-        found = split_words(texts)
-        self.hashes = found.hashes
-        n = len(found.starts)
-        lines = np.concatenate([[0], np.cumsum(self.data == 10)])
-        opens = np.ones(n, bool)
-        if n:
-            opens[1:] = _END[self.data[found.ends[:-1] - 1]] | (lines[found.starts[1:]] != lines[found.starts[:-1]])
-            firsts = found.bounds[:-1]
-            opens[firsts[firsts < n]] = True
-        self.words = np.append(np.flatnonzero(opens), n)
-        self.bounds = np.searchsorted(self.words[:-1], found.bounds)
+        self.words = split_words(texts)
+        self.bounds = self.words.bounds
         self.text = np.repeat(np.arange(len(texts)), np.diff(self.bounds))
-        # Where each sentence starts in the joined bytes; the first starts with its text.
-        self.starts = found.starts[self.words[:-1]] if n else np.zeros(0, np.int64)
-        first = self.bounds[:-1][np.diff(self.bounds) > 0]
-        self.starts[first] = self.offsets[self.text[first]]
-
-    def runs(self, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-        """First and last sentence of every shortest run with ``min_words`` words."""
-        ids = np.arange(len(self.text))
-        last = np.searchsorted(self.words, self.words[:-1] + min_words) - 1
-        ok = last < self.bounds[self.text + 1]
-        forward = ids[ok] * (len(ids) + 1) + last[ok]
-        first = np.searchsorted(self.words, self.words[1:] - min_words, "right") - 1
-        ok = first >= self.bounds[self.text]
-        backward = first[ok] * (len(ids) + 1) + ids[ok]
-        return np.divmod(np.unique(np.concatenate([forward, backward])), len(ids) + 1)
-
-    def run_hashes(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+
+    @cached_property
+    def sentences(self) -> np.ndarray:
+        """The first word of each sentence."""
+        starts, ends = self.words.starts, self.words.ends
+        lines = np.concatenate([[0], np.cumsum(self.data == 10)])
+        opens = np.ones(len(starts), bool)
+        opens[1:] = _END[self.data[ends[:-1] - 1]] | (lines[starts[1:]] != lines[starts[:-1]])
+        firsts = self.bounds[:-1]
+        opens[firsts[firsts < len(starts)]] = True
+        return np.flatnonzero(opens)
+
+    def _chosen(self) -> np.ndarray:
+        """The word with the smallest hash in each stretch of a text."""
+        if len(self.text) < STRETCH:
+            return np.zeros(0, np.int64)
+        lowest = np.lib.stride_tricks.sliding_window_view(self.words.hashes, STRETCH).argmin(axis=1)
+        inside = self.text[STRETCH - 1 :] == self.text[: len(lowest)]
+        return (np.arange(len(lowest)) + lowest)[inside]
+
+    def runs(self, min_words: int) -> np.ndarray:
+        """The first word of every run; each has ``min_words`` words of one text."""
+        if len(self.text) < min_words:
+            return np.zeros(0, np.int64)
+        opens = self.sentences
+        ends = np.append(opens[1:], len(self.text))
+        first = np.unique(np.concatenate([opens, ends - min_words, self._chosen()]))
+        first = first[(first >= 0) & (first + min_words <= len(self.text))]
+        return first[self.text[first] == self.text[first + min_words - 1]]
+
+    def run_hashes(self, first: np.ndarray, min_words: int) -> np.ndarray:
         """A hash of the words of each run, whatever white space is between them."""
-        width = self.hashes.itemsize
-        return span_hashes(self.hashes.view(np.uint8), self.words[first] * width, self.words[last + 1] * width)
+        width = self.words.hashes.itemsize
+        return span_hashes(self.words.hashes.view(np.uint8), first * width, (first + min_words) * width)
+
+    def trimmed(self, first: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """First word and end of each run, without a few words of a sentence at either end."""
+        opens = np.append(self.sentences, len(self.text))
+        end = first + min_words
+        following = opens[np.searchsorted(opens, first)]
+        before = opens[np.searchsorted(opens, end, "right") - 1]
+        start = np.where((following - first < STRETCH) & (following < end), following, first)
+        return start, np.where((end - before < STRETCH) & (before > start), before, end)
+
+
+def _again(text: np.ndarray, run: np.ndarray, first: np.ndarray, min_words: int) -> np.ndarray:
+    """Whether a run occurred before in its text, without a word in common with this place."""
+    rows = pd.DataFrame({"text": text, "run": run, "first": first})
+    again = rows.duplicated(["text", "run"], keep=False).to_numpy()
+    repeated = rows[again]
+    again[again] = repeated["first"] - repeated.groupby(["text", "run"])["first"].transform("min") >= min_words
+    return again
 
 
 def _run_rows(min_words: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high in slices(batch["text"]):
-                found = Sentences(batch["text"][low:high])
-                first, last = found.runs(min_words)
-                text = found.text[first]
-                run = pd.DataFrame({"text": text, "run": found.run_hashes(first, last).view(np.int64)})
+                found = Passages(batch["text"][low:high])
+                first = found.runs(min_words)
+                text, run = found.text[first], found.run_hashes(first, min_words).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_id"][low:high].take(pa.array(text)),
-                        pa.array(run["run"]),
+                        pa.array(run),
                         pa.array((first - found.bounds[text]).astype(np.int32)),
-                        pa.array((last - found.bounds[text]).astype(np.int32)),
-                        pa.array(run.duplicated().to_numpy()),
+                        pa.array(_again(text, run, first, min_words)),
                     ],
-                    ["doc_id", "run", "first", "last", "again"],
+                    ["doc_id", "run", "first", "again"],
                 )
 
     return rows
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Runs of sentences to remove: ``doc_id``, ``first`` and ``last`` sentence."""
+    """Runs of ``min_words`` words to remove: ``doc_id`` and ``first`` word."""
     path = f"{new_run_dir(docs.sparkSession, 'repeated-spans')}/runs"
-    kinds = "doc_id long, run long, first int, last int, again boolean"
+    kinds = "doc_id long, run long, first int, again boolean"
     named = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     named.mapInArrow(_run_rows(min_words), kinds).write.parquet(path)
     runs = docs.sparkSession.read.parquet(path)
@@ -116,52 +144,53 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .select("run", "owner")
     )
     later = runs.where("not again").join(owners, "run").where("doc_id > owner")
-    return later.select("doc_id", "first", "last").unionByName(runs.where("again").select("doc_id", "first", "last"))
+    return later.select("doc_id", "first").unionByName(runs.where("again").select("doc_id", "first"))
 
 
-def _cut(texts: pa.Array, firsts: pd.Series, lasts: pd.Series) -> tuple[list[str | None], list[int]]:
-    found = Sentences(texts)
+def _cut(texts: pa.Array, firsts: pd.Series, min_words: int) -> tuple[list[str | None], list[int]]:
+    found = Passages(texts)
     out, removed = [], []
-    for t, (text, first, last) in enumerate(zip(texts.to_pylist(), firsts, lasts)):
+    for t, (text, first) in enumerate(zip(texts.to_pylist(), firsts)):
         if first is None or text is None:
             out.append(text)
             removed.append(0)
             continue
         low, high = found.bounds[t], found.bounds[t + 1]
         gone = np.zeros(high - low + 1, np.int64)
-        np.add.at(gone, np.asarray(first), 1)
-        np.add.at(gone, np.asarray(last) + 1, -1)
+        start, end = found.trimmed(low + np.asarray(first, np.int64), min_words)
+        np.add.at(gone, start - low, 1)
+        np.add.at(gone, end - low, -1)
         gone = np.cumsum(gone)[:-1] > 0
-        ends = np.append(found.starts[low + 1 : high], found.offsets[t + 1])
-        kept = [bytes(found.data[a:b]) for a, b, g in zip(found.starts[low:high], ends, gone) if not g]
-        out.append(b"".join(kept).decode())
+        edges = np.concatenate([found.offsets[t : t + 1], found.words.starts[low + 1 : high], found.offsets[t + 1 : t + 2]])
+        # Words are kept from every second change on, up to the next one.
+        changes = edges[np.flatnonzero(np.diff(np.concatenate([[True], gone, [True]])))]
+        out.append(b"".join(bytes(found.data[a:b]) for a, b in zip(changes[::2], changes[1::2])).decode())
         removed.append(int(gone.sum()))
     return out, removed
 
 
 def remove_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Every row of ``docs`` as struct ``doc``, with its ``clean_text`` and ``n_removed`` sentences.
+    """Every row of ``docs`` as struct ``doc``, with its ``clean_text`` and ``n_removed`` words.
 
     Texts without a repeated run come back unchanged, a null text as null. A text may
     become empty. Rows without a ``doc_id`` aren't compared and stay as they are, and
     rows that repeat a ``doc_id`` count as one document.
     """
-    runs = repeated_runs(docs.select("doc_id", "text"), min_words).select(F.col("doc_id").alias("id"), "first", "last")
-    cuts = runs.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("cuts"))
-    cuts = cuts.select("id", F.col("cuts.first").alias("firsts"), F.col("cuts.last").alias("lasts"))
+    runs = repeated_runs(docs.select("doc_id", "text"), min_words).select(F.col("doc_id").alias("id"), "first")
+    cuts = runs.groupBy("id").agg(F.collect_list("first").alias("firsts"))
 
     @F.pandas_udf("clean_text string, n_removed int")
-    def clean(text: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
+    def clean(text: pd.Series, firsts: pd.Series) -> pd.DataFrame:
         texts = pa.array(text, pa.large_string(), from_pandas=True)
         out: tuple[list, list] = ([], [])
         for low, high in slices(texts):
-            for whole, part in zip(out, _cut(texts[low:high], firsts[low:high], lasts[low:high])):
+            for whole, part in zip(out, _cut(texts[low:high], firsts[low:high], min_words)):
                 whole.extend(part)
         return pd.DataFrame({"clean_text": pd.Series(out[0], dtype=object), "n_removed": pd.Series(out[1], dtype="int32")})
 
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("of"), F.col("text").alias("body"))
     joined = rows.join(cuts, F.col("of") == F.col("id"), "left")
-    return joined.select("doc", clean("body", "firsts", "lasts").alias("cleaned")).select("doc", "cleaned.*")
+    return joined.select("doc", clean("body", "firsts").alias("cleaned")).select("doc", "cleaned.*")
 
 
 def deduplicated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -112,6 +112,22 @@ def test_repeated_passages_stay_once(spark):
     assert got == {1: f"First one.\n{passage}\nTail one.", 2: "Second one.\nTail two.", 3: "All clean here.", 4: None, 5: ""}
 
 
+def test_passages_are_found_in_mid_sentence(spark):
+    """Made-up texts that share 50 words, which neither begin nor end a sentence."""
+    rows = []
+    for k in range(40):
+        passage = " ".join(f"p{k}x{i}" for i in range(50))
+        rows += [(2 * k, f"One text {k} begins {passage} and goes on."), (2 * k + 1, f"another{k} {passage} without an end{k}")]
+    got = span_dedup.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).select("doc.*", "clean_text").collect()
+    for r in got:
+        if r.doc_id % 2 == 0:
+            assert r.clean_text == r.text
+        else:
+            words = r.clean_text.split()
+            assert words[0] == r.text.split()[0] and words[-3:] == r.text.split()[-3:]
+            assert len(words) <= 4 + 2 * (span_dedup.STRETCH - 1)
+
+
 def test_token_ids_round_trip(odd_docs, scratch):
     text = token_ids.tokenizer_json()
     tokenizer = Tokenizer.from_str(text)
