@@ -1,12 +1,14 @@
 """Deal documents to shards of equal size that keep linked documents together.
 
-Balanced label propagation: every linked document starts in a random shard and then
-moves, round by round, to the shard where most of its neighbours are, as far as that
-shard's quota has room. Labels only flow from smaller to larger node numbers, so two
-neighbours never swap places and the rounds come to rest. Documents without a link go
-last and fill the shards up, so that their numbers of rows are at most one apart.
-
-Everything runs as DataFrame operations; the driver only sees one count per shard.
+Label propagation finds the groups: every linked document starts with a label of its own
+and then takes, round by round, the smallest label among its neighbours, until no label
+moves. Whole groups are then dealt to the shards, the largest first, each to a shard with
+room for it. Only a group that is larger than a shard is split, into as few parts as
+possible, and one that no shard has room for any more. Documents without a link go last and
+fill the shards up, so that their numbers of rows are at most one apart.
+
+Everything runs as DataFrame operations; the driver only sees one count per shard
+and per size of a group.
 """
 
 from __future__ import annotations
@@ -18,7 +20,6 @@ from resalekit.session import new_run_dir, shared_dir
 from resalekit.sources.tables import read_table
 
 SHARDS = 8
-ROUNDS = 6
 
 
 def _by_shard(values: list[int], shard: Column) -> Column:
@@ -45,49 +46,64 @@ def number_rows(rows: DataFrame, part: str) -> DataFrame:
     return numbered.withColumn("number", F.col("within") + F.col("before")).drop("within", "before", "block")
 
 
-def propagate(links: DataFrame, quotas: list[int], rounds: int = ROUNDS) -> DataFrame:
-    """``node`` and ``shard`` of every node in ``links`` (``node``, ``partner``).
+def propagate(links: DataFrame) -> DataFrame:
+    """``node`` and ``label`` of every node in ``links`` (``node``, ``partner``).
 
-    Repeated links count as stronger ones. Quotas are kept on average, not exactly: a move
-    is allowed with a chance of the room over the wishes.
+    Nodes that links connect end with one label, the smallest node among them. That takes
+    as many rounds as the longest way from it has links, and one more.
     """
-    shards = len(quotas)
     shared_dir(links.sparkSession)
-    ordered = links.select(F.greatest("node", "partner").alias("node"), F.least("node", "partner").alias("partner"))
-    nodes = links.select("node").union(links.select("partner")).distinct()
-    placed = nodes.withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")).checkpoint()
-    for turn in range(rounds):
-        near = placed.select(F.col("node").alias("partner"), F.col("shard").alias("near"))
-        votes = ordered.join(near, "partner").groupBy("node", "near").count()
-        best = votes.groupBy("node").agg(
-            F.max(F.struct("count", -F.col("near"))).alias("top"), F.map_from_entries(F.collect_list(F.struct("near", "count"))).alias("all")
-        )
-        # Votes are at most one row per node and shard, so the map is small.
-        wishes = placed.join(best, "node", "left").select(
-            "node",
-            "shard",
-            F.when(
-                F.col("top.count") > F.coalesce(F.try_element_at("all", "shard"), F.lit(0)), -F.col("top.col2")
-            ).alias("wish"),
-        ).checkpoint()
-        wanted = _counts(wishes.where("wish is not null").select(F.col("wish").alias("shard")), shards)
-        if not any(wanted):
-            break
-        room = [max(0, q - n) for q, n in zip(quotas, _counts(wishes, shards))]
-        chance = F.get(F.array(*[F.lit(r / w if w else 0.0) for r, w in zip(room, wanted)]), F.col("wish"))
-        drawn = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
-        placed = wishes.select("node", F.when(drawn < chance, F.col("wish")).otherwise(F.col("shard")).alias("shard"))
-    return placed
+    both = links.select("node", "partner").union(links.select("partner", "node"))
+    labels = both.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    while True:
+        near = labels.select(F.col("node").alias("partner"), F.col("label").alias("near"))
+        best = both.join(near, "partner").groupBy("node").agg(F.min("near").alias("near"))
+        moved = F.col("near") < F.col("label")
+        turn = labels.join(best, "node").select("node", F.least("label", "near").alias("label"), moved.alias("moved")).checkpoint()
+        labels = turn.select("node", "label")
+        if turn.where("moved").isEmpty():
+            return labels
+
+
+def fit_groups(counts: dict[int, int], quotas: list[int]) -> list[tuple[int, int, int, int]]:
+    """Deal ``counts[size]`` groups of each size: ``(size, first, end, shard)``, by their numbers.
+
+    Groups that no shard has room for are left out.
+    """
+    room, dealt = list(quotas), []
+    for size in sorted(counts, reverse=True):
+        first = 0
+        for shard in sorted(range(len(room)), key=lambda s: -room[s]):
+            fit = min(counts[size] - first, room[shard] // size)
+            if fit:
+                dealt.append((size, first, first + fit, shard))
+                room[shard] -= fit * size
+                first += fit
+    return dealt
+
+
+def deal_groups(labels: DataFrame, quotas: list[int]) -> DataFrame:
+    """``node`` and ``shard`` of the nodes in ``labels`` whose group has a place within the quotas."""
+    most = max(1, min(quotas))
+    large = F.broadcast(labels.groupBy("label").count().where(F.col("count") > most).select("label"))
+    parts = number_rows(labels.join(large, "label"), "label").withColumn("part", F.floor(F.col("number") / most))
+    whole = labels.join(large, "label", "left_anti").withColumn("part", F.lit(0).cast("long"))
+    members = whole.select("node", "label", "part").unionByName(parts.select("node", "label", "part")).checkpoint()
+    groups = members.groupBy("label", "part").agg(F.count(F.lit(1)).alias("size")).withColumnRenamed("label", "node")
+    numbered = number_rows(groups, "size").checkpoint()
+    counts = {r["size"]: r["count"] for r in numbered.groupBy("size").count().collect()}
+    dealt = labels.sparkSession.createDataFrame(fit_groups(counts, quotas), "size long, first long, end long, shard int")
+    placed = numbered.join(F.broadcast(dealt), "size").where("number >= first and number < end")
+    return members.join(placed.select(F.col("node").alias("label"), "part", "shard"), ["label", "part"]).select("node", "shard")
 
 
 def shard_nodes(nodes: DataFrame, links: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``node``, ``shard`` and ``slot`` (0, 1, 2, ... in each shard) of every node."""
     total = nodes.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    linked = number_rows(propagate(links, quotas), "shard").checkpoint()
-    fits = F.col("number") < _by_shard(quotas, F.col("shard"))
-    settled = linked.where(fits).select("node", "shard", F.col("number").alias("slot"))
-    taken = [min(q, n) for q, n in zip(quotas, _counts(linked, shards))]
+    linked = number_rows(deal_groups(propagate(links), quotas), "shard").checkpoint()
+    settled = linked.select("node", "shard", F.col("number").alias("slot"))
+    taken = _counts(linked, shards)
     starts = [sum(q - t for q, t in zip(quotas[:s], taken)) for s in range(shards)]
     # The others take the free slots of all shards, one shard after the other.
     others = nodes.select("node").join(settled, "node", "left_anti").withColumn("all", F.lit(0))
