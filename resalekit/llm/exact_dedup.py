@@ -12,7 +12,8 @@ that hash:
 3. Documents are grouped by bucket, key and *text*, so bytes are compared, not only
    hashes, and two texts with one hash form two entries of the key's chain. Copies are
    combined before the shuffle, so a text that a third of all rows share costs one row
-   a task. Each task owns a range of keys and writes its entries in key order.
+   a task. Entries are written by ranges of bucket and key, in key order.
+4. A document finds its group by its bucket, key and digest.
 
 Everything runs as DataFrame operations.
 """
@@ -58,32 +59,42 @@ def split_buckets(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
     return done
 
 
-def build_index(docs: DataFrame, entries: DataFrame, capacity: int = 100_000) -> DataFrame:
-    """One row per distinct text: ``bucket``, ``key``, ``digest``, ``group_size``, ``keep_id``.
-
-    ``docs`` has ``doc_id`` and ``text``, and ``entries`` the keys of the same rows.
-    """
-    spark = docs.sparkSession
+def build_directory(entries: DataFrame, capacity: int = 100_000) -> DataFrame:
+    """``slot`` and ``bucket`` of every slot, for the keys in ``entries``."""
     slots = entries.select("key").distinct().groupBy(_slot("key").alias("slot")).count()
     buckets = split_buckets({r["slot"]: r["count"] for r in slots.collect()}, capacity)
-    directory = (
-        spark.createDataFrame(buckets, "bucket long, first long, width long")
+    return (
+        entries.sparkSession.createDataFrame(buckets, "bucket long, first long, width long")
         .select("bucket", F.explode(F.sequence("first", F.col("first") + F.col("width") - 1)).alias("slot"))
     )
-    chains = (
+
+
+def with_bucket(rows: DataFrame, directory: DataFrame) -> DataFrame:
+    """``rows`` with the ``bucket`` of their ``key``."""
+    return rows.join(F.broadcast(directory), _slot("key") == F.col("slot")).drop("slot")
+
+
+def build_index(docs: DataFrame, directory: DataFrame) -> DataFrame:
+    """One row per distinct text: ``bucket``, ``key``, ``digest``, ``group_size``, ``keep_id``.
+
+    ``docs`` has ``doc_id`` and ``text``, and ``directory`` was built for their keys.
+    """
+    keyed = (
         docs.select("doc_id", F.char_length(F.coalesce("text", F.lit(""))).alias("chars"), normalised(F.col("text")).alias("text"))
         .withColumn("key", F.xxhash64("text"))
-        .groupBy("key", "text")
+    )
+    chains = (
+        with_bucket(keyed, directory)
+        .groupBy("bucket", "key", "text")
         .agg(
             F.count(F.lit(1)).alias("group_size"),
             F.min(F.struct(-F.col("chars"), F.col("doc_id").isNull(), F.col("doc_id").alias("doc_id"))).alias("keep"),
         )
-        .select("key", F.sha2("text", 256).alias("digest"), "group_size", F.col("keep.doc_id").alias("keep_id"))
+        .select("bucket", "key", F.sha2("text", 256).alias("digest"), "group_size", F.col("keep.doc_id").alias("keep_id"))
     )
-    owned = chains.join(F.broadcast(directory), _slot("key") == F.col("slot")).drop("slot")
-    path = f"{new_run_dir(spark, 'text-index')}/chains"
-    owned.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key").write.parquet(path)
-    return spark.read.parquet(path)
+    path = f"{new_run_dir(docs.sparkSession, 'text-index')}/chains"
+    chains.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def write_entries(docs: DataFrame) -> DataFrame:
@@ -107,8 +118,9 @@ def group_copies(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     entries = write_entries(docs)
-    index = build_index(docs, entries)
-    return entries.join(index, ["key", "digest"]).select(
+    directory = build_directory(entries)
+    index = build_index(docs, directory)
+    return with_bucket(entries, directory).join(index, ["bucket", "key", "digest"]).select(
         "doc_id",
         "keep_id",
         "group_size",
@@ -125,10 +137,15 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, with all its columns."""
     slim = docs.select("doc_id", "text")
-    keepers = build_index(slim, write_entries(slim)).select("keep_id", F.col("digest").alias("keep_digest"))
+    directory = build_directory(write_entries(slim))
+    index = build_index(slim, directory).select("bucket", "key", "digest", F.struct("keep_id").alias("keeper"))
+    text = normalised(F.col("text"))
     rows = docs.select(
-        F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.sha2(normalised(F.col("text")), 256).alias("digest")
+        F.struct("*").alias("doc"),
+        F.struct(F.col("doc_id").alias("keep_id")).alias("keeper"),
+        F.col("doc_id").alias("id"),
+        F.xxhash64(text).alias("key"),
+        F.sha2(text, 256).alias("digest"),
     )
-    # Joined by id and digest together, no key repeats but for repeated rows.
-    same = F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("digest") == F.col("keep_digest"))
-    return rows.join(keepers, same, "left_semi").dropDuplicates(["id", "digest"]).select("doc.*")
+    # With the id in the join, no key repeats but for repeated rows.
+    return with_bucket(rows, directory).join(index, ["bucket", "key", "digest", "keeper"], "left_semi").dropDuplicates(["id", "digest"]).select("doc.*")

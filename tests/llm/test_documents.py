@@ -57,6 +57,17 @@ def test_buckets_split_until_their_keys_fit():
     assert max(sizes) <= 100 and sum(sizes) == 220
 
 
+def test_copies_are_grouped_and_found_by_bucket(odd_docs):
+    """A directory without some slots hides their texts, as only its buckets are searched."""
+    docs = odd_docs.select("doc_id", "text")
+    directory = exact_dedup.build_directory(exact_dedup.write_entries(docs), capacity=5)
+    whole = exact_dedup.build_index(docs, directory)
+    bucket = whole.first().bucket
+    part = exact_dedup.build_index(docs, directory.where(f"bucket = {bucket}"))
+    assert whole.select("bucket").distinct().count() > 1
+    assert sorted(part.collect()) == sorted(whole.where(f"bucket = {bucket}").collect())
+
+
 def near_brute(rows, percent):
     sets = {}
     for doc_id, text in rows:
