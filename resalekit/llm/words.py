@@ -82,6 +82,11 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix64(moved ^ (ends - starts).astype(np.uint64))
 
 
+def sum_ranges(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sums of ``values[bounds[i]:bounds[i + 1]]``."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[bounds])
+
+
 @dataclass
 class Words:
     """Words of a batch: ``bounds[i]:bounds[i + 1]`` are the words of text ``i``."""
@@ -92,20 +97,31 @@ class Words:
     bounds: np.ndarray
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z turned into a-z."""
+    return _LOWER[data]
+
+
+def word_spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end, from which bytes are ``inside`` one.
+
+    ``offsets`` has the start of each text and the end of the last; no word crosses one.
+    """
+    # A word starts where the byte before is white space or belongs to another text.
+    before = np.concatenate([[False], inside[:-1]]) if len(inside) else inside.copy()
+    after = np.concatenate([inside[1:], [False]]) if len(inside) else inside.copy()
+    edges = offsets[offsets < len(inside)]
+    before[edges] = False
+    after[edges[edges > 0] - 1] = False
+    return np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+
+
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
     """All words of ``texts``; ``lower`` turns A-Z into a-z first."""
     data, offsets = utf8_buffer(texts)
     if lower:
-        data = _LOWER[data]
-    inside = ~_SPACE[data]
-    # A word starts where the byte before is white space or belongs to another text.
-    before = np.concatenate([[False], inside[:-1]]) if len(data) else inside
-    after = np.concatenate([inside[1:], [False]]) if len(data) else inside
-    edges = offsets[offsets < len(data)]
-    before[edges] = False
-    after[edges[edges > 0] - 1] = False
-    starts = np.flatnonzero(inside & ~before)
-    ends = np.flatnonzero(inside & ~after) + 1
+        data = lower_case(data)
+    starts, ends = word_spans(~_SPACE[data], offsets)
     return Words(starts, ends, span_hashes(data, starts, ends), np.searchsorted(starts, offsets))
 
 
