@@ -38,8 +38,11 @@ from resalekit.sources.tables import read_table
 
 FILTERS = "ABCDE"
 COPY = 1 << FILTERS.index("E")
-# Texts that begin alike are told apart by more characters when they hold more bytes.
+# A task starts a new trie when one holds so many bytes.
 MAX_TRIE_BYTES = 64 << 20
+# Texts that begin alike are told apart by more characters if they hold more than a task's
+# share of all bytes, and more than this.
+LEAST_SHARE = 256 << 10
 FIRST_DEPTH = 8
 
 _SYMBOL = np.zeros(256, bool)
@@ -97,24 +100,27 @@ def _screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def with_prefix(rows: DataFrame, max_bytes: int = MAX_TRIE_BYTES) -> DataFrame:
+def with_prefix(rows: DataFrame, max_bytes: int = MAX_TRIE_BYTES, least: int = LEAST_SHARE) -> DataFrame:
     """``rows`` with ``prefix``, the beginning of ``text`` that decides where it goes.
 
     Prefixes have eight characters at first. Those under which different texts hold more than
-    ``max_bytes`` become four times as long, until none is too full. Copies count once.
-    There are at most so many full prefixes as ``max_bytes`` goes into the corpus, and only
-    their hashes are broadcast.
+    a task's share of all bytes, or more than ``max_bytes``, become four times as long, until
+    none is too full. Copies count once. So there are never many more full prefixes than
+    tasks, and only their hashes are broadcast.
     """
     depth = FIRST_DEPTH
     rows = rows.withColumn("depth", F.lit(depth))
     size = F.octet_length("text")
+    total = rows.agg(F.sum(size)).first()[0] or 0
+    share = total // int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = min(max(share, least), max_bytes)
     while True:
         start = F.xxhash64(F.substring("text", 1, depth))
         texts = rows.where((F.col("depth") == depth) & (F.char_length("text") > depth)).groupBy(
             start.alias("start"), F.xxhash64("text").alias("whole")
         )
         held = texts.agg(F.max(size).alias("size")).groupBy("start").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"))
-        full = held.where((F.col("size") > max_bytes) & (F.col("n") > 1)).select("start").checkpoint()
+        full = held.where((F.col("size") > limit) & (F.col("n") > 1)).select("start").checkpoint()
         if full.isEmpty():
             return rows.withColumn("prefix", F.expr("substring(text, 1, depth)")).drop("depth")
         deeper = F.when(F.col("start").isNotNull(), depth * 4).otherwise(F.col("depth"))

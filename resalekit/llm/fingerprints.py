@@ -106,18 +106,22 @@ def compare_edits(docs: DataFrame, scale: int = SCALE) -> DataFrame:
     next document: its last third is only removed, and ``near_next`` is null. An empty
     table gives an empty result.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     following = following_ids(rows)
     # Both sides of the join below read this one shuffle.
-    dealt = add_fingerprint(rows, "text", "marks", scale).repartition("doc_id")
-    one = dealt.groupBy("doc_id").agg(F.min(F.struct("text", "marks")).alias("next"))
-    starts = one.join(following, F.col("doc_id") == F.col("id")).select(
-        "before", F.substring("next.text", F.lit(1), F.floor(F.col("longest") / 3).cast("int")).alias("start"), F.col("next.marks").alias("next_marks")
+    dealt = rows.where("doc_id is not null").repartition("doc_id")
+    one = dealt.groupBy("doc_id").agg(F.min("text").alias("next"))
+    starts = (
+        add_fingerprint(one, "next", "next_marks", scale)
+        .join(following, F.col("doc_id") == F.col("id"))
+        .select("before", F.substring("next", F.lit(1), F.floor(F.col("longest") / 3).cast("int")).alias("start"), "next_marks")
     )
+    pairs = dealt.join(starts, F.col("doc_id") == F.col("before")).drop("before")
+    alone = rows.where("doc_id is null").select("*", F.lit("").alias("start"), F.lit(None).cast("array<long>").alias("next_marks"))
     n = F.char_length("text")
     third = F.floor(n / 3).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - third), F.substring(F.coalesce("start", F.lit("")), F.lit(1), third))
-    joined = dealt.join(starts, F.col("doc_id") == F.col("before"), "left").select(
+    edited = F.concat(F.substring("text", F.lit(1), n - third), F.substring("start", F.lit(1), third))
+    joined = add_fingerprint(pairs.unionByName(alone), "text", "marks", scale).select(
         "doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "marks", "next_marks"
     )
     return add_fingerprint(joined, "edited", "edited_marks", scale).select(

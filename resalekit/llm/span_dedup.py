@@ -1,20 +1,18 @@
 """Remove passages that occur again in the corpus, wherever they begin and end.
 
-Runs of a fixed number of words are compared. They begin and end with sentences, and also
-begin at places that the words themselves choose: the word with the smallest hash in each
-stretch of a few words. Two documents that share a passage choose the same places in it,
-so a passage is found in mid-sentence and without punctuation too. The hash of each run is
-looked up in all documents. A run's first occurrence (in the document with the smallest
+Texts are cut into units: sentences, with very short ones joined and long ones divided.
+Which cuts are made depends only on the words around them: in each stretch of a few words the
+one with the smallest hash opens a unit, and words that open a sentence come before all
+others. Two documents that share a passage therefore cut it alike, also in mid-sentence and
+without punctuation.
+
+Every run of several consecutive units with ``min_words`` words is hashed, and equal runs of
+all documents meet in one shuffle. A run's first occurrence (in the document with the smallest
 id, at the first place there) stays; at every other occurrence its words are removed.
+Fewer than ``2 * STRETCH`` words of a passage of 50 stay at either end.
 
-Every shared passage of ``min_words + STRETCH - 1`` words holds a whole run. A run that
-reaches fewer than ``STRETCH`` words into another sentence leaves that sentence whole, as few
-words may be alike by chance. So fewer than ``2 * STRETCH`` words of a passage stay at either
-end, and none at an end that a sentence has too.
-
-Runs that repeat inside a document are found where the document is read. Across
-documents only counts and smallest ids are combined, before the shuffle, so a passage
-that very many documents share needs little room.
+Of runs that a task meets again and again only the first one travels, so a passage that very
+many documents share needs little room.
 """
 
 from __future__ import annotations
@@ -32,9 +30,12 @@ from resalekit.llm.words import slices, span_hashes, split_words, utf8_buffer
 from resalekit.session import new_run_dir
 from resalekit.sources.tables import read_table
 
-MIN_WORDS = 30
-# A run begins at least once in so many words.
+MIN_WORDS = 20
+# A unit begins at least once in so many words.
 STRETCH = 10
+# So many repeated runs a task remembers at most; others travel once for each batch of rows.
+KNOWN = 50_000
+RUN = ["run", "doc_id", "copy", "start", "stop"]
 
 _END = np.zeros(256, bool)
 _END[list(b".!?")] = True
@@ -67,99 +68,127 @@ class Passages:
         opens[firsts[firsts < len(starts)]] = True
         return np.flatnonzero(opens)
 
-    def _chosen(self) -> np.ndarray:
-        """The word with the smallest hash in each stretch of a text."""
+    @cached_property
+    def units(self) -> np.ndarray:
+        """The first word of each unit: of a text, and the chosen one of each stretch."""
+        firsts = self.bounds[:-1]
+        firsts = firsts[firsts < len(self.text)]
         if len(self.text) < STRETCH:
-            return np.zeros(0, np.int64)
-        lowest = np.lib.stride_tricks.sliding_window_view(self.words.hashes, STRETCH).argmin(axis=1)
+            return np.unique(firsts)
+        later = np.ones(len(self.text), np.uint64) << np.uint64(62)
+        later[self.sentences] = 0
+        rank = self.words.hashes >> np.uint64(2) | later
+        lowest = np.lib.stride_tricks.sliding_window_view(rank, STRETCH).argmin(axis=1)
         inside = self.text[STRETCH - 1 :] == self.text[: len(lowest)]
-        return (np.arange(len(lowest)) + lowest)[inside]
-
-    def runs(self, min_words: int) -> np.ndarray:
-        """The first word of every run; each has ``min_words`` words of one text."""
-        if len(self.text) < min_words:
-            return np.zeros(0, np.int64)
-        opens = self.sentences
-        ends = np.append(opens[1:], len(self.text))
-        first = np.unique(np.concatenate([opens, ends - min_words, self._chosen()]))
-        first = first[(first >= 0) & (first + min_words <= len(self.text))]
-        return first[self.text[first] == self.text[first + min_words - 1]]
-
-    def run_hashes(self, first: np.ndarray, min_words: int) -> np.ndarray:
+        return np.unique(np.concatenate([firsts, (np.arange(len(lowest)) + lowest)[inside]]))
+
+    def runs(self, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the end of each run, which lies in one text.
+
+        From every unit on, and up to every unit, goes one run; it has as few units as
+        hold ``min_words`` words.
+        """
+        cuts = np.append(self.units, len(self.text))
+        onward = np.minimum(np.searchsorted(cuts, cuts + min_words), len(cuts) - 1)
+        back = np.searchsorted(cuts, cuts - min_words, "right") - 1
+        start = np.concatenate([cuts, cuts[np.maximum(back, 0)]])
+        stop = np.concatenate([cuts[onward], cuts])
+        long = np.flatnonzero(stop - start >= min_words)
+        long = long[self.text[start[long]] == self.text[stop[long] - 1]]
+        both = np.unique(start[long] * (len(self.text) + 1) + stop[long])
+        return both // (len(self.text) + 1), both % (len(self.text) + 1)
+
+    def run_hashes(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         """A hash of the words of each run, whatever white space is between them."""
         width = self.words.hashes.itemsize
-        return span_hashes(self.words.hashes.view(np.uint8), first * width, (first + min_words) * width)
+        return span_hashes(self.words.hashes.view(np.uint8), start * width, stop * width)
 
-    def trimmed(self, first: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-        """First word and end of each run, without a few words of a sentence at either end."""
-        opens = np.append(self.sentences, len(self.text))
-        end = first + min_words
-        following = opens[np.searchsorted(opens, first)]
-        before = opens[np.searchsorted(opens, end, "right") - 1]
-        start = np.where((following - first < STRETCH) & (following < end), following, first)
-        return start, np.where((end - before < STRETCH) & (before > start), before, end)
 
+def later_runs(runs: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the sorted ``runs`` come first, and which occur again.
 
-def _again(text: np.ndarray, run: np.ndarray, first: np.ndarray, min_words: int) -> np.ndarray:
-    """Whether a run occurred before in its text, without a word in common with this place."""
-    rows = pd.DataFrame({"text": text, "run": run, "first": first})
-    again = rows.duplicated(["text", "run"], keep=False).to_numpy()
-    repeated = rows[again]
-    again[again] = repeated["first"] - repeated.groupby(["text", "run"])["first"].transform("min") >= min_words
-    return again
+    A run that shares words with the first one is neither.
+    """
+    new = (runs["run"] != runs["run"].shift()).to_numpy(bool)
+    head = runs.iloc[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(runs) else runs
+    same = (runs["doc_id"].to_numpy() == head["doc_id"].to_numpy()) & (runs["copy"].to_numpy() == head["copy"].to_numpy())
+    return new, ~new & ~(same & (runs["start"].to_numpy() < head["stop"].to_numpy()))
 
 
-def _run_rows(min_words: int):
+def _hash_runs(min_words: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pd.Series(dtype="int64")
         for batch in batches:
             for low, high in slices(batch["text"]):
                 found = Passages(batch["text"][low:high])
-                first = found.runs(min_words)
-                text, run = found.text[first], found.run_hashes(first, min_words).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch["doc_id"][low:high].take(pa.array(text)),
-                        pa.array(run),
-                        pa.array((first - found.bounds[text]).astype(np.int32)),
-                        pa.array(_again(text, run, first, min_words)),
-                    ],
-                    ["doc_id", "run", "first", "again"],
-                )
+                start, stop = found.runs(min_words)
+                text = found.text[start]
+                first = found.bounds[text]
+                runs = pd.DataFrame(
+                    {
+                        "run": found.run_hashes(start, stop).view(np.int64),
+                        "doc_id": batch["doc_id"][low:high].to_numpy()[text],
+                        "copy": batch["copy"][low:high].to_numpy()[text],
+                        "start": (start - first).astype(np.int32),
+                        "stop": (stop - first).astype(np.int32),
+                    }
+                ).sort_values(RUN, ignore_index=True)
+                new, again = later_runs(runs)
+                # Documents with smaller ids were seen to hold these runs.
+                again |= (runs["run"].map(known) < runs["doc_id"]).to_numpy(bool)
+                repeated = runs[new & runs["run"].isin(runs["run"][again]).to_numpy()].set_index("run")["doc_id"]
+                known = pd.concat([known, repeated]).groupby(level=0).min() if len(known) < KNOWN else repeated
+                # What is known to occur again needs no comparison; its place in the shuffle is open.
+                runs["again"] = again
+                runs.loc[again, "run"] = runs.loc[again, "doc_id"]
+                yield pa.RecordBatch.from_pandas(runs, preserve_index=False)
 
     return rows
 
 
+def _again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The places of runs that occurred before, from a stream sorted by ``RUN``."""
+    head = None
+    for batch in batches:
+        runs = batch.to_pandas()
+        marked = runs["again"].to_numpy(bool)
+        compared = pd.concat([head, runs[~marked]], ignore_index=True)
+        new, again = later_runs(compared)
+        if len(compared):
+            head = compared.iloc[[np.flatnonzero(new)[-1]]]
+        out = pd.concat([runs[marked], compared[again]])[["doc_id", "copy", "start", "stop"]]
+        yield pa.RecordBatch.from_pandas(out, preserve_index=False)
+
+
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Runs of ``min_words`` words to remove: ``doc_id`` and ``first`` word."""
-    path = f"{new_run_dir(docs.sparkSession, 'repeated-spans')}/runs"
-    kinds = "doc_id long, run long, first int, again boolean"
-    named = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    named.mapInArrow(_run_rows(min_words), kinds).write.parquet(path)
-    runs = docs.sparkSession.read.parquet(path)
-    owners = (
-        runs.where("not again")
-        .groupBy("run")
-        .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("latest"))
-        .where("owner < latest")
-        .select("run", "owner")
+    """Runs to remove: ``doc_id``, ``copy`` (a hash of the text), first word and end.
+
+    ``docs`` has ``doc_id``, ``text`` and ``copy``.
+    """
+    place = "doc_id long, copy int, start int, stop int"
+    return (
+        docs.where("doc_id is not null")
+        .select(F.col("doc_id").cast("long"), "text", "copy")
+        .mapInArrow(_hash_runs(min_words), f"run long, {place}, again boolean")
+        .repartition("run")
+        .sortWithinPartitions(*RUN)
+        .mapInArrow(_again, place)
     )
-    later = runs.where("not again").join(owners, "run").where("doc_id > owner")
-    return later.select("doc_id", "first").unionByName(runs.where("again").select("doc_id", "first"))
 
 
-def _cut(texts: pa.Array, firsts: pd.Series, min_words: int) -> tuple[list[str | None], list[int]]:
+def _cut(texts: pa.Array, starts: pd.Series, stops: pd.Series) -> tuple[list[str | None], list[int]]:
+    """The texts without the words of the given runs, and how many words that are."""
     found = Passages(texts)
     out, removed = [], []
-    for t, (text, first) in enumerate(zip(texts.to_pylist(), firsts)):
-        if first is None or text is None:
+    for t, (text, start, stop) in enumerate(zip(texts.to_pylist(), starts, stops)):
+        if start is None or text is None:
             out.append(text)
             removed.append(0)
             continue
         low, high = found.bounds[t], found.bounds[t + 1]
         gone = np.zeros(high - low + 1, np.int64)
-        start, end = found.trimmed(low + np.asarray(first, np.int64), min_words)
-        np.add.at(gone, start - low, 1)
-        np.add.at(gone, end - low, -1)
+        np.add.at(gone, np.asarray(start), 1)
+        np.add.at(gone, np.asarray(stop), -1)
         gone = np.cumsum(gone)[:-1] > 0
         edges = np.concatenate([found.offsets[t : t + 1], found.words.starts[low + 1 : high], found.offsets[t + 1 : t + 2]])
         # Words are kept from every second change on, up to the next one.
@@ -173,24 +202,28 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     """Every row of ``docs`` as struct ``doc``, with its ``clean_text`` and ``n_removed`` words.
 
     Texts without a repeated run come back unchanged, a null text as null. A text may
-    become empty. Rows without a ``doc_id`` aren't compared and stay as they are, and
-    rows that repeat a ``doc_id`` count as one document.
+    become empty. Texts of any length are compared as a whole. Rows without a ``doc_id`` aren't
+    compared and stay as they are, and rows that repeat both ``doc_id`` and text count as one
+    document. An empty table gives an empty result.
     """
-    runs = repeated_runs(docs.select("doc_id", "text"), min_words).select(F.col("doc_id").alias("id"), "first")
-    cuts = runs.groupBy("id").agg(F.collect_list("first").alias("firsts"))
+    copy = F.hash("text")
+    runs = repeated_runs(docs.select("doc_id", "text", copy.alias("copy")), min_words)
+    cuts = runs.groupBy(F.col("doc_id").alias("id"), F.col("copy").alias("id_copy")).agg(
+        F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")
+    )
 
     @F.pandas_udf("clean_text string, n_removed int")
-    def clean(text: pd.Series, firsts: pd.Series) -> pd.DataFrame:
+    def clean(text: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFrame:
         texts = pa.array(text, pa.large_string(), from_pandas=True)
         out: tuple[list, list] = ([], [])
         for low, high in slices(texts):
-            for whole, part in zip(out, _cut(texts[low:high], firsts[low:high], min_words)):
+            for whole, part in zip(out, _cut(texts[low:high], starts[low:high], stops[low:high])):
                 whole.extend(part)
         return pd.DataFrame({"clean_text": pd.Series(out[0], dtype=object), "n_removed": pd.Series(out[1], dtype="int32")})
 
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("of"), F.col("text").alias("body"))
-    joined = rows.join(cuts, F.col("of") == F.col("id"), "left")
-    return joined.select("doc", clean("body", "firsts").alias("cleaned")).select("doc", "cleaned.*")
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("of"), copy.alias("of_copy"), F.col("text").alias("body"))
+    joined = rows.join(cuts, (F.col("of") == F.col("id")) & (F.col("of_copy") == F.col("id_copy")), "left")
+    return joined.select("doc", clean("body", "starts", "stops").alias("cleaned")).select("doc", "cleaned.*")
 
 
 def deduplicated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
