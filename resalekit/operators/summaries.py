@@ -22,6 +22,7 @@ The result has one row per group; NULL key values form their own groups.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
@@ -29,6 +30,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from resalekit.session import new_run_dir
+
 # Decimal type used for exact means: wide enough for prices and areas, exact for
 # any value with up to six decimal places.
 EXACT_DECIMAL = "decimal(24,6)"
@@ -147,6 +150,62 @@ def _partial_names(i: int, m: Measure) -> list[str]:
     return [f"_m{i}"]
 
 
+def narrow_values(
+    partials: DataFrame, keys: Sequence[str], measures: Sequence[Measure] = (), max_values: int = 100_000, buckets: int = 4096
+) -> DataFrame:
+    """Partial rows with the same medians and measures, and at most ``max_values`` values a group.
+
+    The values of a group that has more are counted in equal ranges. The range with the median
+    is known from the counts; lower values are moved to its first value and higher ones to its
+    last, which leaves the median where it is, and equal rows are combined. That is repeated
+    until few values are left. Only the groups with too many values are broadcast, so there
+    is one for every ``max_values`` rows at most.
+    """
+    spark = partials.sparkSession
+    folder, keys = new_run_dir(spark, "medians"), list(keys)
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    partials = written(partials, "0")
+    n = F.when(F.col(_VALUE).isNotNull(), F.col(_ROWS)).otherwise(0)
+    for turn in itertools.count(1):
+        sizes = (
+            partials.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys])
+            .agg(F.count(_VALUE).alias("_values"), F.min(_VALUE).alias("_low"), F.max(_VALUE).alias("_high"), F.sum(n).alias("_all"))
+            .where(F.col("_values") > max_values)
+        )
+        large = written(sizes, f"large-{turn}")
+        if large.isEmpty():
+            return partials
+
+        def same(df: DataFrame, how: str) -> DataFrame:
+            match = F.lit(True)
+            for k in keys:
+                match = match & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+            return partials.join(F.broadcast(df), match, how)
+
+        # Halves keep the difference of two very large values finite.
+        width = F.col("_high") / 2 - F.col("_low") / 2
+        bucket = F.least(F.floor((F.col(_VALUE) / 2 - F.col("_low") / 2) / width * buckets), F.lit(buckets - 1))
+        of = [f"_of_{k}" for k in keys]
+        counts = (
+            same(large, "inner")
+            .where(F.col(_VALUE).isNotNull())
+            .groupBy(*of, "_all", bucket.alias("_bucket"))
+            .agg(F.sum(_ROWS).alias("_n"), F.min(_VALUE).alias("_first"), F.max(_VALUE).alias("_last"))
+        )
+        running = F.sum("_n").over(Window.partitionBy(*of).orderBy("_bucket"))
+        target = F.floor((F.col("_all") + 1) / 2)
+        middle = counts.withColumn("_cum", running).where((F.col("_cum") >= target) & (F.col("_cum") - F.col("_n") < target))
+        value = F.when(F.col("_first").isNull() | F.col(_VALUE).isNull(), F.col(_VALUE)).otherwise(
+            F.greatest(F.least(_VALUE, "_last"), "_first")
+        )
+        moved = same(middle.select(*of, "_first", "_last"), "left").withColumn(_VALUE, value).drop(*of, "_first", "_last")
+        partials = written(merge_partials(moved, keys, measures), str(turn))
+
+
 def finish_groups(
     partials: DataFrame,
     keys: Sequence[str],
@@ -200,9 +259,13 @@ def summarize(
     median_of: Column | None = None,
     median_name: str = "median",
     count_name: str = "transaction_count",
+    many_values: bool = False,
 ) -> DataFrame:
     """One row per group of ``keys``: row count, optional lower median, measures.
 
+    Set ``many_values`` if most values of ``median_of`` differ, so that a large group's
+    median is found without a task that holds the whole group.
+
     Columns: keys, ``count_name`` (rows, NULL measures included), ``median_name``
     (unrounded lower median of the non-NULL values of ``median_of``; NULL when
     there are none), then each measure unrounded.
@@ -222,6 +285,7 @@ def summarize(
             F.col(_ROWS).alias(count_name),
             *[_final_expr(i, m, direct) for i, m in enumerate(measures)],
         )
-    return finish_groups(
-        partial_groups(df, keys, measures, median_of), keys, measures, True, median_name, count_name
-    )
+    partials = partial_groups(df, keys, measures, median_of)
+    if many_values:
+        partials = narrow_values(partials, keys, measures)
+    return finish_groups(partials, keys, measures, True, median_name, count_name)

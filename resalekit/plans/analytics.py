@@ -352,7 +352,7 @@ def approx_group_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     joined = join_lookup(
         staged.select("month", "town", "flat_type", "street_name", "resale_price"),
         locations,
-        F.col("street_name") == F.col("_loc_street"),
+        ("street_name", "_loc_street"),
         "left",
     )
     g = joined.groupBy("month", "town", "flat_type").agg(
@@ -438,6 +438,7 @@ def lease_decay_summary(spark: SparkSession, tables_dir: str, band_years: int =
         measures=[Measure("_area", "exact_mean", F.col("floor_area_sqm"))],
         median_of=_ppsqm(),
         median_name="_m",
+        many_values=True,
     )
     return s.select(
         "flat_type",
@@ -527,7 +528,7 @@ def price_heatmap_grid(spark: SparkSession, tables_dir: str, cell: float = 0.01)
         F.col("street_name").alias("_loc_street"), "latitude", "longitude"
     )
     staged = staged_sales(spark, tables_dir).select("month", "street_name", "resale_price")
-    located = join_lookup(staged, points, F.col("street_name") == F.col("_loc_street"), "inner")
+    located = join_lookup(staged, points, ("street_name", "_loc_street"), "inner")
     gridded = located.select(
         F.year("month").alias("year"),
         (F.floor(F.col("latitude") / cell) * cell).alias("cell_lat"),

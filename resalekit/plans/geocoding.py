@@ -133,7 +133,7 @@ def unmatched_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     per_street = tables.raw_sales(spark, tables_dir).groupBy("street_name").agg(F.count(F.lit(1)).alias("_n"))
     lookup = tables.street_lookup(spark, tables_dir).select(F.col("street_name").alias("_key"), "latitude")
-    joined = join_lookup(per_street, lookup, F.col("street_name") == F.col("_key"), "left")
+    joined = join_lookup(per_street, lookup, ("street_name", "_key"), "left")
     return joined.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.coalesce(F.sum(F.when(F.col("latitude").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("unmatched_rows"),
@@ -164,7 +164,7 @@ def geocode_new_streets_only(
     path = _lookup_path(spark, tables_dir, lookup_path)
     known = spark.read.parquet(path).select(F.col("street_name").alias("_known"))
     keys = join_lookup(
-        distinct_street_keys(tables.raw_sales(spark, tables_dir)), known, F.col("street_name") == F.col("_known"), "left_anti"
+        distinct_street_keys(tables.raw_sales(spark, tables_dir)), known, ("street_name", "_known"), "left_anti"
     )
     new_rows = resolve_keys(keys, tables.geocode_responses(spark, tables_dir), as_run_ts(run_ts)).checkpoint(eager=True)
     new_rows.write.mode("append").parquet(path)
@@ -181,7 +181,7 @@ def lookup_upsert(
     path = _lookup_path(spark, tables_dir, lookup_path)
     new = lookup_frame(spark, tables_dir, as_run_ts(run_ts))
     old = spark.read.parquet(path).select(*LOOKUP_COLUMNS)
-    kept = join_lookup(old, new.select(F.col("street_name").alias("_new")), F.col("street_name") == F.col("_new"), "left_anti")
+    kept = join_lookup(old, new.select(F.col("street_name").alias("_new")), ("street_name", "_new"), "left_anti")
     return merge_table(spark, new.unionByName(kept), path)
 
 
@@ -198,7 +198,7 @@ def unmatched_streets(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
     )
     located = staged_locations(spark, tables_dir).select(F.col("street_name").alias("_loc")).where(F.col("_loc").isNotNull()).distinct()
-    return join_lookup(per_street, located, F.col("street_name") == F.col("_loc"), "left_anti")
+    return join_lookup(per_street, located, ("street_name", "_loc"), "left_anti")
 
 
 def lookup_coverage_by_town(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,7 +211,7 @@ def lookup_coverage_by_town(spark: SparkSession, tables_dir: str) -> DataFrame:
         .distinct()
         .withColumn("_hit", F.lit(True))
     )
-    joined = join_lookup(per_street, located, F.col("street_name") == F.col("_loc"), "left")
+    joined = join_lookup(per_street, located, ("street_name", "_loc"), "left")
     g = joined.groupBy("town").agg(
         F.sum("_n").cast("bigint").alias("transaction_count"),
         F.coalesce(F.sum(F.when(F.col("_hit"), F.col("_n"))), F.lit(0)).cast("bigint").alias("located_count"),
@@ -238,7 +238,7 @@ def enrich_sales_csv(
     lookup = geocode_streets(spark, tables_dir, ts, wh)
     points = lookup.select(F.col("street_name").alias("_key"), "latitude", "longitude")
     enriched = join_lookup(
-        tables.raw_sales(spark, tables_dir), points, F.col("street_name") == F.col("_key"), "left"
+        tables.raw_sales(spark, tables_dir), points, ("street_name", "_key"), "left"
     ).select(*RAW_COLUMNS, "latitude", "longitude")
     obs = Observation("enrich")
     observed = enriched.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("latitude").isNull()).alias("unmatched"))
@@ -276,7 +276,7 @@ def enrich_landed_files(
     streets = resolve_keys(distinct_street_keys(records), tables.geocode_responses(spark, tables_dir), ts)
     lookup = overwrite_table(spark, streets, LOOKUP_TABLE, wh)
     points = lookup.select(F.col("street_name").alias("_key"), "latitude", "longitude")
-    joined = join_lookup(records, points, F.col("street_name") == F.col("_key"), "left").drop("_key")
+    joined = join_lookup(records, points, ("street_name", "_key"), "left").drop("_key")
     enriched = overwrite_table(spark, joined, "enriched_records", wh)
 
     place = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("latitude", "longitude")]

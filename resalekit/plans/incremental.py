@@ -51,7 +51,7 @@ def apply_export(
     known = first_lookup.unionByName(
         spark.read.schema(part_streets).parquet(streets_path).where(F.col("load_us") < load).select(*LOOKUP_COLUMNS)
     ).select(F.col("street_name").alias("_known"))
-    keys = join_lookup(distinct_street_keys(export), known, F.col("street_name") == F.col("_known"), "left_anti")
+    keys = join_lookup(distinct_street_keys(export), known, ("street_name", "_known"), "left_anti")
     run_ts = dt.datetime.fromtimestamp(load / 1_000_000, dt.timezone.utc)
     _write_part(resolve_keys(keys, responses, run_ts), streets_path, load)
 

@@ -85,7 +85,7 @@ def monthly_joined(staged: DataFrame, staged_locations: DataFrame) -> DataFrame:
     return join_lookup(
         staged.select("month", "town", "flat_type", "street_name", "floor_area_sqm", "resale_price"),
         locations,
-        F.col("street_name") == F.col("_loc_street"),
+        ("street_name", "_loc_street"),
         "left",
     )
 

@@ -108,8 +108,8 @@ def baseline_prediction(train: DataFrame, test: DataFrame) -> DataFrame:
     Returns the test rows with a ``_baseline`` column.
     """
     ppsqm = F.col("resale_price") / F.col("floor_area_sqm")
-    pair = summarize(train, ["town", "flat_type"], median_of=ppsqm, median_name="_pair_ppsqm").drop("transaction_count")
-    by_type = summarize(train, ["flat_type"], median_of=ppsqm, median_name="_type_ppsqm").drop("transaction_count")
+    pair = summarize(train, ["town", "flat_type"], median_of=ppsqm, median_name="_pair_ppsqm", many_values=True).drop("transaction_count")
+    by_type = summarize(train, ["flat_type"], median_of=ppsqm, median_name="_type_ppsqm", many_values=True).drop("transaction_count")
     joined = join_lookup(
         join_lookup(test, pair, ["town", "flat_type"], "left", materialize=True), by_type, ["flat_type"], "left", materialize=True
     )

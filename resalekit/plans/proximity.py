@@ -109,7 +109,7 @@ def proximity_enrichment(spark: SparkSession, tables_dir: str, warehouse: str |
             F.max(F.when(school, F.col("distance_m"))).alias("school_distance_m"),
         )
     )
-    sales = join_lookup(staged_sales(spark, tables_dir), per_street, F.col("street_name") == F.col("_street"), "left")
+    sales = join_lookup(staged_sales(spark, tables_dir), per_street, ("street_name", "_street"), "left")
     enriched = sales.select(
         *STAGED_COLUMNS, "nearest_station", "station_distance_m", "nearest_school", "school_distance_m"
     )

@@ -88,7 +88,7 @@ def records(
     )
     per_file = headers.select(F.col("file_path").alias("_header_path"), "header")
     with_header = join_lookup(
-        data, per_file, F.col("file_path") == F.col("_header_path"), "inner", max_rows=HEADER_BROADCAST_ROWS, materialize=materialize
+        data, per_file, ("file_path", "_header_path"), "inner", max_rows=HEADER_BROADCAST_ROWS, materialize=materialize
     )
     out = [F.col("file_path"), F.col("line_no")]
     for c in SOURCE_COLUMNS:

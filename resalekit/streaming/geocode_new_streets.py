@@ -33,7 +33,7 @@ def geocode_new_streets_stream(
 
     def resolve(batch: DataFrame, batch_id: int) -> None:
         known = spark.read.parquet(lookup_path).select(F.col("street_name").alias("_known"))
-        new_keys = join_lookup(distinct_street_keys(batch), known, F.col("street_name") == F.col("_known"), "left_anti")
+        new_keys = join_lookup(distinct_street_keys(batch), known, ("street_name", "_known"), "left_anti")
         resolved = attach_answers(new_keys, answers, dt.datetime.now(dt.timezone.utc))
         resolved.write.mode("append").parquet(lookup_path)
 
