@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from resalekit.functions.parse import safe_double
 
 ANSWERS = "array<struct<results: array<struct<LATITUDE: string, LONGITUDE: string>>>>"
+# By default this parser takes more than JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def first_candidate(body: Column) -> dict[str, Column]:
@@ -26,7 +28,7 @@ def first_candidate(body: Column) -> dict[str, Column]:
     # with anything after its object is not accepted.
     text = F.concat(F.lit("["), body, F.lit("]"))
     # It also refuses an object that repeats a key; read by its known members, the last one counts.
-    v = F.coalesce(F.try_parse_json(text), F.try_parse_json(F.to_json(F.from_json(text, ANSWERS))))
+    v = F.coalesce(F.try_parse_json(text), F.try_parse_json(F.to_json(F.from_json(text, ANSWERS, STRICT_JSON))))
     alone = F.array_size(F.try_variant_get(v, "$", "array<variant>")) == 1
     is_object = F.coalesce(alone & F.try_variant_get(v, "$[0]", "map<string,variant>").isNotNull(), F.lit(False))
     results = F.try_variant_get(v, "$[0].results", "array<variant>")

@@ -11,9 +11,10 @@ reads them twice: ``call_resolver`` is meant to be followed by a write (see
 ``plans.geocoding.geocode_with_resolver``); a recomputed partition would call the
 service again.
 
-Rate limit: the service allows one call per ``min_interval`` seconds overall, so
-each of ``partitions`` concurrent partitions waits ``min_interval * partitions``
-between its calls. A 429 answer or a failed connection is retried after
+Rate limit: the service allows one call per ``min_interval`` seconds overall. Time is
+cut into slots, and each of the concurrent partitions has slots of its own, so no two
+calls come close however the partitions start and pause. That needs workers whose clocks
+agree to within ``SLACK`` seconds. A 429 answer or a failed connection is retried after
 ``retry_pause`` seconds, up to ``max_attempts`` attempts in all.
 """
 
@@ -21,10 +22,12 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import math
 import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,24 +46,56 @@ RESPONSE_SCHEMA = T.StructType(
 # (None, None) or raises OSError when no connection was made.
 Resolver = Callable[[str], tuple[int | None, str | None]]
 RETRY_STATUS = 429
+# A call may start so many seconds late in its slot.
+SLACK = 0.05
 
 
 def _utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
+class Timetable:
+    """The times at which one of several workers may call the service.
+
+    Slots are ``min_interval + SLACK`` seconds apart since the epoch and go round the
+    workers; a worker that misses the beginning of its slot waits for its next one.
+    """
+
+    def __init__(
+        self,
+        worker: int,
+        workers: int,
+        min_interval: float,
+        clock: Callable[[], dt.datetime],
+        sleep: Callable[[float], None],
+    ):
+        self.clock, self.sleep = clock, sleep
+        self.first, self.round = worker * (min_interval + SLACK), workers * (min_interval + SLACK)
+        self.last = -1
+
+    def next_turn(self) -> dt.datetime:
+        """Wait for the worker's next slot; returns the time of the call."""
+        while True:
+            now = self.clock()
+            self.last = max(self.last + 1, math.ceil((now.timestamp() - self.first) / self.round))
+            start = self.first + self.last * self.round
+            self.sleep(max(0.0, start - now.timestamp()))
+            now = self.clock()
+            if now.timestamp() - start <= SLACK:
+                return now
+
+
 def _attempts(
     street: str,
     resolver: Resolver,
     max_attempts: int,
     retry_pause: float,
-    wait: float,
-    clock: Callable[[], dt.datetime],
+    next_turn: Callable[[], dt.datetime],
     sleep: Callable[[float], None],
 ) -> list[tuple]:
     rows: list[tuple] = []
     for attempt in range(1, max_attempts + 1):
-        requested_at = clock()
+        requested_at = next_turn()
         if rows:
             # A clock may stand still between two quick calls; a later attempt has a later time.
             requested_at = max(requested_at, rows[-1][2] + dt.timedelta(microseconds=1))
@@ -69,7 +104,6 @@ def _attempts(
         except OSError:
             status, body = None, None
         rows.append((street, attempt, requested_at, status, body))
-        sleep(wait)
         if status is not None and status != RETRY_STATUS:
             break
         if attempt < max_attempts:
@@ -93,16 +127,16 @@ def call_resolver(
     sessions are created where they are used. ``clock`` and ``sleep`` default to
     the wall clock and ``time.sleep``.
     """
-    wait = min_interval * partitions
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         resolver = make_resolver()
         now = clock or _utc_now
         pause = sleep or time.sleep
+        turns = Timetable(TaskContext.get().partitionId(), partitions, min_interval, now, pause)
         for batch in batches:
             rows = []
             for street in batch["street_name"]:
-                rows.extend(_attempts(street, resolver, max_attempts, retry_pause, wait, now, pause))
+                rows.extend(_attempts(street, resolver, max_attempts, retry_pause, turns.next_turn, pause))
             yield pd.DataFrame(rows, columns=[f.name for f in RESPONSE_SCHEMA.fields])
 
     return keys.select("street_name").repartition(partitions, "street_name").mapInPandas(run, RESPONSE_SCHEMA)
@@ -132,7 +166,7 @@ def replay_resolver(keys: DataFrame, recording: DataFrame, max_attempts: int = 3
                     status, body = by_call.get(next(calls), (None, None))
                     return (None, None) if status is None else (status, body)
 
-                rows.extend(_attempts(street, resolver, max_attempts, 0.0, 0.0, _utc_now, lambda _: None))
+                rows.extend(_attempts(street, resolver, max_attempts, 0.0, _utc_now, lambda _: None))
             out = pd.DataFrame(rows, columns=RESPONSE_SCHEMA.names)
             yield out.astype({"attempt": "int32", "status_code": "Int32"})
 

@@ -162,7 +162,11 @@ def affordability_index_frame(staged: DataFrame, as_of: dt.date | str | None = N
     The index is a price per square metre, so higher means less affordable.
     """
     recent = staged.where(F.col("month") >= window_start(as_of))
-    s = _price_area_summary(recent, ["town", "flat_type"])
+    return affordability_columns(_price_area_summary(recent, ["town", "flat_type"]))
+
+
+def affordability_columns(s: DataFrame) -> DataFrame:
+    """Add the index to a rounded summary per town and flat type."""
     return s.select(*AFFORDABILITY_COLUMNS[:-1], affordability_index_expr().alias("affordability_index"))
 
 
@@ -180,7 +184,12 @@ def quarterly_trends_frame(staged: DataFrame) -> DataFrame:
         median_of=F.col("resale_price"),
         median_name="_median",
     )
-    s = s.select(
+    return quarterly_changes(quarterly_levels(s))
+
+
+def quarterly_levels(s: DataFrame) -> DataFrame:
+    """Rounded count, mean and median of each quarter."""
+    return s.select(
         "quarter",
         "town",
         "flat_type",
@@ -188,9 +197,13 @@ def quarterly_trends_frame(staged: DataFrame) -> DataFrame:
         round_exact_mean(F.col("_avg_price"), 0).alias("avg_resale_price"),
         round_half_away(F.col("_median"), 0).alias("median_resale_price"),
     )
+
+
+def quarterly_changes(levels: DataFrame) -> DataFrame:
+    """Add each quarter's change against the previous one observed."""
     by_group = Window.partitionBy("town", "flat_type").orderBy("quarter")
     prev = F.lag("median_resale_price").over(by_group)
-    return s.select(
+    return levels.select(
         *QUARTERLY_COLUMNS[:-2],
         prev.alias("prev_quarter_median"),
         percent_change(F.col("median_resale_price"), prev).alias("qoq_change_pct"),

@@ -52,6 +52,17 @@ def overwrite_table(spark: SparkSession, df: DataFrame, name: str, warehouse: st
     return spark.read.parquet(path)
 
 
+def write_part(df: DataFrame, path: str, load: int) -> None:
+    """Write ``df`` as the part of a table that belongs to one load, replacing only that part."""
+    (
+        df.withColumn("load_us", F.lit(load))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("load_us")
+        .parquet(path)
+    )
+
+
 def merge_table(spark: SparkSession, merged: DataFrame, path: str) -> DataFrame:
     """Overwrite a table with a DataFrame computed from that same table.
 

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLE_NAMES = ["resale_raw", "resale_csv_lines", "geocode_responses", "street_locations"]
+TABLE_NAMES = ["resale_raw", "resale_exports", "resale_csv_lines", "geocode_responses", "street_locations"]
 
 
 def data_dir(sf: str) -> str:
