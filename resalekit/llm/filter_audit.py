@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from resalekit.llm.text_trie import TextTrie
-from resalekit.llm.words import mix64, slices, split_words, sum_ranges, utf8_buffer
+from resalekit.llm.words import mix64, releasing, slices, split_words, sum_ranges, utf8_buffer
 from resalekit.session import new_run_dir
 from resalekit.sources.tables import read_table
 
@@ -174,10 +174,10 @@ def failure_masks(docs: DataFrame, max_bytes: int = MAX_TRIE_BYTES) -> DataFrame
     kinds = "doc_id long, part string, mask int, n long"
     path = f"{new_run_dir(docs.sparkSession, 'filter-audit')}/screened"
     judged = docs.select(F.col("doc_id").cast("long"), F.coalesce("part", F.lit("")).alias("part"), "text")
-    judged.mapInArrow(_screen, f"{kinds}, text string").write.parquet(path)
+    judged.mapInArrow(releasing(_screen), f"{kinds}, text string").write.parquet(path)
     screened = docs.sparkSession.read.parquet(path)
     ordered = with_prefix(screened.where("text is not null"), max_bytes).repartitionByRange("prefix").sortWithinPartitions("prefix")
-    marked = ordered.mapInArrow(_mark_copies(max_bytes), kinds)
+    marked = ordered.mapInArrow(releasing(_mark_copies(max_bytes)), kinds)
     return screened.where("text is null").drop("text").unionByName(marked)
 
 

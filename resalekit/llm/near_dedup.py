@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from resalekit.llm.components import connected_components
 from resalekit.llm.grouping import key_runs
-from resalekit.llm.words import mix64, shingles, slices, split_words
+from resalekit.llm.words import mix64, releasing, shingles, slices, split_words
 from resalekit.session import new_run_dir
 from resalekit.sources.tables import read_table
 
@@ -126,7 +126,7 @@ def _loose_links(classes: DataFrame) -> DataFrame:
         .select("node", F.xxhash64("tree", "label").alias("region"))
     )
     path = f"{new_run_dir(classes.sparkSession, 'near-duplicates')}/links"
-    ordered.mapInArrow(_region_links, "a long, b long, region long").write.parquet(path)
+    ordered.mapInArrow(releasing(_region_links), "a long, b long, region long").write.parquet(path)
     links = classes.sparkSession.read.parquet(path)
     # Two heads per task at most, so these rows are few.
     ends = links.where("region is not null").select("a", "region")
@@ -252,7 +252,7 @@ def _rest_regions(docs: DataFrame, members: DataFrame, percent: int, max_shingle
     """
     spark = docs.sparkSession
     texts = _texts(docs, members.select("node", "cluster", "joined"))
-    found = texts.select("text").mapInArrow(_shingle_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    found = texts.select("text").mapInArrow(releasing(_shingle_counts), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(1 << COUNT_BITS, np.int64)
     counts[found["slot"].to_numpy()] = found["n"].to_numpy()
 
@@ -268,7 +268,7 @@ def _rest_regions(docs: DataFrame, members: DataFrame, percent: int, max_shingle
 
     path = f"{new_run_dir(spark, 'near-duplicates')}/rare"
     kinds = "node long, cluster long, joined long, shingle long, leading boolean"
-    rare = texts.mapInArrow(entries, kinds).select("node", "joined", "leading", F.xxhash64("cluster", "shingle").alias("shared"))
+    rare = texts.mapInArrow(releasing(entries), kinds).select("node", "joined", "leading", F.xxhash64("cluster", "shingle").alias("shared"))
     rare.write.parquet(path)
     rare = spark.read.parquet(path)
     heads = (
@@ -323,12 +323,12 @@ def near_links(docs: DataFrame, regions: DataFrame, percent: int) -> DataFrame:
             linked = root != np.arange(len(root))
             yield pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(nodes[root[linked]])], ["a", "b"])
 
-    sets = _texts(docs, regions.select("node").distinct()).mapInArrow(_shingle_sets, "node long, shingles array<long>")
+    sets = _texts(docs, regions.select("node").distinct()).mapInArrow(releasing(_shingle_sets), "node long, shingles array<long>")
     return (
         sets.join(regions, "node")
         .repartition("region")
         .sortWithinPartitions("region", "node")
-        .mapInArrow(compare, "a long, b long")
+        .mapInArrow(releasing(compare), "a long, b long")
     )
 
 
@@ -343,7 +343,7 @@ def near_components(docs: DataFrame, percent: int = 85, max_shingles: int = MAX_
     spark = docs.sparkSession
     path = f"{new_run_dir(spark, 'near-duplicates')}/signatures"
     kinds = "doc_id long, n_shingles long, set_a long, set_b long, signature array<int>"
-    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_signatures, kinds).write.parquet(path)
+    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(releasing(_signatures), kinds).write.parquet(path)
     signed = spark.read.parquet(path)
     same_set = ["n_shingles", "set_a", "set_b"]
     able = signed.where("doc_id is not null and n_shingles > 0")

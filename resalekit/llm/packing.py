@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resalekit.llm.token_ids import count_tokens, tokenizer_json
+from resalekit.llm.words import releasing
 from resalekit.sources.tables import read_table
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
@@ -125,7 +126,7 @@ def pack_documents(docs: DataFrame, lengths: Sequence[int] = LENGTHS, window: in
     dealt = pieces.withColumn("deal", F.xxhash64("doc_id", "piece", "n_tokens")).repartition("deal")
     ordered = dealt.sortWithinPartitions("deal", "doc_id", "piece").withColumn("task", F.spark_partition_id().cast("long"))
     return ordered.mapInArrow(
-        assign,
+        releasing(assign),
         "doc_id long, piece long, start long, n_tokens long, sequence long, position long, sequence_length long",
     )
 

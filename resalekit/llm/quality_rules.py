@@ -10,6 +10,7 @@ that breaks no rule stays, whatever its host.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resalekit.llm.words import mix64, slices, span_hashes, split_words, utf8_buffer
+from resalekit.llm.words import mix64, release_memory, slices, span_hashes, split_words, sum_ranges, utf8_buffer
+from resalekit.operators.joins import join_lookup
+from resalekit.session import new_run_dir
 from resalekit.sources.tables import read_table
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
@@ -38,10 +41,6 @@ STRICT = Limits(symbols=0.1, dup_lines=0.05)
 LENIENT = Limits(symbols=0.3, dup_lines=0.1)
 
 
-def _per_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    return np.diff(np.concatenate([[0], np.cumsum(values)])[offsets])
-
-
 def _repeat_words(hashes: np.ndarray) -> int:
     """Words of one text that lie in a 3-word window that occurs more than once."""
     if len(hashes) < 4:
@@ -85,8 +84,8 @@ def measure(texts: pa.Array) -> pd.DataFrame:
     return pd.DataFrame(
         {
             "n_words": np.diff(words.bounds),
-            "word_chars": _per_text(chars, words.bounds),
-            "n_symbols": _per_text(_SYMBOL[data], offsets),
+            "word_chars": sum_ranges(chars, words.bounds),
+            "n_symbols": sum_ranges(_SYMBOL[data], offsets),
             "n_dup_lines": _dup_lines(data, offsets, words.starts),
             "n_repeat_words": np.array([_repeat_words(words.hashes[a:b]) for a, b in pairs], dtype=np.int64),
         }
@@ -97,11 +96,13 @@ def text_measures(text: Column) -> Column:
     """A struct of ``MEASURES`` for a text column."""
 
     @F.arrow_udf(MEASURES)
-    def run(texts: pa.Array) -> pa.Array:
-        # Small slices: a text's bytes need several times their size in arrays.
-        parts = [measure(texts[low:high]) for low, high in slices(texts, 1 << 18)]
-        measures = pd.concat(parts, ignore_index=True) if parts else measure(texts)
-        return pa.Table.from_pandas(measures, preserve_index=False).to_struct_array().combine_chunks()
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            # Small slices: a text's bytes need several times their size in arrays.
+            parts = [measure(texts[low:high]) for low, high in slices(texts, 1 << 18)]
+            measures = pd.concat(parts, ignore_index=True) if parts else measure(texts)
+            yield pa.Table.from_pandas(measures, preserve_index=False).to_struct_array().combine_chunks()
+        release_memory()
 
     return run(text)
 
@@ -135,6 +136,32 @@ def host_rates(measured: DataFrame, host: str = "host") -> DataFrame:
     return hosts.select(host, "n_docs", "n_failed", shrunk.alias("fail_rate"))
 
 
+def _host_key(host: str) -> Column:
+    """A host's name as a key that is never null."""
+    return F.coalesce(F.concat(F.lit("="), F.col(host)), F.lit(""))
+
+
+def judge(measured: DataFrame, slim: DataFrame, bad_rate: float = 0.3) -> DataFrame:
+    """Add ``base_failed``, ``host_fail_rate`` and ``kept`` to rows with ``host`` and ``measures``.
+
+    ``slim`` has the same two columns of all documents, and tells how hosts do.
+    """
+    path = f"{new_run_dir(slim.sparkSession, 'quality-rules')}/hosts"
+    host_rates(slim.withColumn("host", _host_key("host"))).write.parquet(path)
+    hosts = slim.sparkSession.read.parquet(path).select(F.col("host").alias("judged"), F.col("fail_rate").alias("host_fail_rate"))
+    joined = join_lookup(measured.withColumn("host", _host_key("host")), hosts, ("host", "judged"))
+    strict = F.coalesce(F.col("host_fail_rate") > bad_rate, F.lit(False))
+    broken = F.when(strict, breaks(STRICT)).otherwise(breaks(LENIENT))
+    return joined.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & ~broken)
+
+
+def write_measures(docs: DataFrame, text: str, *others: str | Column) -> DataFrame:
+    """``measures`` of each text and other columns, written once to the shared folder."""
+    path = f"{new_run_dir(docs.sparkSession, 'quality-rules')}/measures"
+    docs.select(*others, text_measures(F.col(text)).alias("measures")).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def judge_documents(docs: DataFrame, text: str = "text", host: str = "source", bad_rate: float = 0.3) -> DataFrame:
     """Every row of ``docs`` as struct ``doc``, with its measures and verdict.
 
@@ -142,26 +169,19 @@ def judge_documents(docs: DataFrame, text: str = "text", host: str = "source", b
     ``base_failed``, ``host_fail_rate`` and ``kept``. A document is kept if it passes
     the base rules and meets the lenient limits, or the strict ones where its host's
     shrunk failure rate is over ``bad_rate``. A null or empty text has no words and
-    fails. Repeated rows are judged alike and all returned; an empty table gives an
-    empty result.
+    fails; very long texts are measured as a whole. Repeated rows are judged alike and all
+    returned; an empty table gives an empty result.
     """
-    measured = docs.select(
-        F.struct("*").alias("doc"), F.col(host).alias("host"), text_measures(F.col(text)).alias("measures")
-    )
-    slim = docs.select(F.col(host).alias("host"), text_measures(F.col(text)).alias("measures"))
-    hosts = host_rates(slim).select(F.col("host").alias("judged"), F.col("fail_rate").alias("host_fail_rate"))
-    joined = measured.join(hosts, F.col("host").eqNullSafe(F.col("judged")), "left")
-    strict = F.coalesce(F.col("host_fail_rate") > bad_rate, F.lit(False))
-    broken = F.when(strict, breaks(STRICT)).otherwise(breaks(LENIENT))
-    return joined.select(
-        "doc", "measures", base_failed().alias("base_failed"), "host_fail_rate", (~base_failed() & ~broken).alias("kept")
-    )
+    slim = write_measures(docs, text, F.col(host).alias("host"))
+    measured = docs.select(F.struct("*").alias("doc"), F.col(host).alias("host"), text_measures(F.col(text)).alias("measures"))
+    return judge(measured, slim, bad_rate).select("doc", "measures", "base_failed", "host_fail_rate", "kept")
 
 
 def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and verdict of every document in the table ``documents``."""
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text", "source"])
-    return judge_documents(docs).select("doc.doc_id", "measures.*", "base_failed", "kept", "host_fail_rate")
+    measured = write_measures(docs, "text", "doc_id", F.col("source").alias("host"))
+    return judge(measured, measured).select("doc_id", "measures.*", "base_failed", "kept", "host_fail_rate")
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:

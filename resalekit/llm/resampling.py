@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resalekit.llm.ordering import number_in_order
-from resalekit.llm.words import lower_case, slices, sum_ranges, utf8_buffer, word_spans
+from resalekit.llm.words import lower_case, releasing, slices, sum_ranges, utf8_buffer, word_spans
 from resalekit.session import new_run_dir, shared_dir
 from resalekit.sources.tables import read_table
 
@@ -88,7 +88,7 @@ def count_buckets(texts: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["bucket", "n"])
 
-    sums = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    sums = texts.select("text").mapInArrow(releasing(count), "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     out = np.zeros(buckets, np.int64)
     for row in sums.collect():
         out[row["bucket"]] = row["n"]
@@ -123,7 +123,7 @@ def score_documents(docs: DataFrame, gains: np.ndarray, seed: str = SEED) -> Dat
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_features", "weight", "score"])
 
     kinds = "doc_id long, n_features long, weight long, score long"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, kinds)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(releasing(score), kinds)
 
 
 def weighted_median(keys: list[tuple], sizes: list[int]) -> tuple:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resalekit.llm.words import slices, span_hashes, split_words, utf8_buffer
+from resalekit.llm.words import releasing, slices, span_hashes, split_words, utf8_buffer
 from resalekit.session import new_run_dir
 from resalekit.sources.tables import read_table
 
@@ -169,10 +169,10 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return (
         docs.where("doc_id is not null")
         .select(F.col("doc_id").cast("long"), "text", "copy")
-        .mapInArrow(_hash_runs(min_words), f"run long, {place}, again boolean")
+        .mapInArrow(releasing(_hash_runs(min_words)), f"run long, {place}, again boolean")
         .repartition("run")
         .sortWithinPartitions(*RUN)
-        .mapInArrow(_again, place)
+        .mapInArrow(releasing(_again), place)
     )
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from resalekit.llm.words import slices, take_runs
+from resalekit.llm.words import releasing, slices, take_runs
 from resalekit.session import new_run_dir
 from resalekit.sources.tables import read_table
 
@@ -54,8 +54,6 @@ class WordCache:
         # Spark runs a task on every core already; more threads only take memory.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        # The text of a special token is ordinary text in a document.
-        self.tokenizer.encode_special_tokens = True
         self.max_words = max_words
         # A byte-level piece has one character for each of its bytes.
         pieces = self.tokenizer.get_vocab()
@@ -153,7 +151,8 @@ def write_token_ids(
     """Encode ``docs`` (``doc_id``, ``text``) and write the id table to ``path``.
 
     Documents go to the files in ascending order of ``doc_id``, null ids first, and rows
-    that repeat an id one after the other. A null text is empty and has its end id only.
+    that repeat an id one after the other. A null text is empty and has its end id only. The
+    text of a special token gives that token's id. An empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
@@ -187,14 +186,20 @@ def write_token_ids(
         for batch in batches:
             if batch.num_rows:
                 state["shard"] = batch["shard"][0].as_py()
-            names = iter(batch["doc_id"].to_pylist())
             for first, after in slices(batch["text"], 1 << 22):
                 found, ends = cache.encode(batch["text"][first:after])
-                for low, high in zip([0, *ends[:-1]], ends):
-                    doc_ids.append(next(names))
-                    ids.append(np.append(found[low:high], np.uint32(end_id)))
-                    sizes.append(len(ids[-1]))
-                    held += sizes[-1]
+                found = np.insert(found, ends, np.uint32(end_id))
+                ends = ends + np.arange(1, len(ends) + 1)
+                names, done = batch["doc_id"][first:after].to_pylist(), 0
+                while done < len(ends):
+                    # Whole documents, up to the one that fills the segment.
+                    start = ends[done - 1] if done else 0
+                    last = min(int(np.searchsorted(ends, start + segment - held)) + 1, len(ends))
+                    ids.append(found[start : ends[last - 1]])
+                    doc_ids += names[done:last]
+                    sizes += np.diff(ends[done:last], prepend=start).tolist()
+                    held += len(ids[-1])
+                    done = last
                     if held >= segment:
                         yield flush()
                         held = 0
@@ -209,15 +214,16 @@ def write_token_ids(
         ]
     )
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(encode, SEGMENT_COLUMNS).write.option(
+    ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(releasing(encode), SEGMENT_COLUMNS).write.option(
         "compression", "none"
     ).parquet(path)
 
 
-def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
+def read_token_ids(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
     """One row per document of an id table: ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32``, ``ids``.
 
-    ``start`` counts the ids of all documents before it.
+    ``start`` counts the ids of all documents before it. Without ``with_ids`` the files are
+    read all the same, but ``ids`` is null.
     """
     segments = spark.read.parquet(path)
     # One row per file's task, however long the documents are.
@@ -239,13 +245,15 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
                         pa.array(row["shard_start"] + ends - sizes),
                         pa.array(sizes),
                         pa.array(crcs, pa.int64()),
-                        pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), pa.array(ids.view(np.int32))),
+                        pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), pa.array(ids.view(np.int32)))
+                        if with_ids
+                        else pa.nulls(len(sizes), pa.list_(pa.int32())),
                     ],
                     ["shard", "doc_id", "at", "n_tokens", "ids_crc32", "ids"],
                 )
 
     kinds = "shard int, doc_id long, at long, n_tokens long, ids_crc32 long, ids array<int>"
-    read = segments.mapInArrow(decode, kinds)
+    read = segments.mapInArrow(releasing(decode), kinds)
     return read.join(F.broadcast(offsets), "shard").select(
         "doc_id", (F.col("at") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32", "ids"
     )
@@ -268,11 +276,11 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
                 sizes = cache.count(batch["text"][low:high])
                 yield pa.RecordBatch.from_arrays([batch["doc_id"][low:high], pa.array(sizes)], ["doc_id", "n_tokens"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(count, "doc_id long, n_tokens long")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(releasing(count), "doc_id long, n_tokens long")
 
 
 def token_id_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the ids of the table ``documents`` and return what the files hold of each."""
     path = f"{new_run_dir(spark, 'token-ids')}/segments"
     write_token_ids(read_table(spark, tables_dir, "documents", ["doc_id", "text"]), path, tokenizer_json(tokenizer_dir))
-    return read_token_ids(spark, path).drop("ids")
+    return read_token_ids(spark, path, with_ids=False).drop("ids")

@@ -8,9 +8,10 @@ per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,30 @@ def _powers(base: int, n: int) -> np.ndarray:
     return _power_table(base, 1 << max(20, int(n).bit_length()))[:n]
 
 
+def release_memory() -> None:
+    """Give memory that arrays no longer need back to the system."""
+    _power_table.cache_clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
+def releasing(stream: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Let a function over batches release memory at the end of each task.
+
+    Spark keeps Python workers for later tasks, also those of other stages, and what a
+    worker still holds is missing there.
+    """
+
+    @wraps(stream)
+    def run(batches: Iterator) -> Iterator:
+        yield from stream(batches)
+        release_memory()
+
+    return run
+
+
 def slices(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges of ``texts`` with about ``max_bytes`` of text each, and one row at least.
 

@@ -142,7 +142,7 @@ def test_passages_are_found_in_mid_sentence(spark):
 def test_token_ids_round_trip(odd_docs, scratch):
     text = token_ids.tokenizer_json()
     tokenizer = Tokenizer.from_str(text)
-    tokenizer.encode_special_tokens = True
+    assert len(tokenizer.encode("<|endoftext|>", add_special_tokens=False).ids) == 1
     for bits in (False, True):
         path = f"{scratch}/ids-{bits}"
         token_ids.write_token_ids(odd_docs, path, text, bits=bits, segment=3000)
