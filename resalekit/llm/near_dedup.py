@@ -187,29 +187,58 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([batch["node"][low:high], lists], ["node", "shingles"])
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of the ranges that begin at ``starts``, one range after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+
+
 def link_sets(values: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
     """For each set the first set of its component, where sets are linked at ``percent``.
 
-    Set ``i`` is ``values[bounds[i]:bounds[i + 1]]``, without repeats and not empty. Each
-    set is compared once with all sets that have no component yet.
+    Set ``i`` is ``values[bounds[i]:bounds[i + 1]]``, without repeats and not empty. Sets
+    that are alike share one of their rarest values, so a set is only compared with those
+    that hold such a value among their own rarest and have no component yet. Many unlike
+    sets thus cost little more than their values.
     """
-    codes = np.unique(values, return_inverse=True)[1]
-    sizes = np.diff(bounds)
+    _, codes, counts = np.unique(values, return_inverse=True, return_counts=True)
+    codes, sizes = codes.astype(np.int32), np.diff(bounds)
+    owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    order = np.lexsort((codes, counts[codes], owner))
+    # At least ``percent`` of a set is common, so its first common value has so many after it.
+    rare = np.arange(len(codes)) - bounds[owner] <= (sizes - -(-percent * sizes // 100))[owner]
+    rarest, holder = codes[order[rare]], owner[rare]
+    del order, owner, rare
+    first = np.searchsorted(holder, np.arange(len(sizes) + 1))
+    holders = holder[np.argsort(rarest, kind="stable")]
+    # Sets without a component among the holders of each value.
+    free = np.bincount(rarest, minlength=len(counts))
+    starts, n_holders = np.cumsum(free) - free, free.copy()
+
     root = np.full(len(sizes), -1)
-    mine = np.zeros(codes.max(initial=-1) + 1, bool)
+    mine = np.zeros(len(counts), bool)
     for seed in range(len(sizes)):
         if root[seed] >= 0:
             continue
         root[seed] = seed
+        free[rarest[first[seed] : first[seed + 1]]] -= 1
         found = [seed]
         while found:
             at = found.pop()
+            keys = rarest[first[at] : first[at + 1]]
+            keys = keys[free[keys] > 0]
+            if not len(keys):
+                continue
+            near = holders[_ranges(starts[keys], n_holders[keys])]
+            near = np.unique(near[root[near] < 0])
             own = codes[bounds[at] : bounds[at + 1]]
             mine[own] = True
-            shared = np.add.reduceat(mine[codes], bounds[:-1], dtype=np.int64)
+            ends = np.cumsum(sizes[near])
+            shared = np.add.reduceat(mine[codes[_ranges(bounds[near], sizes[near])]], ends - sizes[near], dtype=np.int64)
             mine[own] = False
-            linked = np.flatnonzero((root < 0) & (100 * shared >= percent * (sizes + sizes[at] - shared)))
+            linked = near[100 * shared >= percent * (sizes[near] + sizes[at] - shared)]
             root[linked] = seed
+            np.subtract.at(free, rarest[_ranges(first[linked], first[linked + 1] - first[linked])], 1)
             found.extend(linked.tolist())
     return root
 
