@@ -6,6 +6,7 @@ import os
 import re
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -51,9 +52,11 @@ def test_exact_copies_match_brute_force(odd_docs):
 
 
 def test_buckets_split_until_their_keys_fit():
-    buckets = exact_dedup.split_buckets({0: 90, 1: 20, 5: 10, 9000: 100}, 100)
-    assert sum(width for _, _, width in buckets) == 1 << exact_dedup.MAX_DEPTH
-    sizes = [sum(n for s, n in {0: 90, 1: 20, 5: 10, 9000: 100}.items() if f <= s < f + w) for _, f, w in buckets]
+    counts = {0: 90, 1: 20, 5: 10, 9000: 100}
+    buckets = exact_dedup.split_buckets(counts, 100, 14)
+    assert sum(width for _, width, _ in buckets) == 1 << 14
+    sizes = [sum(n for s, n in counts.items() if f <= s < f + w) for f, w, _ in buckets]
+    assert sizes == [n for _, _, n in buckets]
     assert max(sizes) <= 100 and sum(sizes) == 220
 
 
@@ -63,11 +66,28 @@ def test_copies_are_grouped_and_found_by_bucket(odd_docs):
     directory = exact_dedup.build_directory(exact_dedup.write_entries(docs), capacity=5)
     whole = exact_dedup.build_index(docs, directory)
     bucket = whole.first().bucket
-    part = exact_dedup.build_index(docs, directory.where(f"bucket = {bucket}"))
+    part = exact_dedup.build_index(docs, replace(directory, slots=directory.slots.where(f"bucket = {bucket}")))
     assert whole.select("bucket").distinct().count() > 1
     assert sorted(part.collect()) == sorted(whole.where(f"bucket = {bucket}").collect())
 
 
+def test_the_directory_grows_with_the_keys_and_tasks_own_ranges(spark):
+    """Made-up texts, one of which has a third of all rows."""
+    texts = [f"text {i}" for i in range(1000)] + ["busy " * 9] * 500
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    entries = exact_dedup.write_entries(docs)
+    depths = [exact_dedup.build_directory(entries, capacity).depth for capacity in (2000, 200, 20)]
+    assert depths[0] < depths[1] < depths[2]
+    directory = exact_dedup.build_directory(entries, 20)
+    held = exact_dedup.with_bucket(entries.select("key").distinct(), directory).collect()
+    assert max(Counter(r.bucket for r in held).values()) <= 20
+    by_key = [r.owner for r in sorted(held, key=lambda r: r.key % (1 << 64))]
+    assert by_key == sorted(by_key) and len(set(by_key)) == directory.tasks
+    assert directory.busy.count() == 1
+    got = exact_dedup.group_copies(docs, 20).collect()
+    assert {(r.doc_id, r.keep_id, r.group_size) for r in got} == {(i, i, 1) if i < 1000 else (i, 1000, 500) for i in range(1500)}
+
+
 def near_brute(rows, percent):
     sets = {}
     for doc_id, text in rows:
