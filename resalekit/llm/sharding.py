@@ -1,18 +1,29 @@
 """Deal documents to shards of equal size that keep linked documents together.
 
-Label propagation finds the groups: every linked document starts with a label of its own
-and then takes, round by round, the smallest label among its neighbours, until no label
-moves. Whole groups are then dealt to the shards, the largest first, each to a shard with
-room for it. Only a group that is larger than a shard is split, into as few parts as
-possible, and one that no shard has room for any more. Documents without a link go last and
-fill the shards up, so that their numbers of rows are at most one apart.
-
-Everything runs as DataFrame operations; the driver only sees one count per shard
-and per size of a group.
+Balanced label propagation: a document's label is its shard. All documents start in shards
+dealt by chance, and documents with the same text are linked. Then linked documents move,
+round by round, to the shard that holds most of their neighbours:
+
+1. Each group of linked documents counts its members in every shard, and wishes for the
+   shard with most of them among those with room for the whole group.
+2. Every shard admits wishes up to its quota, larger groups first. Refused groups wish again
+   in the next round. A shard that refused a group has no room for it any more, so there are
+   at most as many rounds as shards, and one more.
+
+Groups that hold a good part of a shard come before all others, one after the other, as small
+groups would otherwise leave no room for them. There are few of them, whatever the number of
+documents. A group larger than a shard is split into as few parts as possible.
+Documents without a link, and groups that no shard has room for any more, fill the shards up,
+so that their numbers of rows are at most one apart.
+
+Everything runs as DataFrame operations; the driver only sees counts: per shard, per size of a
+group, and of the few large groups.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +31,8 @@ from resalekit.session import new_run_dir, shared_dir
 from resalekit.sources.tables import read_table
 
 SHARDS = 8
+# A group is large if it holds more than this part of a shard.
+LARGE_PART = 64
 
 
 def _by_shard(values: list[int], shard: Column) -> Column:
@@ -31,82 +44,104 @@ def _counts(placed: DataFrame, shards: int) -> list[int]:
     return [found.get(s, 0) for s in range(shards)]
 
 
-def number_rows(rows: DataFrame, part: str) -> DataFrame:
-    """Add ``number``: 0, 1, 2, ... within each ``part``, in the order of ``node``.
+def number_rows(rows: DataFrame, *parts: str) -> DataFrame:
+    """Add ``number``: 0, 1, 2, ... within each value of ``parts``, in the order of ``node``.
 
     ``node`` comes from ``monotonically_increasing_id``, whose upper bits name the task
     that read the row. Rows are numbered within such a block, and blocks by their sums, so
     no task sees a whole part.
     """
     blocked = rows.withColumn("block", F.shiftright("node", 33))
-    before = Window.partitionBy(part).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = blocked.groupBy(part, "block").count().withColumn("before", F.coalesce(F.sum("count").over(before), F.lit(0)))
-    within = F.row_number().over(Window.partitionBy(part, "block").orderBy("node")) - 1
-    numbered = blocked.withColumn("within", within).join(starts.drop("count"), [part, "block"])
+    before = Window.partitionBy(*parts).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocked.groupBy(*parts, "block").count().withColumn("before", F.coalesce(F.sum("count").over(before), F.lit(0)))
+    within = F.row_number().over(Window.partitionBy(*parts, "block").orderBy("node")) - 1
+    numbered = blocked.withColumn("within", within).join(starts.drop("count"), [*parts, "block"])
     return numbered.withColumn("number", F.col("within") + F.col("before")).drop("within", "before", "block")
 
 
-def propagate(links: DataFrame) -> DataFrame:
-    """``node`` and ``label`` of every node in ``links`` (``node``, ``partner``).
+def count_neighbours(members: DataFrame, shards: int, *group: str) -> DataFrame:
+    """One row per ``group``: its ``size``, its first ``node``, and ``near``, its members in each shard."""
+    near = F.array(*[F.count_if(F.col("shard") == s) for s in range(shards)])
+    return members.groupBy(*group).agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("node"), near.alias("near"))
 
-    Nodes that links connect end with one label, the smallest node among them. That takes
-    as many rounds as the longest way from it has links, and one more.
-    """
-    shared_dir(links.sparkSession)
-    both = links.select("node", "partner").union(links.select("partner", "node"))
-    labels = both.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    while True:
-        near = labels.select(F.col("node").alias("partner"), F.col("label").alias("near"))
-        best = both.join(near, "partner").groupBy("node").agg(F.min("near").alias("near"))
-        moved = F.col("near") < F.col("label")
-        turn = labels.join(best, "node").select("node", F.least("label", "near").alias("label"), moved.alias("moved")).checkpoint()
-        labels = turn.select("node", "label")
-        if turn.where("moved").isEmpty():
-            return labels
 
+def settle_large_groups(groups: DataFrame, room: list[int]) -> DataFrame:
+    """``link``, ``part`` and ``shard`` of large groups; takes their places from ``room``."""
+    settled = []
+    for g in sorted(groups.collect(), key=lambda g: (-g["size"], g["node"])):
+        fits = [s for s in range(len(room)) if room[s] >= g["size"]]
+        if fits:
+            shard = max(fits, key=lambda s: (g["near"][s], room[s]))
+            room[shard] -= g["size"]
+            settled.append((g["link"], g["part"], shard))
+    return groups.sparkSession.createDataFrame(settled, "link long, part long, shard int")
 
-def fit_groups(counts: dict[int, int], quotas: list[int]) -> list[tuple[int, int, int, int]]:
-    """Deal ``counts[size]`` groups of each size: ``(size, first, end, shard)``, by their numbers.
 
-    Groups that no shard has room for are left out.
+def settle_groups(groups: DataFrame, room: list[int]) -> DataFrame:
+    """``link`` and ``shard`` of all groups that find a place; takes their places from ``room``.
+
+    ``groups`` has ``link`` and the columns of ``count_neighbours``.
+    """
+    shared_dir(groups.sparkSession)
+    settled = [groups.select("link", F.lit(0).alias("shard")).where("false")]
+    while True:
+        # Ties are broken by chance, or they would all fall to one shard.
+        choices = [
+            F.struct(
+                F.when(F.col("size") <= free, F.col("near")[s]).otherwise(-1).alias("near"),
+                F.xxhash64("link", F.lit(s)).alias("chance"),
+                F.lit(s).alias("shard"),
+            )
+            for s, free in enumerate(room)
+        ]
+        wishes = groups.select("link", "size", "node", "near", F.array_max(F.array(*choices)).alias("wish")).where("wish.near >= 0")
+        wishes = number_rows(wishes.withColumn("shard", F.col("wish.shard")).drop("wish"), "shard", "size").checkpoint()
+        admitted, refused = [], 0
+        for r in sorted(wishes.groupBy("shard", "size").count().collect(), key=lambda r: -r["size"]):
+            fit = min(r["count"], room[r["shard"]] // r["size"])
+            room[r["shard"]] -= fit * r["size"]
+            refused += r["count"] - fit
+            admitted.append((r["shard"], r["size"], fit))
+        limits = groups.sparkSession.createDataFrame(admitted, "shard int, size long, fit long")
+        answers = wishes.join(F.broadcast(limits), ["shard", "size"])
+        settled.append(answers.where("number < fit").select("link", "shard"))
+        if not refused:
+            return reduce(DataFrame.unionByName, settled)
+        groups = answers.where("number >= fit").select("link", "size", "node", "near")
+
+
+def propagate(rows: DataFrame, quotas: list[int]) -> DataFrame:
+    """``node`` and ``shard`` of the linked documents that have a place within the quotas.
+
+    ``rows`` has ``node`` and ``link``; documents with the same ``link`` are neighbours.
     """
-    room, dealt = list(quotas), []
-    for size in sorted(counts, reverse=True):
-        first = 0
-        for shard in sorted(range(len(room)), key=lambda s: -room[s]):
-            fit = min(counts[size] - first, room[shard] // size)
-            if fit:
-                dealt.append((size, first, first + fit, shard))
-                room[shard] -= fit * size
-                first += fit
-    return dealt
-
-
-def deal_groups(labels: DataFrame, quotas: list[int]) -> DataFrame:
-    """``node`` and ``shard`` of the nodes in ``labels`` whose group has a place within the quotas."""
+    shards, room = len(quotas), list(quotas)
     most = max(1, min(quotas))
-    large = F.broadcast(labels.groupBy("label").count().where(F.col("count") > most).select("label"))
-    parts = number_rows(labels.join(large, "label"), "label").withColumn("part", F.floor(F.col("number") / most))
-    whole = labels.join(large, "label", "left_anti").withColumn("part", F.lit(0).cast("long"))
-    members = whole.select("node", "label", "part").unionByName(parts.select("node", "label", "part")).checkpoint()
-    groups = members.groupBy("label", "part").agg(F.count(F.lit(1)).alias("size")).withColumnRenamed("label", "node")
-    numbered = number_rows(groups, "size").checkpoint()
-    counts = {r["size"]: r["count"] for r in numbered.groupBy("size").count().collect()}
-    dealt = labels.sparkSession.createDataFrame(fit_groups(counts, quotas), "size long, first long, end long, shard int")
-    placed = numbered.join(F.broadcast(dealt), "size").where("number >= first and number < end")
-    return members.join(placed.select(F.col("node").alias("label"), "part", "shard"), ["label", "part"]).select("node", "shard")
-
-
-def shard_nodes(nodes: DataFrame, links: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """``node``, ``shard`` and ``slot`` (0, 1, 2, ... in each shard) of every node."""
-    total = nodes.count()
+    counts = rows.groupBy("link").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
+    is_large = F.col("n") > max(1, most // LARGE_PART)
+    start = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")
+    placed = rows.select("node", "link", start.alias("shard"))
+
+    large = number_rows(placed.join(F.broadcast(counts.where(is_large).select("link")), "link"), "link")
+    large = large.withColumn("part", F.floor(F.col("number") / most)).checkpoint()
+    moved = settle_large_groups(count_neighbours(large, shards, "link", "part"), room)
+    large = large.drop("shard").join(F.broadcast(moved), ["link", "part"]).select("node", "shard")
+
+    small = placed.join(counts.where(~is_large).select("link"), "link").checkpoint()
+    moved = settle_groups(count_neighbours(small, shards, "link"), room)
+    return large.unionByName(small.drop("shard").join(moved, "link").select("node", "shard"))
+
+
+def shard_nodes(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """``node``, ``shard`` and ``slot`` (0, 1, 2, ... in each shard) of every row (``node``, ``link``)."""
+    total = rows.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    linked = number_rows(deal_groups(propagate(links), quotas), "shard").checkpoint()
+    linked = number_rows(propagate(rows, quotas), "shard").checkpoint()
     settled = linked.select("node", "shard", F.col("number").alias("slot"))
     taken = _counts(linked, shards)
     starts = [sum(q - t for q, t in zip(quotas[:s], taken)) for s in range(shards)]
     # The others take the free slots of all shards, one shard after the other.
-    others = nodes.select("node").join(settled, "node", "left_anti").withColumn("all", F.lit(0))
+    others = rows.select("node").join(settled, "node", "left_anti").withColumn("all", F.lit(0))
     number = F.col("number")
     shard = F.size(F.filter(F.array(*[F.lit(s).cast("long") for s in starts]), lambda s: s <= number)) - 1
     filled = number_rows(others, "all").withColumn("shard", shard)
@@ -120,7 +155,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     Columns: ``doc_id``, ``size`` (bytes of the text, plus 1), ``text_crc32``, ``law``,
     ``shard``, ``slot`` and ``grown_shard`` (always null: under the law ``rows`` one more
     shard means dealing anew). A null text counts as empty. Repeated rows, and rows
-    without a ``doc_id``, are dealt like all others.
+    without a ``doc_id``, are dealt like all others. An empty table gives an empty result.
     """
     path = f"{new_run_dir(docs.sparkSession, 'shards')}/rows"
     text = F.coalesce("text", F.lit(""))
@@ -130,15 +165,11 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
             "doc_id",
             (F.octet_length(text).cast("long") + 1).alias("size"),
             F.crc32(text).alias("text_crc32"),
-            F.xxhash64(text).alias("copy"),
+            F.xxhash64(text).alias("link"),
         ).write.parquet(path)
     )
     rows = docs.sparkSession.read.parquet(path)
-    # Each copy is linked to the first one, not to all others.
-    copy = ["copy", "size", "text_crc32"]
-    first = rows.groupBy(*copy).agg(F.min("node").alias("partner"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    links = rows.join(first, copy).where("node <> partner").select("node", "partner")
-    return rows.join(shard_nodes(rows, links, shards), "node").select(
+    return rows.join(shard_nodes(rows.select("node", "link"), shards), "node").select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 
