@@ -9,9 +9,10 @@ shingles reaches a threshold. The work grows with the documents, not with their
    of the signature. Neighbours that share a long enough prefix lie in one region, and
    overlapping regions of all trees join into clusters.
 3. Sets are compared inside a cluster. A cluster that is too large for one task is first
-   searched in part, to link the bulk of large groups at little cost: each tree's regions
-   get deeper, by one part of the signature after another, only where they are too full.
-   What is too full at the greatest depth is compared in blocks, all of which hold the
+   searched in part, to link the bulk of large groups at little cost: each tree sorts it by
+   long labels, and neighbours with the longest common prefixes are compared. A region that
+   is too full is cut where its neighbours are least alike, so its depth adapts to how crowded
+   it is. What is too full at the greatest depth is compared in blocks, all of which hold the
    region's first member.
 4. The rest of such a cluster follows without loss. Two sets that are alike share one of
    their rarest shingles, so sets that share none part ways, and what still hangs together
@@ -42,7 +43,9 @@ from resalekit.sources.tables import read_table
 TREES = 16
 MIN_DEPTH = 4
 SIGNATURE = TREES * MIN_DEPTH
-DEPTHS = (4, 6, 8, 12, 16)
+MAX_DEPTH = 16
+# Sorted labels that one task holds at a time, about 100 bytes each.
+MAX_LABELS = 200_000
 # Shingles that one task compares at a time, 8 bytes each; a longer text stands alone.
 MAX_SHINGLES = 1_000_000
 # Shingles are counted by the first bits of their hashes, to tell rare from common ones.
@@ -142,41 +145,89 @@ def _clusters(classes: DataFrame) -> DataFrame:
     return members.join(weights, "cluster")
 
 
+def adaptive_regions(common: np.ndarray, weights: np.ndarray, limit: int) -> list[tuple[int, int]]:
+    """Regions of sorted labels, as ``(first, end)``, each as shallow as its weight allows.
+
+    ``common[i]`` is the length of the longest common prefix of rows ``i - 1`` and ``i``. A
+    region heavier than ``limit`` is cut at its least alike neighbours, which leaves regions
+    with longer prefixes. Only rows with the same label of full length stay together whatever
+    they weigh. Rows without a neighbour at ``MIN_DEPTH`` are in no region.
+    """
+    total = np.concatenate([[0], np.cumsum(weights)])
+    regions, todo = [], [(0, len(weights))]
+    while todo:
+        first, end = todo.pop()
+        if end - first < 2:
+            continue
+        inner = common[first + 1 : end]
+        depth = inner.min()
+        if depth >= MIN_DEPTH and (depth == MAX_DEPTH or total[end] - total[first] <= limit):
+            regions.append((first, end))
+            continue
+        cuts = np.concatenate([[first], np.flatnonzero(inner == depth) + first + 1, [end]])
+        wide = np.flatnonzero(np.diff(cuts) > 1)
+        todo.extend(zip(cuts[wide].tolist(), cuts[wide + 1].tolist()))
+    return regions
+
+
+def _prefix_regions(max_shingles: int):
+    """A function that reads the sorted labels of all trees and returns the regions' members."""
+
+    def find(rows: pa.Table) -> pa.RecordBatch:
+        node, weights = rows["node"].to_numpy(), rows["n_shingles"].to_numpy()
+        labels = np.concatenate([c.flatten().to_numpy() for c in rows["label"].chunks]).reshape(-1, MAX_DEPTH)
+        # A column of False ends every comparison, so its place is the prefix's length.
+        same = np.zeros((len(node), MAX_DEPTH + 1), bool)
+        same[1:, :-1] = labels[1:] == labels[:-1]
+        common = np.argmin(same, axis=1)
+        for key in ("cluster", "tree"):
+            values = rows[key].to_numpy()
+            common[1:][values[1:] != values[:-1]] = -1
+        tree, found = rows["tree"].to_numpy(), [np.zeros((4, 0), np.int64)]
+        for first, end in adaptive_regions(common, weights, max_shingles):
+            block = np.cumsum(weights[first:end]) // max_shingles
+            # Every block also holds the first row, which joins them.
+            extra = np.setdiff1d(block, block[:1])
+            within = np.concatenate([node[first:end], np.full(len(extra), node[first])])
+            key = [np.full(len(within), tree[first]), np.full(len(within), node[first])]
+            found.append(np.stack([within, *key, np.concatenate([block, extra])]))
+        columns = [pa.array(c) for c in np.concatenate(found, axis=1)]
+        return pa.RecordBatch.from_arrays(columns, ["node", "tree", "head", "block"])
+
+    def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in batches:
+            if batch.num_rows:
+                held.append(batch)
+                n += batch.num_rows
+            if n >= MAX_LABELS:
+                yield find(pa.Table.from_batches(held))
+                held, n = [], 0
+        if held:
+            yield find(pa.Table.from_batches(held))
+
+    return regions
+
+
 def _regions(members: DataFrame, max_shingles: int) -> DataFrame:
     """``node`` and ``region``: which classes are compared with each other first.
 
-    This is all of a cluster that fits one task, and a part of the pairs of a larger one.
+    This is all of a cluster that fits one task, and a part of the pairs of a larger one. There,
+    each tree sorts the classes by long labels, and neighbours with the longest common prefixes
+    are compared. A region that two tasks share, or two runs of ``MAX_LABELS`` rows, is cut.
     """
     small = members.where(F.col("weight") <= max_shingles).select("node", F.xxhash64("cluster").alias("region"))
-
-    twice = F.concat("signature", "signature")
-    levels = F.array(
-        *[F.struct(F.lit(d).alias("depth"), F.slice(twice, F.col("tree") * MIN_DEPTH + 1, d).alias("label")) for d in DEPTHS]
-    )
+    order = ["cluster", "tree", "label", "node"]
+    label = F.slice(F.concat("signature", "signature"), F.col("tree") * MIN_DEPTH + 1, MAX_DEPTH)
     deep = (
         members.where(F.col("weight") > max_shingles)
         .select("node", "n_shingles", "cluster", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-        .select("node", "n_shingles", "cluster", "tree", F.inline(levels))
-        .withColumn("region", F.xxhash64("cluster", "tree", "depth", "label"))
-        .select("node", "n_shingles", "tree", "depth", "region")
-    )
-    sizes = deep.groupBy("region").agg(F.sum("n_shingles").alias("weight"), F.min("node").alias("head"), F.count("*").alias("n"))
-    fit = (
-        deep.join(sizes, "region")
-        .where((F.col("weight") <= max_shingles) | (F.col("depth") == DEPTHS[-1]))
-        .groupBy("node", "tree")
-        .agg(F.min_by(F.struct("region", "weight", "head", "n"), "depth").alias("r"))
-        .select("node", "r.*")
-        .where("n > 1")
-    )
-    blocks = F.ceil(F.col("weight") / max_shingles)
-    spread = fit.select("node", F.xxhash64("region", F.pmod(F.xxhash64("node"), blocks)).alias("region"))
-    heads = (
-        fit.where((F.col("weight") > max_shingles) & (F.col("node") == F.col("head")))
-        .select("node", "region", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"))
-        .select("node", F.xxhash64("region", "block").alias("region"))
+        .select(*order[:2], label.alias("label"), "node", "n_shingles")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .mapInArrow(releasing(_prefix_regions(max_shingles)), "node long, tree long, head long, block long")
     )
-    return small.unionByName(spread).unionByName(heads).distinct()
+    return small.unionByName(deep.select("node", F.xxhash64("tree", "head", "block").alias("region"))).distinct()
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

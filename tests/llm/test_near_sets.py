@@ -7,7 +7,7 @@ import time
 import numpy as np
 import pytest
 
-from resalekit.llm.near_dedup import link_sets
+from resalekit.llm.near_dedup import MAX_DEPTH, MIN_DEPTH, adaptive_regions, link_sets
 
 
 def all_pairs(sets: list[set], percent: int) -> list[int]:
@@ -47,3 +47,19 @@ def test_many_unlike_sets_take_seconds():
     root = link_sets(values, bounds, 85)
     assert time.monotonic() - began < 60
     assert root.tolist() == [i - i % 2 for i in range(100_000)]
+
+
+@pytest.mark.parametrize("limit", [1, 20, 60, 10_000])
+def test_regions_are_as_shallow_as_their_weight_allows(limit):
+    rng = np.random.default_rng(limit)
+    common = rng.choice([-1, 2, *range(MIN_DEPTH, MAX_DEPTH + 1)], 3_000, p=[0.02, 0.05, *[0.03] * 12, 0.57])
+    weights = rng.integers(1, 9, len(common))
+    expected, placed = set(), np.zeros(len(common), bool)
+    for depth in range(MIN_DEPTH, MAX_DEPTH + 1):
+        starts = [i for i in range(len(common)) if i == 0 or common[i] < depth] + [len(common)]
+        for first, end in zip(starts, starts[1:]):
+            fits = depth == MAX_DEPTH or weights[first:end].sum() <= limit
+            if end - first > 1 and fits and not placed[first]:
+                expected.add((first, end))
+                placed[first:end] = True
+    assert set(adaptive_regions(common, weights, limit)) == expected
