@@ -6,10 +6,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from resalekit.operators.nearby_sums import nearby_sums
 from resalekit.plans.marts import staged_sales
 
-# Exact for any area with up to 12 decimal places, so a band's edge is inside the band.
-AREA_DECIMAL = "decimal(38,12)"
+# Length of a period in which comparables are looked up together, in times of how far they
+# reach back. Of each period, one such part is copied to the next period.
+PERIODS_OF_MONTHS = 5
 
 COMPARABLE_COLUMNS = [
     "month",
@@ -34,34 +36,32 @@ def with_comparables(staged: DataFrame, months: int = 12, area_band: int = 5) ->
 
     Comparables are earlier sales of the same street and flat type, 1 to ``months`` months
     before, whose floor area differs by at most ``area_band``. Sales are first added up by
-    street, type, month and area. These few cells are copied to the months that they serve,
-    and a window over the areas of one such month adds them up, so no pairs of sales are
-    formed and a busy street is spread by month and area.
+    street, type, month and area. These few cells are dealt out by street, type and period,
+    and only those of a period's last months are copied, to the next period. So no pairs of
+    sales are formed, little more than the cells is shuffled, and a busy street is spread.
     """
     keys = ["street_name", "flat_type", "month", "floor_area_sqm"]
     sales = staged.where(_priced() & F.col("street_name").isNotNull() & F.col("flat_type").isNotNull())
     cells = sales.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(F.col("resale_price") / F.col("floor_area_sqm")).alias("_rate")
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("resale_price") / F.col("floor_area_sqm")).alias("_total")
     )
-    later = F.explode(F.sequence(F.lit(0), F.lit(months))).alias("_later")
-    served = (
-        cells.select(*keys, "_n", "_rate", later)
-        .withColumn("month", F.add_months("month", F.col("_later")))
-        .groupBy(*keys)
-        .agg(
-            F.sum(F.when(F.col("_later") > 0, F.col("_n")).otherwise(0)).alias("_n"),
-            F.sum(F.when(F.col("_later") > 0, F.col("_rate")).otherwise(0.0)).alias("_rate"),
-            F.bool_or(F.col("_later") == 0).alias("_sold"),
-        )
+    month, length = F.year("month") * 12 + F.month("month"), PERIODS_OF_MONTHS * max(months, 1)
+    period = F.floor(month / length)
+    group = ["street_name", "flat_type", "_period"]
+    served = cells.select(
+        *keys,
+        month.cast("bigint").alias("_month"),
+        F.col("floor_area_sqm").alias("_value"),
+        "_n",
+        "_total",
+        F.explode(F.sequence(period, F.floor((month + months) / length))).alias("_period"),
     )
-    near = (
-        Window.partitionBy("street_name", "flat_type", "month")
-        .orderBy(F.col("floor_area_sqm").try_cast(AREA_DECIMAL))
-        .rangeBetween(-area_band, area_band)
+    dealt = served.repartition(*group).sortWithinPartitions(*group)
+    found = dealt.mapInArrow(nearby_sums(group, months, area_band), dealt.schema).where(F.col("_period") == period)
+    expected = F.try_divide(F.col("_total"), F.col("_n")) * F.col("floor_area_sqm")
+    return sales.join(found.select(*keys, "_n", "_total"), keys).select(
+        *COMPARABLE_COLUMNS[:-2], F.col("_n").alias("comparable_count"), expected.alias("expected_price")
     )
-    found = served.select(*keys, "_sold", F.sum("_n").over(near).alias("comparable_count"), F.sum("_rate").over(near).alias("_rate"))
-    expected = F.try_divide(F.col("_rate"), F.col("comparable_count")) * F.col("floor_area_sqm")
-    return sales.join(found.where("_sold"), keys).select(*COMPARABLE_COLUMNS[:-1], expected.alias("expected_price"))
 
 
 def comparable_sales(spark: SparkSession, tables_dir: str, months: int = 12, area_band: int = 5) -> DataFrame:
