@@ -25,7 +25,7 @@ def geocode_new_streets_stream(
     responses: DataFrame,
     lookup_path: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Append every new street key seen in the loads landed so far to the lookup table, then return."""
     # The responses are read and classified once, not in every batch.

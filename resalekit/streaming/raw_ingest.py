@@ -22,7 +22,7 @@ from resalekit.plans.loading import landed_batch
 from resalekit.schemas import RAW_COLUMNS
 from resalekit.sources import csv_lines
 from resalekit.sources.sinks import utc_date
-from resalekit.streaming import run_until_caught_up, stream_tag
+from resalekit.streaming import batch_limit, run_until_caught_up, stream_tag
 
 log = logging.getLogger(__name__)
 
@@ -36,20 +36,20 @@ LINE_SCHEMA = T.StructType(
 APPEND_TIMES = "load_batch string, appended_at timestamp"
 
 
-def landed_lines_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def landed_lines_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Lines of the files landing in ``landing_dir``."""
     return (
         spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**batch_limit(files_per_batch))
         .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
     )
 
 
-def landed_csv_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def landed_csv_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Lines of plain CSV files landing in ``landing_dir``: each file is read whole and numbered."""
     files = (
-        spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        spark.readStream.options(**batch_limit(files_per_batch))
         .option("recursiveFileLookup", "true")
         .text(landing_dir, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_path"), "value")
@@ -79,7 +79,7 @@ def ingest_landed_files(
     landing_dir: str,
     raw_path: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     landed_as: str = "parquet",
 ) -> None:
     """Load every file landed so far into the raw table, exactly once each, then return.
@@ -87,7 +87,8 @@ def ingest_landed_files(
     ``landed_as='parquet'`` reads files of (file_path, line_no, line) rows, one per
     landed file; ``landed_as='csv'`` reads the landed CSV files themselves.
     Restarting with the same ``checkpoint_dir`` resumes after the last committed
-    batch; files landed since are loaded, files already loaded are not.
+    batch; files landed since are loaded, files already loaded are not. A batch takes landed
+    files by their bytes, or ``files_per_batch`` of them.
     """
     tag = stream_tag(checkpoint_dir)
     rejected_path = f"{raw_path.rstrip('/')}_rejected_files"
