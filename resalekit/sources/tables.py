@@ -30,12 +30,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[st
 
 
 def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores.
+    """Spread a scan that would keep less than half of the cluster's cores busy.
 
-    A large table is read in many splits and is returned unchanged. A table stored
-    as a few unsplittable files would otherwise run all per-row work (parsing,
-    cleaning, the map side of every aggregation) in a few tasks; a round-robin
-    repartition to the default parallelism lets every core share it.
+    A table stored as a few unsplittable files would otherwise run all per-row work
+    (parsing, cleaning, the map side of every aggregation) in a few tasks; a round-robin
+    repartition to the default parallelism lets every core share it. Any other table is
+    returned unchanged: moving all its rows costs more than the idle cores, and the tasks
+    after it would grow with the table, where a split has a largest size.
     """
     try:
         target = spark.sparkContext.defaultParallelism
@@ -43,7 +44,7 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without RDD access (Spark Connect) read the table as it is.
         return df
-    return df.repartition(target) if splits < target else df
+    return df.repartition(target) if 2 * splits < target else df
 
 
 def raw_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from resalekit.operators.joins import join_hot_keys, join_lookup
 from resalekit.operators.summaries import Measure, finish_groups, narrow_values, partial_groups, summarize
 from resalekit.sources.csv_files import landed_lines
+from resalekit.sources.tables import spread
 
 
 @pytest.fixture()
@@ -90,3 +91,10 @@ def test_narrowed_values_keep_medians_and_means(spark):
         assert r["median"] == (values[(len(values) - 1) // 2] if values else None)
         assert r.transaction_count == plain[r.town].transaction_count
         assert r["mean"] == pytest.approx(plain[r.town]["mean"])
+
+
+def test_scan_that_keeps_most_cores_busy_is_not_moved(spark):
+    cores = spark.sparkContext.defaultParallelism
+    scan = spark.range(1000, numPartitions=max(1, cores - 1))
+    assert spread(spark, scan).rdd.getNumPartitions() == max(1, cores - 1)
+    assert spread(spark, spark.range(1000, numPartitions=1)).rdd.getNumPartitions() == (cores if cores > 2 else 1)
