@@ -16,7 +16,9 @@ from resalekit.sources.tables import read_table
 EARTH_RADIUS_M = 6371008.8
 KINDS = ("STATION", "SCHOOL")
 # Cell widths of the search, in metres; the last one holds the whole earth.
-CELL_WIDTHS_M = (1_000, 8_000, 64_000, 512_000, 4_096_000, 16_000_000)
+CELL_WIDTHS_M = (4, 16, 64, 250, 1_000, 4_000, 16_000, 64_000, 512_000, 4_096_000, 16_000_000)
+# The search starts with the widest cells that hold at most so many places of a kind.
+PLACES_PER_CELL = 16
 
 
 def great_circle_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
@@ -34,41 +36,52 @@ def _cell(width_m: float) -> list[Column]:
     return [F.floor(axis * EARTH_RADIUS_M / width_m) for axis in axes]
 
 
+def first_width(places: DataFrame) -> int:
+    """The index of the cell width to start with: the denser the places, the smaller the cells."""
+    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), *[c.alias(a) for c, a in zip(_cell(w), "xyz")]) for i, w in enumerate(CELL_WIDTHS_M)]))
+    counts = places.select("kind", cells.alias("cell")).groupBy("kind", "cell").count()
+    fullest = counts.groupBy("cell.i").agg(F.max("count").alias("n")).where(F.col("n") <= PLACES_PER_CELL)
+    return fullest.agg(F.max("i")).first()[0] or 0
+
+
 def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
     """For each point the nearest place of each kind, at whatever distance.
 
     ``points`` has ``street_name``, ``latitude`` and ``longitude``; ``places`` has
-    ``place_name``, ``kind`` and its position. Points look into their own cube and those
-    around it. A place found within one cube's width is the nearest; the other points look
-    again with wider cubes. At equal distance the smallest name wins.
+    ``place_name``, ``kind`` and its position. Points look into their own cube, which also
+    lists the places of the cubes around it. A place found within one cube's width is the nearest; the other points look
+    again with wider cubes. The first cubes hold few places, so the pairs compared grow with
+    the points and not with points times places. At equal distance the smallest name wins.
     """
     spark = points.sparkSession
-    folder = new_run_dir(spark, "nearest")
-    places = places.distinct()
+    folder, parts = new_run_dir(spark, "nearest"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    places = places.groupBy("kind", "latitude", "longitude").agg(F.min("place_name").alias("place_name"))
+    places.write.parquet(f"{folder}/places")
+    places = spark.read.parquet(f"{folder}/places")
     open_points = points.select("*", F.explode(F.array(*[F.lit(kind) for kind in KINDS])).alias("kind"))
     done = None
+    point = ["street_name", "kind", "latitude", "longitude"]
     around = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    for width in CELL_WIDTHS_M:
+    for width in CELL_WIDTHS_M[first_width(places) :]:
         x, y, z = _cell(width)
-        asked = (
-            open_points.select("*", x.alias("_x"), y.alias("_y"), z.alias("_z"))
+        there = (
+            places.select("*", x.alias("_x"), y.alias("_y"), z.alias("_z"))
             .select("*", F.explode(around).alias("_dx"))
             .select("*", F.explode(around).alias("_dy"))
             .select("*", F.explode(around).alias("_dz"))
             .select(
-                "street_name",
                 "kind",
-                "latitude",
-                "longitude",
+                "place_name",
+                F.col("latitude").alias("_lat"),
+                F.col("longitude").alias("_lon"),
                 F.struct(F.col("_x") + F.col("_dx"), F.col("_y") + F.col("_dy"), F.col("_z") + F.col("_dz")).alias("cell"),
             )
         )
-        there = places.select(
-            "kind", "place_name", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), F.struct(x, y, z).alias("cell")
-        )
         distance = great_circle_m(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon"))
         best = F.min(F.when(F.col("_lat").isNotNull(), F.struct(distance.alias("distance_m"), "place_name"))).alias("best")
-        found = asked.join(there, ["kind", "cell"], "left").groupBy("street_name", "kind", "latitude", "longitude").agg(best)
+        # Few bytes make many pairs, so the points are spread whatever their size.
+        asked = open_points.withColumn("cell", F.struct(x, y, z)).repartition(parts, *point)
+        found = asked.join(there, ["kind", "cell"], "left").groupBy(*point).agg(best)
         path = f"{folder}/{width}"
         found.write.parquet(path)
         found = spark.read.parquet(path)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from resalekit.operators.joins import join_hot_keys, join_lookup
 from resalekit.operators.summaries import Measure, finish_groups, narrow_values, partial_groups, summarize
+from resalekit.plans import proximity
 from resalekit.sources.csv_files import landed_lines
 from resalekit.sources.tables import spread
 
@@ -98,3 +99,18 @@ def test_scan_that_keeps_most_cores_busy_is_not_moved(spark):
     scan = spark.range(1000, numPartitions=max(1, cores - 1))
     assert spread(spark, scan).rdd.getNumPartitions() == max(1, cores - 1)
     assert spread(spark, spark.range(1000, numPartitions=1)).rdd.getNumPartitions() == (cores if cores > 2 else 1)
+
+
+def test_places_are_searched_in_cells_that_hold_few(spark):
+    rng = random.Random(3)
+    places = [(f"P{i}", rng.choice(["STATION", "SCHOOL"]), 1.3 + rng.random() / 500, 103.8 + rng.random() / 500) for i in range(1500)]
+    places = spark.createDataFrame(places, "place_name string, kind string, latitude double, longitude double")
+    # All lie within about 200 m, so cells of a kilometre would compare every point with every place.
+    assert proximity.CELL_WIDTHS_M[proximity.first_width(places)] < 100
+    points = [(f"S{i}", 1.3 + rng.random() / 400, 103.8 + rng.random() / 400) for i in range(40)] + [("FAR", -40.0, 10.0)]
+    points = spark.createDataFrame(points, "street_name string, latitude double, longitude double")
+    lat, lon = F.col("p.latitude"), F.col("p.longitude")
+    distance = proximity.great_circle_m(lat, lon, F.col("q.latitude"), F.col("q.longitude"))
+    every = points.alias("p").crossJoin(places.alias("q")).groupBy("street_name", "kind").agg(F.min(F.struct(distance, "place_name")).alias("best"))
+    expected = {(r.street_name, r.kind): r.best[1] for r in every.collect()}
+    assert {(r.street_name, r.kind): r.place_name for r in proximity.nearest_places(points, places).collect()} == expected
