@@ -26,6 +26,8 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    # A file whose fields may hold line breaks is read back by one task, so files stay small.
+    "maxRecordsPerFile": "500000",
 }
 # Reading back: an unquoted empty field is NULL and a quoted one the empty string.
 # The reader's NULL marker must differ from the empty string for that, so it is

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from resalekit.operators.joins import join_hot_keys, join_lookup
 from resalekit.operators.summaries import Measure, finish_groups, narrow_values, partial_groups, summarize
 from resalekit.plans import proximity
+from resalekit.sources import sinks
 from resalekit.sources.csv_files import landed_lines
 from resalekit.sources.tables import spread
 
@@ -114,3 +115,13 @@ def test_places_are_searched_in_cells_that_hold_few(spark):
     every = points.alias("p").crossJoin(places.alias("q")).groupBy("street_name", "kind").agg(F.min(F.struct(distance, "place_name")).alias("best"))
     expected = {(r.street_name, r.kind): r.best[1] for r in every.collect()}
     assert {(r.street_name, r.kind): r.place_name for r in proximity.nearest_places(points, places).collect()} == expected
+
+
+def test_snapshot_files_stay_small(spark, scratch, monkeypatch):
+    assert int(sinks.CSV_WRITE_OPTIONS["maxRecordsPerFile"]) <= 1_000_000
+    monkeypatch.setitem(sinks.CSV_WRITE_OPTIONS, "maxRecordsPerFile", "100")
+    rows = spark.range(1000, numPartitions=1).select(F.concat(F.lit("a\n"), "id").alias("text"))
+    sinks.write_csv_snapshot(rows, f"{scratch}/snapshot")
+    assert len([f for f in os.listdir(f"{scratch}/snapshot") if f.endswith(".csv")]) == 10
+    back = sinks.read_csv_snapshot(spark, f"{scratch}/snapshot", rows.schema)
+    assert sorted(r.text for r in back.collect()) == sorted(r.text for r in rows.collect())
