@@ -15,8 +15,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from resalekit.functions import percent_change, round_exact_mean, round_half_away, round_ratio
+from resalekit.functions import (
+    normalize_key,
+    parse_month_strict,
+    percent_change,
+    round_exact_mean,
+    round_half_away,
+    round_ratio,
+    safe_double,
+)
 from resalekit.operators.joins import join_lookup
+from resalekit.operators.staging import stage_transactions
 from resalekit.operators.summaries import ROWS, VALUE, Measure, finish_groups, merge_partials, partial_groups, summarize
 from resalekit.plans.marts import (
     _price_area_summary,
@@ -29,6 +38,8 @@ from resalekit.plans.marts import (
     staged_locations,
     staged_sales,
 )
+from resalekit.schemas import RAW_COLUMNS
+from resalekit.sources import tables
 
 # Relative rank error of the quantile sketches (1 / accuracy). 1/2000 keeps the
 # error well inside 1% of a group's size and leaves groups of a few hundred exact.
@@ -303,13 +314,26 @@ def affordability_index_history(
 def top_priced_sales(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """The k highest-priced sales per year, town and flat type, ties included.
 
-    The filter on the rank lets Spark drop all but the top sales of each task before the
-    shuffle, so the sales are read once and a large group sends few rows.
+    Each group's sales are dealt into a few lots by their hash. The k-th highest of the lots'
+    top prices is reached by at least k sales, so cheaper ones can't rank. Only the few
+    others are sorted, and no task holds all its sales.
     """
-    sales = staged_sales(spark, tables_dir).where(
-        F.col("town").isNotNull() & F.col("flat_type").isNotNull() & F.col("resale_price").isNotNull()
-    ).withColumn("year", F.year("month"))
-    by_price = Window.partitionBy("year", "town", "flat_type").orderBy(F.col("resale_price").desc())
+    group = ["year", "town", "flat_type"]
+    raw = tables.raw_sales(spark, tables_dir).where(F.col("month").isNotNull())
+    # Only these four columns are cleaned for all sales.
+    year = F.year(parse_month_strict("month")).alias("year")
+    keyed = raw.select(
+        "*", year, *[normalize_key(c).alias(f"_{c}") for c in group[1:]], safe_double("resale_price").alias("_price")
+    ).where(F.col("_town").isNotNull() & F.col("_flat_type").isNotNull() & F.col("_price").isNotNull())
+    keys = ["year", "_town", "_flat_type"]
+    lots = keyed.groupBy(*keys, F.pmod(F.xxhash64("month", "_price"), F.lit(4 * k))).agg(F.max("_price").alias("_top"))
+    tops = lots.groupBy(*keys).agg(F.sort_array(F.collect_list("_top"), asc=False).alias("_tops"))
+    least = tops.select(*keys, F.get("_tops", F.lit(k - 1)).alias("_least"))
+    high = join_lookup(keyed, least, keys, "inner", materialize=True).where(
+        F.col("_least").isNull() | (F.col("_price") >= F.col("_least"))
+    )
+    sales = stage_transactions(high.select(*RAW_COLUMNS)).withColumn("year", F.year("month"))
+    by_price = Window.partitionBy(*group).orderBy(F.col("resale_price").desc())
     return sales.withColumn("price_rank", F.rank().over(by_price)).where(F.col("price_rank") <= k).select(
         "year",
         "town",

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from resalekit.operators.joins import join_hot_keys, join_lookup
 from resalekit.operators.summaries import Measure, finish_groups, narrow_values, partial_groups, summarize
-from resalekit.plans import proximity
+from resalekit.plans import analytics, proximity
+from resalekit.schemas import RAW_COLUMNS
 from resalekit.sources import sinks
 from resalekit.sources.csv_files import landed_lines
 from resalekit.sources.tables import spread
@@ -125,3 +126,24 @@ def test_snapshot_files_stay_small(spark, scratch, monkeypatch):
     assert len([f for f in os.listdir(f"{scratch}/snapshot") if f.endswith(".csv")]) == 10
     back = sinks.read_csv_snapshot(spark, f"{scratch}/snapshot", rows.schema)
     assert sorted(r.text for r in back.collect()) == sorted(r.text for r in rows.collect())
+
+
+def test_top_sales_are_picked_before_they_are_ranked(spark, scratch):
+    """Made-up sales: one busy group with ties at the top, one with few sales, one of equal prices."""
+    rng = random.Random(4)
+    sold = [("A", rng.randrange(1000, 9000)) for _ in range(2000)] + [("A", 9000)] * 2 + [("B", 5), ("B", 7)] + [("C", 3)] * 4
+    rows = [("2020-01", town, "3 ROOM", str(price)) for town, price in sold]
+    raw = spark.createDataFrame(rows, "month string, town string, flat_type string, resale_price string")
+    for c in RAW_COLUMNS:
+        if c not in raw.columns:
+            raw = raw.withColumn(c, F.lit(None).cast("timestamp" if c == "ingested_at" else "string"))
+    raw.write.parquet(f"{scratch}/resale_raw.parquet")
+    top = analytics.top_priced_sales(spark, scratch)
+    got = Counter((r.town, r.resale_price, r.price_rank) for r in top.collect())
+    expected = Counter()
+    for town, price in sold:
+        rank = 1 + sum(t == town and p > price for t, p in sold)
+        if rank <= 3:
+            expected[town, float(price), rank] += 1
+    assert got == expected
+    assert "_least" in top._jdf.queryExecution().executedPlan().toString()
