@@ -12,10 +12,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from resalekit.operators.joins import join_lookup
+
 
 def duplicate_groups(df: DataFrame, columns: Sequence[str], count_name: str = "copies") -> DataFrame:
-    """One row per group of identical rows with at least two members, with its size."""
-    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) >= 2)
+    """One row per group of identical rows with at least two members, with its size.
+
+    Rows are first counted by their hash, which takes little memory. Only rows whose hash
+    occurs again are compared on all their columns, so rows that occur once are neither
+    shuffled nor held.
+    """
+    hashed = df.withColumn("_key", F.xxhash64(*columns))
+    repeated = hashed.groupBy("_key").count().where(F.col("count") >= 2).select(F.col("_key").alias("_again"))
+    rows = join_lookup(hashed, repeated, ("_key", "_again"), "left_semi", materialize=True)
+    return rows.groupBy(*columns).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) >= 2)
 
 
 def multiset_excess(

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from resalekit.operators.joins import join_hot_keys, join_lookup
+from resalekit.operators.rows import duplicate_groups
 from resalekit.operators.summaries import Measure, finish_groups, narrow_values, partial_groups, summarize
 from resalekit.plans import analytics, proximity
 from resalekit.schemas import RAW_COLUMNS
@@ -147,3 +148,11 @@ def test_top_sales_are_picked_before_they_are_ranked(spark, scratch):
             expected[town, float(price), rank] += 1
     assert got == expected
     assert "_least" in top._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_that_occur_once_are_not_grouped_on_all_columns(spark):
+    rows = [(i, "once") for i in range(500)] + [(1000, None)] * 3 + [(None, "twice")] * 2
+    df = spark.createDataFrame(rows, "a int, b string")
+    groups = duplicate_groups(df, ["a", "b"])
+    assert sorted((r.copies, r.a, r.b) for r in groups.collect()) == [(2, None, "twice"), (3, 1000, None)]
+    assert "LeftSemi" in groups._jdf.queryExecution().executedPlan().toString()
