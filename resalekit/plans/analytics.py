@@ -39,6 +39,7 @@ from resalekit.plans.marts import (
     staged_sales,
 )
 from resalekit.schemas import RAW_COLUMNS
+from resalekit.session import new_run_dir
 from resalekit.sources import tables
 
 # Relative rank error of the quantile sketches (1 / accuracy). 1/2000 keeps the
@@ -46,6 +47,8 @@ from resalekit.sources import tables
 SKETCH_ACCURACY = 2000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
+# Width of the price bands in which a trailing median is first looked for.
+PRICE_BAND = 10_000
 
 
 def _ppsqm() -> Column:
@@ -185,28 +188,55 @@ def flat_type_mix_by_town(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rolling_12m_median(spark: SparkSession, tables_dir: str, months: int = 12) -> DataFrame:
     """Trailing twelve-month count and lower median per town and flat type, for months with sales.
 
-    Sales are first reduced to mergeable partials per (town, flat type, month,
-    price). Each partial row is then copied to the ``months`` target months whose
-    window contains it and the copies are merged per target month, so the copying
-    works on distinct prices per month rather than on sales. A target month is kept
-    when it has sales of its own (a copy with offset 0).
+    Sales are counted per month and price, and those counts per month and price band. Only
+    the bands' counts are copied to the ``months`` target months whose window contains them;
+    they tell in which band a window's median lies and at which position. Then the prices of
+    that band alone are looked at. A target month is kept when it has sales of its own.
     """
     keys = ["town", "flat_type"]
-    staged = staged_sales(spark, tables_dir)
-    own = [Measure("_has_own", "max", F.lit(0))]
-    partials = partial_groups(staged, keys + ["month"], (), F.col("resale_price"))
-    spread = partials.select(
-        *keys, "month", VALUE, ROWS, F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("_offset")
-    ).select(
-        *keys,
-        F.add_months("month", F.col("_offset")).alias("target_month"),
-        VALUE,
-        ROWS,
-        (F.col("_offset") == 0).cast("int").alias("_m0"),
-    )
-    merged = merge_partials(spread, ["target_month", *keys], own)
-    s = finish_groups(merged, ["target_month", *keys], own, True, "_median", "window_count")
-    return s.where(F.col("_has_own") == 1).select(
+    path = f"{new_run_dir(spark, 'rolling_median')}/prices"
+    partial_groups(staged_sales(spark, tables_dir), keys + ["month"], (), F.col("resale_price")).write.parquet(path)
+    prices = spark.read.parquet(path).withColumn("_band", F.rint(F.col(VALUE) / PRICE_BAND))
+    bands = prices.groupBy(*keys, "month", "_band").agg(F.sum(ROWS).alias("_n"))
+    offsets = F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("_offset")
+    windows = (
+        bands.select("*", offsets)
+        .groupBy(F.add_months("month", F.col("_offset")).alias("target_month"), *keys, "_band")
+        .agg(F.sum("_n").alias("_n"), F.min("_offset").alias("_offset"))
+    )
+    by_band = Window.partitionBy("target_month", *keys).orderBy(F.col("_band").asc_nulls_last())
+    whole = by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    priced = F.when(F.col("_band").isNotNull(), F.col("_n")).otherwise(0)
+    counted = windows.select(
+        "*",
+        (F.sum(priced).over(by_band.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - priced).alias("_before"),
+        F.floor((F.sum(priced).over(whole) + 1) / 2).alias("_middle"),
+        F.sum("_n").over(whole).alias("window_count"),
+        F.min("_offset").over(whole).alias("_own"),
+    ).where(F.col("_own") == 0)
+    columns = ["target_month", *keys, "window_count"]
+    # Without any price the middle is 0, and the one band is NULL.
+    unpriced = counted.where(F.col("_middle") == 0).select(*columns, F.lit(None).cast("double").alias("_median"))
+    middle = counted.where((F.col("_before") < F.col("_middle")) & (F.col("_middle") <= F.col("_before") + priced)).select(
+        *columns, F.col("_band").alias("_of_band"), (F.col("_middle") - F.col("_before")).alias("_position"), offsets
+    )
+    asked = middle.select(
+        *[F.col(k).alias(f"_of_{k}") for k in keys],
+        F.add_months("target_month", -F.col("_offset")).alias("_of_month"),
+        "target_month",
+        "window_count",
+        "_of_band",
+        "_position",
+    )
+    match = (F.col("month") == F.col("_of_month")) & (F.col("_band") == F.col("_of_band"))
+    for k in keys:
+        match = match & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    near = prices.join(asked, match).groupBy(*columns, "_position", VALUE).agg(F.sum(ROWS).alias("_n"))
+    running = F.sum("_n").over(Window.partitionBy("target_month", *keys).orderBy(VALUE))
+    medians = near.withColumn("_cum", running).where(
+        (F.col("_cum") >= F.col("_position")) & (F.col("_cum") - F.col("_n") < F.col("_position"))
+    )
+    return medians.select(*columns, F.col(VALUE).alias("_median")).unionByName(unpriced).select(
         F.col("target_month").alias("month"),
         "town",
         "flat_type",

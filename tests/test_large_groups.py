@@ -156,3 +156,25 @@ def test_rows_that_occur_once_are_not_grouped_on_all_columns(spark):
     groups = duplicate_groups(df, ["a", "b"])
     assert sorted((r.copies, r.a, r.b) for r in groups.collect()) == [(2, None, "twice"), (3, 1000, None)]
     assert "LeftSemi" in groups._jdf.queryExecution().executedPlan().toString()
+
+
+def test_trailing_median_copies_bands_and_not_prices(spark, scratch):
+    """Made-up sales with many prices, some of them missing or unreadable, and a town without a name."""
+    rng = random.Random(5)
+    sold = [(f"20{20 + m // 12}-{m % 12 + 1:02d}", rng.choice(["A", "B", None]), rng.randrange(100_000, 160_000)) for m in range(0, 24, 2) for _ in range(60)]
+    sold += [("2024-05", "D", "unknown"), ("2025-01", "B", -5)]
+    rows = [(month, town, "3 ROOM", str(price)) for month, town, price in sold]
+    raw = spark.createDataFrame(rows, "month string, town string, flat_type string, resale_price string")
+    for c in RAW_COLUMNS:
+        if c not in raw.columns:
+            raw = raw.withColumn(c, F.lit(None).cast("timestamp" if c == "ingested_at" else "string"))
+    raw.write.parquet(f"{scratch}/resale_raw.parquet")
+    number = {month: int(month[:4]) * 12 + int(month[5:]) for month, _, _ in sold}
+    expected = {}
+    for month, town in {(m, t) for m, t, _ in sold}:
+        held = [p for m, t, p in sold if t == town and 0 <= number[month] - number[m] < 12]
+        prices = sorted(p for p in held if p != "unknown")
+        expected[month, town] = (len(held), float(prices[(len(prices) - 1) // 2]) if prices else None)
+    result = analytics.rolling_12m_median(spark, scratch)
+    assert {(r.month.isoformat()[:7], r.town): (r.window_count, r.window_median) for r in result.collect()} == expected
+    assert "_band" in result._jdf.queryExecution().executedPlan().toString()
