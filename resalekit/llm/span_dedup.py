@@ -213,17 +213,19 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     )
 
     @F.pandas_udf("clean_text string, n_removed int")
-    def clean(text: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFrame:
-        texts = pa.array(text, pa.large_string(), from_pandas=True)
-        out: tuple[list, list] = ([], [])
-        for low, high in slices(texts):
-            for whole, part in zip(out, _cut(texts[low:high], starts[low:high], stops[low:high])):
-                whole.extend(part)
-        return pd.DataFrame({"clean_text": pd.Series(out[0], dtype=object), "n_removed": pd.Series(out[1], dtype="int32")})
-
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("of"), copy.alias("of_copy"), F.col("text").alias("body"))
+    @releasing
+    def clean(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for text, starts, stops in batches:
+            texts = pa.array(text, pa.large_string(), from_pandas=True)
+            for low, high in slices(texts):
+                whole, removed = _cut(texts[low:high], starts[low:high], stops[low:high])
+                yield pd.DataFrame({"clean_text": pd.Series(whole, dtype=object), "n_removed": pd.Series(removed, dtype="int32")})
+
+    # Otherwise Spark moves a filter on the result below it and cleans every text twice.
+    clean = clean.asNondeterministic()
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("of"), copy.alias("of_copy"))
     joined = rows.join(cuts, (F.col("of") == F.col("id")) & (F.col("of_copy") == F.col("id_copy")), "left")
-    return joined.select("doc", clean("body", "starts", "stops").alias("cleaned")).select("doc", "cleaned.*")
+    return joined.select("doc", clean("doc.text", "starts", "stops").alias("cleaned")).select("doc", "cleaned.*")
 
 
 def deduplicated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 
 import pyarrow as pa
 
-from resalekit.llm.span_dedup import MIN_WORDS, Passages, remove_repeated_spans
+from resalekit.llm.span_dedup import MIN_WORDS, Passages, remove_repeated_spans, strip_repeated_spans
 
 
 def plain_removal(docs):
@@ -57,3 +57,13 @@ def test_rows_that_share_an_id_keep_their_own_cuts(spark):
     rows = [(1, f"Start. {passage}"), (2, f"{passage} end of it"), (2, "short one"), (2, "short one")]
     got = remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).select("clean_text").collect()
     assert sorted(len(r.clean_text.split()) for r in got)[:2] == [2, 2] and len(got) == 4
+
+
+def test_texts_are_cleaned_once(spark):
+    """Made-up texts; dropping what became empty needs no second pass over the texts."""
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(1, passage, "a"), (2, passage, "b"), (3, f"Own words. {passage}", "c"), (4, None, "d"), (5, "", "e")]
+    kept = strip_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert {r.doc_id: r.text and r.text.strip() for r in kept.collect()} == {1: passage, 3: "Own words.", 4: None, 5: ""}
