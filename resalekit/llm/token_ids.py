@@ -50,7 +50,7 @@ class WordCache:
     _WHITE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
     _UNSAFE = rf"{_WHITE} (?:{_WHITE}|\z)"
 
-    def __init__(self, tokenizer_json: str, max_words: int = 200_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 500_000):
         # Spark runs a task on every core already; more threads only take memory.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -157,7 +157,7 @@ def write_token_ids(
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WordCache(shared.value, max_words=500_000)
+        cache = WordCache(shared.value)
         doc_ids: list[int | None] = []
         sizes: list[int] = []
         ids: list[np.ndarray] = []
@@ -272,7 +272,7 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = WordCache(shared.value)
         for batch in batches:
-            for low, high in slices(batch["text"], 1 << 21):
+            for low, high in slices(batch["text"], 1 << 22):
                 sizes = cache.count(batch["text"][low:high])
                 yield pa.RecordBatch.from_arrays([batch["doc_id"][low:high], pa.array(sizes)], ["doc_id", "n_tokens"])
 
