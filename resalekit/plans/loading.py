@@ -148,7 +148,8 @@ def snapshot_and_restore(
     """Archive every load as a CSV snapshot below ``archive`` and rebuild the raw table from there.
 
     A load's folder is named by its time, to the microsecond, so two loads of a day both
-    stay, and a rerun replaces the same folders and no others.
+    stay, and a rerun replaces the same folders and no others. The files are compressed with
+    gzip, as the archive keeps all loads.
     """
     wh = warehouse_or_new(spark, warehouse)
     archive = archive or table_location(wh, "archive")
@@ -158,7 +159,7 @@ def snapshot_and_restore(
         .withColumn("load", load)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .options(**CSV_WRITE_OPTIONS)
+        .options(**CSV_WRITE_OPTIONS, compression="gzip")
         .partitionBy("load")
         .csv(archive)
     )

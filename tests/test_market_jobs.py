@@ -93,6 +93,16 @@ def test_archive_restores_every_character(spark, scratch):
         assert Counter(map(tuple, back.collect())) == Counter(map(tuple, raw.collect()))
 
 
+def test_archive_is_compressed(spark, scratch):
+    rows = [(*[f"text {i % 7}"] * 11, dt.datetime(2025, 1, 6 + i % 2)) for i in range(4000)]
+    spark.createDataFrame(rows, RAW_SALES_SCHEMA).write.parquet(f"{scratch}/resale_raw.parquet")
+    assert loading.snapshot_and_restore(spark, scratch, f"{scratch}/archive", f"{scratch}/warehouse").count() == 4000
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{scratch}/archive").select("path", "length")
+    sizes = {r.path: r.length for r in files.collect() if "/load=" in r.path}
+    assert all(path.endswith(".csv.gz") for path in sizes)
+    assert 0 < sum(sizes.values()) < 4000 * 11 * len("text 1") / 10
+
+
 def test_landed_files_are_enriched_with_their_own_columns(spark, sf001, scratch):
     got = geocoding.enrich_landed_files(spark, sf001, output=f"{scratch}/out", run_ts="2026-12-15T03:00:00+00:00")
     scan = loading.csv_scan(spark, sf001)
