@@ -36,6 +36,9 @@ from resalekit.session import new_run_dir
 # any value with up to six decimal places.
 EXACT_DECIMAL = "decimal(24,6)"
 
+# Rows that one task groups when most of them differ in their keys or their value.
+ROWS_PER_TASK = 1_000_000
+
 # Column names of partial rows: the median value and the row count.
 VALUE = "_median_value"
 ROWS = "_rows"
@@ -113,23 +116,48 @@ def _final_expr(i: int, m: Measure, total) -> Column:
     raise ValueError(m.kind)
 
 
+def tasks_for(df: DataFrame) -> int:
+    """How many tasks group the rows of ``df`` with about ``ROWS_PER_TASK`` each, at least the session's number."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // ROWS_PER_TASK))
+
+
+def _dealt(df: DataFrame, tasks: int, *columns: str | Column) -> DataFrame:
+    """Rows with equal ``columns`` in one of ``tasks`` tasks; the session's number of tasks may still shrink to fit."""
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *columns) if tasks > usual else df.repartition(*columns)
+
+
 def partial_groups(
-    df: DataFrame, keys: Sequence[str], measures: Sequence[Measure] = (), median_of: Column | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[Measure] = (),
+    median_of: Column | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Stage 1: one row per (keys, median value) with every measure's partial columns.
 
     Partial rows are mergeable: ``merge_partials`` combines partials computed on
     different batches of rows into the partials of their union.
+
+    Where few rows share keys and value, combining them before the shuffle saves nothing, and a
+    task would hold nearly every row of its split. With ``tasks`` (see ``tasks_for``) rows are
+    therefore dealt to that many tasks first and combined there.
     """
     partials = [F.count(F.lit(1)).alias(_ROWS)]
     for i, m in enumerate(measures):
         partials.extend(_partial_exprs(i, m))
     value = median_of if median_of is not None else F.lit(None).cast("double")
+    if tasks is not None:
+        df = _dealt(df, tasks, *keys, value)
     return df.groupBy(*keys, value.alias(_VALUE)).agg(*partials)
 
 
-def merge_partials(partials: DataFrame, keys: Sequence[str], measures: Sequence[Measure] = ()) -> DataFrame:
-    """Combine partial rows with equal (keys, value) by summing counts and sums."""
+def merge_partials(
+    partials: DataFrame, keys: Sequence[str], measures: Sequence[Measure] = (), tasks: int | None = None
+) -> DataFrame:
+    """Combine partial rows with equal (keys, value) by summing counts and sums; ``tasks`` as in ``partial_groups``."""
+    if tasks is not None:
+        partials = _dealt(partials, tasks, *keys, _VALUE)
     combine = [F.sum(_ROWS).alias(_ROWS)]
     for i, m in enumerate(measures):
         for col in _partial_names(i, m):
@@ -213,9 +241,12 @@ def finish_groups(
     with_median: bool = True,
     median_name: str = "median",
     count_name: str = "transaction_count",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Stage 2: per group, the lower median over the distinct values and the measure totals."""
     keys = list(keys)
+    if tasks is not None:
+        partials = _dealt(partials, tasks, *keys)
     by_value = partials.withColumn(
         "_n", F.when(F.col(_VALUE).isNotNull(), F.col(_ROWS)).otherwise(F.lit(0).cast("bigint"))
     )

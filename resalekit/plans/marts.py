@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from resalekit.functions import percent_change, round_exact_mean, round_half_away, round_ratio
 from resalekit.operators.joins import join_lookup
 from resalekit.operators.staging import stage_locations, stage_transactions
-from resalekit.operators.summaries import Measure, finish_groups, partial_groups, summarize
+from resalekit.operators.summaries import Measure, finish_groups, partial_groups, summarize, tasks_for
 from resalekit.sources import tables
 from resalekit.sources.sinks import overwrite_table
 
@@ -90,14 +90,18 @@ def monthly_joined(staged: DataFrame, staged_locations: DataFrame) -> DataFrame:
     )
 
 
-def monthly_partials(joined: DataFrame) -> DataFrame:
-    """Mergeable per-(month, town, flat type, price) partials of the monthly summary."""
-    return partial_groups(joined, MONTHLY_KEYS, monthly_measures(), F.col("resale_price"))
+def monthly_partials(joined: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Mergeable per-(month, town, flat type, price) partials of the monthly summary.
+
+    Few sales of a month, town and flat type have the same price, so with ``tasks`` they are
+    dealt to that many tasks first.
+    """
+    return partial_groups(joined, MONTHLY_KEYS, monthly_measures(), F.col("resale_price"), tasks)
 
 
-def monthly_from_partials(partials: DataFrame) -> DataFrame:
+def monthly_from_partials(partials: DataFrame, tasks: int | None = None) -> DataFrame:
     """The monthly summary from its partials: lower median, means, rounding."""
-    s = finish_groups(partials, MONTHLY_KEYS, monthly_measures(), True, "_median")
+    s = finish_groups(partials, MONTHLY_KEYS, monthly_measures(), True, "_median", tasks=tasks)
     return s.select(
         "month",
         "town",
@@ -114,7 +118,8 @@ def monthly_from_partials(partials: DataFrame) -> DataFrame:
 
 def monthly_summary_frame(staged: DataFrame, staged_locations: DataFrame) -> DataFrame:
     """Monthly price summary per town and flat type with sale-weighted coordinates."""
-    return monthly_from_partials(monthly_partials(monthly_joined(staged, staged_locations)))
+    tasks = tasks_for(staged)
+    return monthly_from_partials(monthly_partials(monthly_joined(staged, staged_locations), tasks), tasks)
 
 
 def price_area_measures() -> list[Measure]:

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from resalekit.operators import summaries
 from resalekit.operators.summaries import Measure, finish_groups, merge_partials, partial_groups, summarize
 
 
@@ -77,3 +78,17 @@ def test_merged_partials_equal_the_whole(spark):
     assert sorted(tuple(r) for r in finish_groups(merged, ["k"], measures, True, "median").collect()) == sorted(
         tuple(r) for r in whole.collect()
     )
+
+
+def test_tasks_that_group_sales_stay_small_when_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(summaries, "ROWS_PER_TASK", 100)
+    df = spark.range(5000).select((F.col("id") % 7).alias("k"), (F.col("id") % 1900).cast("double").alias("v"))
+    measures = [summaries.Measure("mean", "exact_mean", F.col("v"))]
+    tasks = summaries.tasks_for(df)
+    assert tasks == 50
+    dealt = summaries.partial_groups(df, ["k"], measures, F.col("v"), tasks)
+    assert dealt.rdd.getNumPartitions() == 50
+    assert max(dealt.rdd.glom().map(len).collect()) < 300
+    whole = summaries.finish_groups(summaries.partial_groups(df, ["k"], measures, F.col("v")), ["k"], measures)
+    merged = summaries.merge_partials(dealt, ["k"], measures, tasks)
+    assert sorted(summaries.finish_groups(merged, ["k"], measures, tasks=tasks).collect()) == sorted(whole.collect())
