@@ -19,6 +19,7 @@ DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # Sale month text: four-digit year, dash, two-digit month.
 MONTH_FORMAT = "yyyy-MM"
+USUAL_MONTH_PATTERN = r"\A[12][0-9]{3}-[0-9]{2}\z"
 
 _INF = float("inf")
 
@@ -51,12 +52,9 @@ def parse_month_strict(col: Column | str) -> Column:
 
     NULL stays NULL. Any other text that is not a real month raises, whatever the
     session's ANSI setting, so a bad month fails the whole job instead of silently
-    dropping a sale.
+    dropping a sale. Months in the usual form are cast, which is faster than parsing by a format.
     """
     c = _col(col)
-    parsed = F.try_to_date(c, MONTH_FORMAT)
-    return (
-        F.when(c.isNull(), F.lit(None).cast("date"))
-        .when(parsed.isNull(), F.raise_error(F.concat(F.lit("invalid sale month: "), c)).cast("date"))
-        .otherwise(parsed)
-    )
+    usual = F.when(c.rlike(USUAL_MONTH_PATTERN), F.concat(c, F.lit("-01")).try_cast("date"))
+    failed = F.raise_error(F.concat(F.lit("invalid sale month: "), c)).cast("date")
+    return F.when(c.isNotNull(), F.coalesce(usual, F.try_to_date(c, MONTH_FORMAT), failed))

@@ -22,9 +22,14 @@ UNICODE_WHITESPACE = (
 
 
 def trim_text(col: Column | str) -> Column:
-    """Remove all Unicode whitespace at both ends; inner spaces and case stay."""
+    """Remove all Unicode whitespace at both ends; inner spaces and case stay.
+
+    Text that starts and ends with a visible ASCII character, as nearly all does, has nothing
+    to remove. Comparing those two characters takes far less time than ``btrim``.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.btrim(c, F.lit(UNICODE_WHITESPACE))
+    bare = (c >= "!") & (c < "\x7f") & F.substring(c, -1, 1).between("!", "~")
+    return F.when(bare, c).otherwise(F.btrim(c, F.lit(UNICODE_WHITESPACE)))
 
 
 def normalize_key(col: Column | str) -> Column:

@@ -14,6 +14,7 @@ from resalekit.functions import (
     safe_long,
     trim_text,
 )
+from resalekit.functions.text import UNICODE_WHITESPACE
 
 
 def one_column(spark, values, expr, kind="string"):
@@ -26,6 +27,19 @@ def test_trim_removes_unicode_whitespace_only_at_the_ends(spark):
     assert one_column(spark, values, trim_text) == ["a", "a", "a", "a b", "a  b", None, ""]
 
 
+def test_trim_agrees_with_btrim_whatever_character_is_at_the_ends(spark):
+    values = [a + "x" + b for a in ("", "!", "~", "\x1f", "\x7f", "\u00e9", "\u2003", "\u200b", "\U0001f600") for b in ("", "~", "\x7f", "\u3000", "\u00e9")]
+    assert one_column(spark, values, trim_text) == one_column(spark, values, lambda c: F.btrim(c, F.lit(UNICODE_WHITESPACE)))
+
+
+def test_months_are_read_like_their_format(spark):
+    months = ["2024-02", "1999-12", "0999-01", None]
+    assert one_column(spark, months, parse_month_strict) == one_column(spark, months, lambda c: F.try_to_date(c, "yyyy-MM"))
+    for wrong in ("2024-13", "2024-00", "2024-2", "2024-02\n", " 2024-02", ""):
+        with pytest.raises(Exception, match="invalid sale month"):
+            one_column(spark, [wrong], parse_month_strict)
+
+
 def test_normalize_upper_cases_after_trimming(spark):
     assert one_column(spark, [" kelvara\t", "4 room", "Multi-Generation"], normalize_key) == [
         "KELVARA",
